@@ -29,14 +29,16 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def _pair_columns(v: DataFrame, u: DataFrame) -> list[Column]:
+def _pair_columns() -> list[Column]:
+    v = lambda c: F.col(f"v.{c}")
+    u = lambda c: F.col(f"u.{c}")
     return [
-        v["trip_id"], v["route_id"], v["start_date"], v["stop_id"].alias("current_stop_id"),
-        v["current_stop_sequence"], v["current_status"], u["arrival_delay"],
-        u["departure_delay"], v["event_timestamp"],
-        v["src_partition"].alias("v_src_partition"), v["ingest_seq"].alias("v_ingest_seq"),
-        u["src_partition"].alias("u_src_partition"), u["ingest_seq"].alias("u_ingest_seq"),
-        u["stop_pos"].alias("u_stop_pos"),
+        v("trip_id"), v("route_id"), v("start_date"), v("stop_id").alias("current_stop_id"),
+        v("current_stop_sequence"), v("current_status"), u("arrival_delay"),
+        u("departure_delay"), v("event_timestamp"),
+        v("src_partition").alias("v_src_partition"), v("ingest_seq").alias("v_ingest_seq"),
+        u("src_partition").alias("u_src_partition"), u("ingest_seq").alias("u_ingest_seq"),
+        u("stop_pos").alias("u_stop_pos"),
     ]
 
 
@@ -57,11 +59,10 @@ def interval_join(vehicles: DataFrame, updates: DataFrame,
     u = (updates
          .withColumn("_ut", _micros(F.col("ingest_ts")))
          .withColumn("_bucket", F.floor(F.col("_ut") / width)))
-    v, u = v.alias("v"), u.alias("u")
-    cond = ((v["trip_id"] == u["trip_id"]) & (v["stop_id"] == u["stop_id"])
-            & (v["_bucket"] == u["_bucket"])
-            & (F.abs(v["_vt"] - u["_ut"]) <= F.lit(width)))
-    return v.join(u, cond, "inner").select(*_pair_columns(v, u))
+    cond = ((F.col("v.trip_id") == F.col("u.trip_id")) & (F.col("v.stop_id") == F.col("u.stop_id"))
+            & (F.col("v._bucket") == F.col("u._bucket"))
+            & (F.abs(F.col("v._vt") - F.col("u._ut")) <= F.lit(width)))
+    return v.alias("v").join(u.alias("u"), cond, "inner").select(*_pair_columns())
 
 
 def stream_interval_join(vehicles: DataFrame, updates: DataFrame,
@@ -72,12 +73,11 @@ def stream_interval_join(vehicles: DataFrame, updates: DataFrame,
     state by the other side's watermark plus the interval, so state stays the
     size of ten minutes of traffic.
     """
-    v, u = vehicles.alias("v"), updates.alias("u")
     delta = F.expr(f"INTERVAL {int(interval_seconds)} SECONDS")
-    cond = ((v["trip_id"] == u["trip_id"]) & (v["stop_id"] == u["stop_id"])
-            & (v["ingest_ts"] >= u["ingest_ts"] - delta)
-            & (v["ingest_ts"] <= u["ingest_ts"] + delta))
-    return v.join(u, cond, "inner").select(*_pair_columns(v, u))
+    cond = ((F.col("v.trip_id") == F.col("u.trip_id")) & (F.col("v.stop_id") == F.col("u.stop_id"))
+            & (F.col("v.ingest_ts") >= F.col("u.ingest_ts") - delta)
+            & (F.col("v.ingest_ts") <= F.col("u.ingest_ts") + delta))
+    return vehicles.alias("v").join(updates.alias("u"), cond, "inner").select(*_pair_columns())
 
 
 # Tie order among a trip's rows with the same vehicle time.
