@@ -11,9 +11,8 @@ from conftest import assert_same, duck, rows_of
 from transitlake.operators import forecast as FC
 from transitlake.operators import history as H
 from transitlake.plans import detector as D
-from transitlake.plans import landed as LD
 
-HISTORY_SQL = D.DELAY_HISTORY_SQL.format(observations=LD.DELAY_OBSERVATIONS_SQL)
+HISTORY_SQL = D.DELAY_HISTORY_SQL
 
 
 def test_history_matches_sql_window(spark, mid_dir):

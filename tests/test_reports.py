@@ -29,6 +29,8 @@ ORDERED = [
     (A.top_residuals_job, A.TOP_RESIDUALS_SQL),
     (A.anomalies_by_route_job, A.ANOMALIES_BY_ROUTE_SQL),
     (A.anomalies_by_route_all_job, A.ANOMALIES_BY_ROUTE_ALL_SQL),
+    (A.flagged_anomalies_job, A.FLAGGED_ANOMALIES_SQL),
+    (A.scored_events_job, A.SCORED_EVENTS_SQL),
 ]
 
 

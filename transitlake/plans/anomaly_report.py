@@ -233,3 +233,36 @@ def sigma_flag_job(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFr
         (F.abs(recomputed - resid) <= F.lit(1e-6)).alias("residual_matches"),
         (~F.coalesce(F.col("is_anomaly"), F.lit(False)) | (resid > 0)).alias("flag_ok"),
     )
+
+
+def _delay_label_sql(x: str) -> str:
+    """Delay text in SQL for an integer or double column: truncate toward zero first."""
+    s = f"CAST(trunc({x}) AS BIGINT)"
+    return (f"CASE WHEN {x} IS NULL OR isnan(CAST({x} AS DOUBLE)) THEN '—' "
+            f"WHEN {s} = 0 THEN 'On time' "
+            f"ELSE (CASE WHEN abs({s}) >= 60 THEN CAST(abs({s}) // 60 AS VARCHAR) || 'm ' ELSE '' END)"
+            f" || CAST(abs({s}) % 60 AS VARCHAR) || 's '"
+            f" || CASE WHEN {s} < 0 THEN 'early' ELSE 'late' END END")
+
+
+_READABLE_SQL = f"""route_id AS route, trip_id, stop_id AS stop,
+       {_delay_label_sql("arrival_delay")} AS delay,
+       {_delay_label_sql("predicted_delay")} AS predicted,
+       CASE WHEN residual IS NULL OR isnan(residual) THEN '—'
+            ELSE format('{{:.1f}}', residual) END AS residual_s"""
+
+FLAGGED_ANOMALIES_SQL = f"""
+SELECT {_READABLE_SQL}
+FROM ({TOP_RESIDUALS_SQL}) t WHERE is_anomaly
+ORDER BY residual DESC NULLS LAST, route_id NULLS FIRST, trip_id NULLS FIRST,
+         stop_id NULLS FIRST, arrival_delay NULLS FIRST, predicted_delay NULLS FIRST,
+         is_anomaly NULLS FIRST
+"""
+
+SCORED_EVENTS_SQL = f"""
+SELECT CASE WHEN is_anomaly THEN '{labels.SIREN}' ELSE '' END AS flag, {_READABLE_SQL}
+FROM ({TOP_RESIDUALS_SQL}) t WHERE predicted_delay IS NOT NULL AND NOT isnan(predicted_delay)
+ORDER BY residual DESC NULLS LAST, route_id NULLS FIRST, trip_id NULLS FIRST,
+         stop_id NULLS FIRST, arrival_delay NULLS FIRST, predicted_delay NULLS FIRST,
+         is_anomaly NULLS FIRST
+"""

@@ -14,6 +14,7 @@ from ..session import materialize, scratch_path
 from ..sources.sinks import append_parquet
 from ..sources.tables import read_table
 from ..sources import records as R
+from .landed import DELAY_OBSERVATIONS_SQL
 from .raw import decode_stage
 
 HISTORY_COLUMNS = ["route_id", "trip_id", "ingest_ts", "src_partition", "ingest_seq", "stop_pos",
@@ -34,7 +35,7 @@ def delay_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.with_history(_observations(spark, base_dir)).select(*HISTORY_COLUMNS)
 
 
-DELAY_HISTORY_SQL = """
+_HISTORY_TEMPLATE = """
 SELECT route_id, trip_id, ingest_ts, src_partition, ingest_seq, stop_pos, arrival_delay,
        history, len(history) >= 50 AS ready
 FROM (
@@ -43,6 +44,7 @@ FROM (
       ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS history
   FROM ({observations}) o) h
 """
+DELAY_HISTORY_SQL = _HISTORY_TEMPLATE.format(observations=DELAY_OBSERVATIONS_SQL)
 
 
 def spread_for_fits(df: DataFrame) -> DataFrame:
