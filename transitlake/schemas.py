@@ -87,3 +87,14 @@ FEED_SOURCE = _struct(("feed_id", LongType()), ("url", StringType()),
 # Topic names the publisher writes.
 UPDATES_TOPIC = "updates-data"
 VEHICLE_TOPIC = "vehicle-data"
+
+_POSITION_FIELDS = [StructField(n, t, True) for n, t in RECORD_POSITION]
+_STOP_POS = StructField("stop_pos", IntegerType(), True)
+
+# Stored rows with their broker position, as the loaders write them.
+STOP_UPDATE_ROW = StructType(list(PROCESSED_STOP_UPDATE.fields) + _POSITION_FIELDS + [_STOP_POS])
+VEHICLE_ROW = StructType(list(PROCESSED_VEHICLE.fields) + _POSITION_FIELDS)
+TRACKING_PAIR = StructType(list(TRIP_TRACKING.fields) + [
+    StructField("v_src_partition", IntegerType(), True), StructField("v_ingest_seq", LongType(), True),
+    StructField("u_src_partition", IntegerType(), True), StructField("u_ingest_seq", LongType(), True),
+    StructField("u_stop_pos", IntegerType(), True)])

@@ -33,7 +33,17 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    if _is_dir(spark, path):
+        return reader.load(path)
+    # A table stored as one file: stream its folder, restricted to that file name.
+    return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
