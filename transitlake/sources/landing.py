@@ -54,6 +54,22 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return spark.read.parquet(current)
 
+    def has_version(self, spark: SparkSession, n: int) -> bool:
+        return n in self.committed_versions(spark)
+
+    def read_at_most(self, spark: SparkSession, n: int) -> DataFrame | None:
+        """The newest committed version numbered ``n`` or lower, or None."""
+        older = [v for v in self.committed_versions(spark) if v <= n]
+        return spark.read.parquet(self._version_path(older[-1])) if older else None
+
+    def commit_version(self, df: DataFrame, n: int, replace: bool = False) -> str:
+        """Write ``df`` as version ``n``; an existing version is kept unless ``replace``."""
+        target = self._version_path(n)
+        if self.has_version(df.sparkSession, n) and not replace:
+            return target
+        df.write.mode("overwrite").parquet(target)
+        return target
+
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version; it becomes current when the job commits."""
         spark = df.sparkSession
