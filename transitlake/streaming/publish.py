@@ -45,6 +45,10 @@ STATE = StructType([
 ])
 
 
+def _body(value) -> bytes | None:
+    return None if value is None else bytes(value)
+
+
 def _micros(ts) -> int:
     return int(pd.Timestamp(ts).value // 1000)
 
@@ -72,11 +76,11 @@ def _decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     elif len(one) and first == 0:
         first = 2
     if len(two_ok) and not second_ok:
-        second_ok, second_body = True, bytes(two_ok["body"].iloc[0])
+        second_ok, second_body = True, _body(two_ok["body"].iloc[0])
         second_ts = _micros(two_ok["fetched_ts"].iloc[0])
     if not published:
         if first == 1 and len(one_ok):
-            out = _chosen(key, bytes(one_ok["body"].iloc[0]), _micros(one_ok["fetched_ts"].iloc[0]))
+            out = _chosen(key, _body(one_ok["body"].iloc[0]), _micros(one_ok["fetched_ts"].iloc[0]))
         elif first == 2 and second_ok:
             out = _chosen(key, second_body, second_ts)
         if out is not None:
