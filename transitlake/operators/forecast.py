@@ -31,6 +31,8 @@ from pyspark.sql.functions import pandas_udf
 
 BOUND = 0.999
 GRID = np.concatenate([[-0.99], np.linspace(-0.95, 0.95, 11), [0.99]])
+BLOCK_ROWS = 512
+MIN_STEP = 1e-3
 SCOUT_STEPS = 6
 REFINE_STEPS = 14
 STARTS = 6
@@ -89,7 +91,9 @@ def _grid_objective(w: np.ndarray, gp: np.ndarray, gt: np.ndarray) -> np.ndarray
     """Objective for every row at shared candidates (K,).
 
     ``r`` does not depend on the data, so 1/r and theta/r are computed once
-    per candidate and the per-step work is three multiply-adds per row.
+    per candidate and the per-step work is three multiply-adds per row.  The
+    scan only ranks starting points for the search, so it runs in float32
+    (half the memory traffic); the search itself is float64.
     """
     rows, m = w.shape
     k = gp.size
@@ -102,21 +106,23 @@ def _grid_objective(w: np.ndarray, gp: np.ndarray, gt: np.ndarray) -> np.ndarray
         c[t] = gt * inv[t]
         slr += np.log(r)
         r = 1.0 + gt * gt - gt * gt * inv[t]
-    h = np.zeros((rows, k))
-    s = np.zeros((rows, k))
-    e = np.empty((rows, k))
-    tmp = np.empty((rows, k))
+    f = np.float32
+    inv, c, phi, w32 = inv.astype(f), c.astype(f), gp.astype(f), w.astype(f)
+    h = np.zeros((rows, k), f)
+    s = np.zeros((rows, k), f)
+    e = np.empty((rows, k), f)
+    tmp = np.empty((rows, k), f)
     for t in range(m):
-        wt = w[:, t:t + 1]
+        wt = w32[:, t:t + 1]
         np.subtract(wt, h, out=e)
         np.multiply(e, e, out=tmp)
         tmp *= inv[t]
         s += tmp
         np.multiply(e, c[t], out=h)
-        np.multiply(wt, gp, out=tmp)
+        np.multiply(wt, phi, out=tmp)
         h += tmp
     with np.errstate(divide="ignore", invalid="ignore"):
-        obj = m * np.log(s / m) + slr
+        obj = m * np.log(s.astype(np.float64) / m) + slr
     return np.where(np.isfinite(obj), obj, np.inf)
 
 
@@ -125,20 +131,28 @@ _NEIGHBOURS = np.array([(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b)
 
 def _compass(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, cur: np.ndarray,
              steps: np.ndarray, n_steps: int):
-    """Compass search from (phi, theta): move to a better neighbour or halve the step."""
-    rows = w.shape[0]
-    at = np.arange(rows)
+    """Compass search from (phi, theta): move to a better neighbour or halve the step.
+
+    Rows whose step has shrunk below ``MIN_STEP`` have converged and are no
+    longer evaluated.
+    """
+    phi, theta, cur, steps = phi.copy(), theta.copy(), cur.copy(), steps.copy()
     for _ in range(n_steps):
-        cp = np.clip(phi[:, None] + steps[:, None] * _NEIGHBOURS[None, :, 0], -BOUND, BOUND)
-        ct = np.clip(theta[:, None] + steps[:, None] * _NEIGHBOURS[None, :, 1], -BOUND, BOUND)
-        cand = _objective(w, cp, ct)
+        act = np.nonzero(steps >= MIN_STEP)[0]
+        if not act.size:
+            break
+        st = steps[act]
+        cp = np.clip(phi[act, None] + st[:, None] * _NEIGHBOURS[None, :, 0], -BOUND, BOUND)
+        ct = np.clip(theta[act, None] + st[:, None] * _NEIGHBOURS[None, :, 1], -BOUND, BOUND)
+        cand = _objective(w[act], cp, ct)
         k = cand.argmin(axis=1)
+        at = np.arange(act.size)
         val = cand[at, k]
-        better = val < cur
-        phi = np.where(better, cp[at, k], phi)
-        theta = np.where(better, ct[at, k], theta)
-        cur = np.where(better, val, cur)
-        steps = np.where(better, steps, steps * 0.5)
+        better = val < cur[act]
+        phi[act] = np.where(better, cp[at, k], phi[act])
+        theta[act] = np.where(better, ct[at, k], theta[act])
+        cur[act] = np.where(better, val, cur[act])
+        steps[act] = np.where(better, st, st * 0.5)
     return phi, theta, cur, steps
 
 
@@ -156,6 +170,17 @@ def _grid_local_minima(obj: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit_arma11(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood (phi, theta) per row, in blocks of ``BLOCK_ROWS`` rows.
+
+    Blocks keep each step's arrays small enough to stay in cache.
+    """
+    if w.shape[0] <= BLOCK_ROWS:
+        return _fit_block(w)
+    parts = [_fit_block(w[i:i + BLOCK_ROWS]) for i in range(0, w.shape[0], BLOCK_ROWS)]
+    return np.concatenate([p for p, _ in parts]), np.concatenate([t for _, t in parts])
+
+
+def _fit_block(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (phi, theta) for each row of differences ``w`` (R, m).
 
     The likelihood can have several basins (a flat ridge where phi and theta
