@@ -103,3 +103,20 @@ def feed_poll_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantined_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine")
 
+
+
+def poll_and_publish(spark: SparkSession, sources_path: str, out_dir: str, fetcher=None) -> DataFrame:
+    """One poll cycle: fetch every enabled feed, append the attempts to the fetch log,
+    then publish the chosen snapshots as topic records.
+
+    Fetching is not repeatable, so the attempts are written before anything
+    reads them; publishing then works from the written log and a lost
+    executor never re-fetches.
+    """
+    from ..sources.fetch import fetch_feeds
+    sources = spark.read.parquet(sources_path)
+    append_parquet(fetch_feeds(sources, fetcher), f"{out_dir}/feed_responses")
+    poll_log = spark.read.parquet(f"{out_dir}/feed_responses")
+    latest_poll = poll_log.agg({"poll_ts": "max"}).first()[0]
+    this_poll = poll_log.filter(poll_log["poll_ts"] == latest_poll)
+    return publish_records(spark, this_poll, sources, f"{out_dir}/poll")
