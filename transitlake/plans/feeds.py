@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import publish as P
@@ -86,7 +88,7 @@ def publish_records(spark: SparkSession, responses: DataFrame, sources: DataFram
     the same poll still publish.
     """
     exploded = materialize(P.explode_snapshots(P.resolve_fetches(responses, sources)),
-                           f"{out_dir}/exploded")
+                           f"{out_dir}/_staging/{uuid.uuid4().hex[:12]}")
     append_parquet(P.bad_snapshots(exploded), f"{out_dir}/quarantine")
     records = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
     append_parquet(records, f"{out_dir}/records", partition_by=["topic"])
