@@ -11,11 +11,15 @@ from test_landed import PAIRS as LANDED
 from test_reports import ORDERED, UNORDERED
 from transitlake.plans import detector as D
 from transitlake.plans import feeds as FD
+from transitlake.plans import quality as Q
 
 CASES = ([(job, sql, False) for job, sql in UNORDERED] + [(job, sql, True) for job, sql in ORDERED]
          + list(LANDED) + [(D.delay_history_job, D.DELAY_HISTORY_SQL, False),
                            (FD.feed_fetch_job, FD.FEED_FETCH_SQL, False),
-                           (FD.feed_fetch_health_job, FD.FEED_FETCH_HEALTH_SQL, False)])
+                           (FD.feed_fetch_health_job, FD.FEED_FETCH_HEALTH_SQL, False),
+                           (Q.late_vehicle_reports_job, Q.LATE_VEHICLE_REPORTS_SQL, False),
+                           (Q.feed_fetch_latency_job, Q.FEED_FETCH_LATENCY_SQL, False),
+                           (Q.stop_id_spelling_job, Q.STOP_ID_SPELLING_SQL, False)])
 
 
 @pytest.fixture(scope="module")
