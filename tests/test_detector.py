@@ -34,7 +34,7 @@ def test_history_chunks_do_not_change_result(spark):
         assert list(got[r[4]]) == [x[6] for x in seq_a[max(0, k - 199):k + 1]]
 
 
-def _pinned_reference(y, phi, theta):
+def _pinned_plain(y, phi, theta):
     w = np.diff(y)
     r = (1 + 2 * phi * theta + theta ** 2) / (1 - phi ** 2)
     h, errs = 0.0, []
@@ -55,7 +55,7 @@ def test_pinned_scores_match_plain_recursion(spark, small_dir):
         if not h[8]:
             assert row[6] is None and row[7] is None and row[8] is False
             continue
-        pred, sigma = _pinned_reference(np.array(h[7][:-1], float), 0.5, 0.2)
+        pred, sigma = _pinned_plain(np.array(h[7][:-1], float), 0.5, 0.2)
         assert math.isclose(row[6], pred, rel_tol=1e-9, abs_tol=1e-6)
         assert math.isclose(row[7], abs(h[6] - pred), rel_tol=1e-9, abs_tol=1e-6)
         assert row[8] == (sigma > 0 and abs(h[6] - pred) > 3 * sigma)
@@ -121,3 +121,17 @@ def test_rolling_forecast_rows(spark, small_dir):
     got = D.rolling_forecast_job(spark, small_dir).collect()
     assert len(got) == sum(1 for h in hist if h[8])
     assert all(r["predicted_delay"] is not None for r in got)
+
+
+def test_fits_on_real_histories_reach_optimum(small_dir):
+    histories = [np.array(h[7], float) for h in duck(small_dir, HISTORY_SQL) if h[8]]
+    step = max(1, len(histories) // 24)
+    sample = histories[::step][:24]
+    fitted = FC.forecast_fitted(pd.Series(sample))
+    for i, h in enumerate(sample):
+        y = h[:-1]
+        if np.all(np.diff(y) == 0):
+            continue
+        _, pred, sigma = _dense_optimum(y)
+        assert _close(fitted["predicted_delay"][i], pred), (i, fitted["predicted_delay"][i], pred)
+        assert _close(fitted["sigma"][i], sigma), (i, fitted["sigma"][i], sigma)

@@ -29,9 +29,16 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def _v(c: str) -> Column:
+    return F.col(f"v.{c}")
+
+
+def _u(c: str) -> Column:
+    return F.col(f"u.{c}")
+
+
 def _pair_columns() -> list[Column]:
-    v = lambda c: F.col(f"v.{c}")
-    u = lambda c: F.col(f"u.{c}")
+    v, u = _v, _u
     return [
         v("trip_id"), v("route_id"), v("start_date"), v("stop_id").alias("current_stop_id"),
         v("current_stop_sequence"), v("current_status"), u("arrival_delay"),
@@ -91,9 +98,10 @@ def latest_per_trip(tracking: DataFrame, tie_order: list[str] | None = None) ->
     Ties, routine because one vehicle report matches many updates, go to the
     greatest ``tie_order`` tuple.  Written as a ``max`` over a struct whose
     fields are the ordering columns followed by the rest, so it is a hash
-    aggregate with map-side partial results: a hot trip (all vehicles without
-    trip share ``""``) is reduced on each executor before the shuffle, unlike a
-    ``row_number`` window that sorts the whole group in one task.
+    aggregate with map-side partial results (sort-based, as the buffer is a
+    struct): a hot trip (all vehicles without trip share ``""``) is reduced on
+    each executor before the shuffle, unlike a ``row_number`` window that
+    sorts the whole group in one task.
     """
     tie_order = list(tie_order or LATEST_TIE_ORDER)
     order = ["event_timestamp", *tie_order]
