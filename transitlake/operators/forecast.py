@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 BOUND = 0.999
 GRID = np.concatenate([[-0.99], np.linspace(-0.95, 0.95, 11), [0.99]])
@@ -224,8 +226,12 @@ def _predict(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndar
 
 
 def _by_length(histories: pd.Series):
-    """Yield (row indices, training matrix) per training length, dropping the current value."""
-    lengths = histories.map(len).to_numpy()
+    """Yield (row indices, training matrix) per training length, dropping the current value.
+
+    Missing histories (rows not ready to score) and ones too short to
+    difference are yielded without a matrix and stay unscored.
+    """
+    lengths = histories.map(lambda h: 0 if h is None else len(h)).to_numpy()
     for n in np.unique(lengths):
         idx = np.nonzero(lengths == n)[0]
         if n < 3:
@@ -281,6 +287,73 @@ def _finite(pred: np.ndarray, sigma: np.ndarray) -> pd.DataFrame:
 FORECAST_TYPE = "struct<predicted_delay double, sigma double>"
 
 
+def _history_matrices(hist: pa.Array):
+    """Yield (row indices, training matrix) per history length from an Arrow list array.
+
+    Works on the list's offsets and flat values, so no Python object is made
+    per row; NULL histories (rows not ready to score) have length 0.
+    """
+    if isinstance(hist, pa.ChunkedArray):
+        hist = hist.combine_chunks()
+    offsets = hist.offsets.to_numpy()
+    values = hist.values.to_numpy(zero_copy_only=False).astype(float)
+    starts = offsets[:-1]
+    lengths = np.diff(offsets)
+    lengths = np.where(hist.is_null().to_numpy(zero_copy_only=False), 0, lengths)
+    for n in np.unique(lengths):
+        idx = np.nonzero(lengths == n)[0]
+        if n < 3:
+            yield idx, None
+            continue
+        yield idx, values[starts[idx, None] + np.arange(n - 1)[None, :]]
+
+
+def _forecast_arrays(hist: pa.Array, phi: float | None, theta: float | None):
+    rows = len(hist)
+    pred = np.full(rows, np.nan)
+    sigma = np.full(rows, np.nan)
+    for idx, y in _history_matrices(hist):
+        if y is None:
+            continue
+        if phi is None:
+            w = np.diff(y, axis=1)
+            flat = np.all(w == 0, axis=1)
+            pred[idx[flat]] = y[flat, -1]
+            sigma[idx[flat]] = 0.0
+            live = ~flat
+            if live.any():
+                p_, t_ = fit_arma11(w[live])
+                pred[idx[live]], sigma[idx[live]] = _predict(y[live], p_, t_)
+        else:
+            pred[idx], sigma[idx] = _predict(y, np.full(idx.size, phi), np.full(idx.size, theta))
+    ok = np.isfinite(pred)
+    sig_ok = ok & np.isfinite(sigma)
+    return (pa.array(np.where(ok, pred, 0.0), pa.float64(), mask=~ok),
+            pa.array(np.where(sig_ok, sigma, 0.0), pa.float64(), mask=~sig_ok))
+
+
+def with_forecast(df: DataFrame, history: str = "history", phi: float | None = None,
+                  theta: float | None = None) -> DataFrame:
+    """Adds ``predicted_delay`` and ``sigma`` computed from the ``history`` column.
+
+    With ``phi`` and ``theta`` the coefficients are fixed; otherwise each
+    history gets its own maximum-likelihood fit.  A NULL history gives NULL.
+    Runs as ``mapInArrow``: every other column passes through untouched.
+    """
+    if phi is not None and not (-1 < phi < 1 and -1 < theta < 1):
+        raise ValueError("phi and theta must lie strictly between -1 and 1")
+    schema = StructType(list(df.schema.fields) + [StructField("predicted_delay", DoubleType(), True),
+                                                  StructField("sigma", DoubleType(), True)])
+
+    def run(batches):
+        for batch in batches:
+            pred, sigma = _forecast_arrays(batch.column(history), phi, theta)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [pred, sigma],
+                                             names=schema.fieldNames())
+
+    return df.mapInArrow(run, schema)
+
+
 def fitted_forecast(history: Column | str) -> Column:
     """Column of struct(predicted_delay, sigma) from a ``history`` array column."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -60,40 +60,36 @@ def spread_for_fits(df: DataFrame) -> DataFrame:
     return df.repartition(n, "src_partition", "ingest_seq", "stop_pos")
 
 
-def score(with_history: DataFrame, forecast: Column) -> DataFrame:
-    """Score ready rows with ``forecast`` (a struct of predicted_delay and sigma).
+def score(with_history: DataFrame, phi: float | None = None,
+          theta: float | None = None) -> DataFrame:
+    """Forecast, residual and three-sigma flag for every observation.
 
-    Rows that are not ready keep NULL forecast and residual and are never
-    flagged.  The forecast runs only on ready rows (a Python UDF inside a
-    CASE would still be evaluated for every row), and the two parts are put
-    back together with a union, so no row is dropped.
+    Fitted ARIMA(1,1,1) by default; fixed coefficients when ``phi`` and
+    ``theta`` are given.  Rows that are not ready pass a NULL history, come
+    back with NULL forecast and residual, and are never flagged.  One pass:
+    the history plan is computed once and no row is dropped.
     """
-    ready = (spread_for_fits(with_history.filter("ready")).withColumn("_f", forecast)
-             .withColumn("predicted_delay", F.col("_f.predicted_delay"))
-             .withColumn("_sigma", F.col("_f.sigma")).drop("_f"))
-    waiting = (with_history.filter("NOT ready")
-               .withColumn("predicted_delay", F.lit(None).cast("double"))
-               .withColumn("_sigma", F.lit(None).cast("double")))
-    both = ready.unionByName(waiting)
+    rows = (spread_for_fits(with_history)
+            .withColumn("history", F.when(F.col("ready"), F.col("history"))))
+    scored = FC.with_forecast(rows, "history", phi, theta)
     residual = F.abs(F.col("arrival_delay").cast("double") - F.col("predicted_delay"))
-    return (both.withColumn("residual", residual)
-            .withColumn("is_anomaly", sigma_flag("residual", "_sigma"))
+    return (scored.withColumn("residual", residual)
+            .withColumn("is_anomaly", sigma_flag("residual", "sigma"))
             .select(*SCORE_COLUMNS))
 
 
 def rolling_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted one-step forecast and residual spread for every warmed-up observation."""
     hist = H.with_history(_observations(spark, base_dir))
-    return (spread_for_fits(hist.filter("ready")).withColumn("_f", FC.fitted_forecast("history"))
-            .select("route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay",
-                    F.col("_f.predicted_delay").alias("predicted_delay"),
-                    F.col("_f.sigma").alias("sigma")))
+    ready = spread_for_fits(hist.filter("ready")).select(
+        "route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay", "history")
+    return FC.with_forecast(ready).drop("history")
 
 
 def delay_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The detector over landed entities; the scores table is written and read back."""
     hist = H.with_history(_observations(spark, base_dir))
-    scored = score(hist, FC.fitted_forecast("history"))
+    scored = score(hist)
     return materialize(scored, scratch_path(spark, "delay-scores"))
 
 
@@ -101,14 +97,14 @@ def pinned_delay_scores_job(spark: SparkSession, base_dir: str, phi: float = PIN
                             theta: float = PINNED_THETA) -> DataFrame:
     """The detector with fixed ARIMA(1,1,1) coefficients, so every value is exactly defined."""
     hist = H.with_history(_observations(spark, base_dir))
-    return score(hist, FC.pinned_forecast("history", phi, theta))
+    return score(hist, phi, theta)
 
 
 def detect_from_records(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Raw updates topic -> decoded stop rows -> scores appended to ``out_dir/delay_scores``."""
     staged = decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir)
     obs = FL.delay_observations(FL.stop_updates(R.good_entities(staged), dedupe=False))
-    scored = score(H.with_history(obs), FC.fitted_forecast("history"))
+    scored = score(H.with_history(obs))
     append_parquet(scored, f"{out_dir}/delay_scores")
     return spark.read.parquet(f"{out_dir}/delay_scores")
 

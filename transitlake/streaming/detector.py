@@ -24,7 +24,6 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, St
 
 from .. import schemas as S
 from ..operators import flatten as FL
-from ..operators import forecast as FC
 from ..operators import history as H
 from ..plans import detector as D
 from ..session import scratch_path
@@ -97,7 +96,8 @@ def delay_history_stream(entities: DataFrame, out_dir: str,
     return _append(hist, out_dir, "delay_history", trigger)
 
 
-def _scores_sink(hist: DataFrame, make_forecast, out_dir: str, trigger: dict) -> StreamingQuery:
+def _scores_sink(hist: DataFrame, out_dir: str, trigger: dict, phi: float | None = None,
+                 theta: float | None = None) -> StreamingQuery:
     """Score each micro-batch of histories and write it into its batch folder.
 
     Inside ``foreachBatch`` the batch is a static DataFrame, so the batch
@@ -106,7 +106,7 @@ def _scores_sink(hist: DataFrame, make_forecast, out_dir: str, trigger: dict) ->
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(D.score(batch, make_forecast()), f"{out_dir}/delay_scores", batch_id)
+        write_batch(D.score(batch, phi, theta), f"{out_dir}/delay_scores", batch_id)
         batch.unpersist()
 
     return (hist.writeStream.foreachBatch(write)
@@ -119,7 +119,7 @@ def pinned_scores_stream(entities: DataFrame, out_dir: str, phi: float = D.PINNE
                          trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
     """Landed entities -> fixed-coefficient scores appended to ``out_dir/delay_scores``."""
     hist = history_stream(observation_stream(entities))
-    return _scores_sink(hist, lambda: FC.pinned_forecast("history", phi, theta), out_dir, trigger)
+    return _scores_sink(hist, out_dir, trigger, phi, theta)
 
 
 def anomaly_stream(records: DataFrame, out_dir: str,
@@ -132,7 +132,7 @@ def anomaly_stream(records: DataFrame, out_dir: str,
     good = R.good_entities(R.decode_records(records.filter(F.col("topic") == S.UPDATES_TOPIC)))
     obs = FL.delay_observations(FL.stop_updates(good, dedupe=False))
     hist = history_stream(obs)
-    return _scores_sink(hist, lambda: FC.fitted_forecast("history"), out_dir, trigger)
+    return _scores_sink(hist, out_dir, trigger)
 
 
 SCORE_ROW = StructType([f for f in S.DELAY_SCORES.fields] + [

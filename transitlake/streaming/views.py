@@ -15,19 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from .. import schemas as S
+from ..operators import flatten as FL
 from ..operators import stats as ST
 from ..operators import tracking as T
 from ..plans import anomaly_report as A
 from ..session import scratch_path
 from ..sources.landing import VersionedTable
-from ..operators import flatten as FL
 from ..sources.tables import read_table, read_table_stream
 from . import runner
 from .detector import observation_stream
 
-WINDOW_WATERMARK = "10 minutes"
-
-
 # --- route delay windows -------------------------------------------------------------
 
 def route_delay_windows_stream(entities: DataFrame, out_dir: str,
@@ -102,8 +99,7 @@ def _merge_into(table: VersionedTable, batch: DataFrame, batch_id: int, merge) -
     if table.has_version(spark, batch_id + 1):
         return
     previous = table.read_at_most(spark, batch_id)
-    merged = merge(previous, batch) if previous is not None else merge(None, batch)
-    table.commit_version(merged, batch_id + 1)
+    table.commit_version(merge(previous, batch), batch_id + 1)
 
 
 # --- live trips ----------------------------------------------------------------------
