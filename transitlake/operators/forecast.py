@@ -225,63 +225,24 @@ def _predict(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndar
     return pred, resid.std(axis=1)
 
 
-def _by_length(histories: pd.Series):
-    """Yield (row indices, training matrix) per training length, dropping the current value.
+def _as_arrow(histories: pd.Series) -> pa.Array:
+    return pa.array([None if h is None else np.asarray(h, dtype=np.int64) for h in histories],
+                    type=pa.list_(pa.int64()))
 
-    Missing histories (rows not ready to score) and ones too short to
-    difference are yielded without a matrix and stay unscored.
-    """
-    lengths = histories.map(lambda h: 0 if h is None else len(h)).to_numpy()
-    for n in np.unique(lengths):
-        idx = np.nonzero(lengths == n)[0]
-        if n < 3:
-            yield idx, None
-            continue
-        y = np.stack([np.asarray(histories.iloc[i], dtype=float)[:-1] for i in idx])
-        yield idx, y
+
+def _as_frame(pred: pa.Array, sigma: pa.Array) -> pd.DataFrame:
+    return pd.DataFrame({"predicted_delay": pred.to_pandas(types_mapper=pd.ArrowDtype).astype("Float64"),
+                         "sigma": sigma.to_pandas(types_mapper=pd.ArrowDtype).astype("Float64")})
 
 
 def forecast_fitted(histories: pd.Series) -> pd.DataFrame:
     """Fitted ARIMA(1,1,1) one-step forecast and sigma for each history (current value last)."""
-    pred = np.full(len(histories), np.nan)
-    sigma = np.full(len(histories), np.nan)
-    for idx, y in _by_length(histories):
-        if y is None:
-            continue
-        w = np.diff(y, axis=1)
-        flat = np.all(w == 0, axis=1)
-        pred[idx[flat]] = y[flat, -1]
-        sigma[idx[flat]] = 0.0
-        live = ~flat
-        if live.any():
-            phi, theta = fit_arma11(w[live])
-            p, s = _predict(y[live], phi, theta)
-            pred[idx[live]] = p
-            sigma[idx[live]] = s
-    return _finite(pred, sigma)
+    return _as_frame(*_forecast_arrays(_as_arrow(histories), None, None))
 
 
 def forecast_pinned(histories: pd.Series, phi: float, theta: float) -> pd.DataFrame:
     """The same forecast with fixed coefficients (no fit), exactly defined."""
-    pred = np.full(len(histories), np.nan)
-    sigma = np.full(len(histories), np.nan)
-    for idx, y in _by_length(histories):
-        if y is None:
-            continue
-        p, s = _predict(y, np.full(len(idx), phi), np.full(len(idx), theta))
-        pred[idx] = p
-        sigma[idx] = s
-    return _finite(pred, sigma)
-
-
-def _finite(pred: np.ndarray, sigma: np.ndarray) -> pd.DataFrame:
-    """Non-finite forecasts become NULL (not NaN) so the scoring rules see them as missing."""
-    ok = np.isfinite(pred)
-    sig_ok = ok & np.isfinite(sigma)
-    return pd.DataFrame({
-        "predicted_delay": pd.arrays.FloatingArray(np.where(ok, pred, 0.0), ~ok),
-        "sigma": pd.arrays.FloatingArray(np.where(sig_ok, sigma, 0.0), ~sig_ok),
-    })
+    return _as_frame(*_forecast_arrays(_as_arrow(histories), phi, theta))
 
 
 FORECAST_TYPE = "struct<predicted_delay double, sigma double>"
