@@ -137,6 +137,7 @@ def test_top_residuals_limit_and_empty_rate(spark):
 
 
 def test_retry_rule(spark):
+    # A made-up fetch log: failed first attempts, a retry, a duplicate row and an empty body.
     def row(rid, feed, attempt, status, error, body, secs):
         return (rid, feed, "u", T0, attempt, T0 + dt.timedelta(seconds=secs), status, error, body)
     responses = spark.createDataFrame([

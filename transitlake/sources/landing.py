@@ -26,8 +26,12 @@ def _fs(spark: SparkSession, path: str):
 class VersionedTable:
     """A table folder whose contents are replaced atomically, one version at a time."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keep: int | None = None):
+        """``keep``: when set, older versions written by this object are removed
+        once ``keep`` newer ones exist (never versions written by anyone else)."""
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def committed_versions(self, spark: SparkSession) -> list[int]:
         fs, root, jvm = _fs(spark, self.path)
@@ -68,8 +72,18 @@ class VersionedTable:
         if self.has_version(df.sparkSession, n) and not replace:
             return target
         df.write.mode("overwrite").parquet(target)
+        self._written.append(n)
+        self._prune(df.sparkSession)
         return target
 
+    def _prune(self, spark: SparkSession) -> None:
+        if not self.keep or len(self._written) <= self.keep:
+            return
+        fs, _, jvm = _fs(spark, self.path)
+        for n in sorted(set(self._written))[:-self.keep]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(n)), True)
+            self._written.remove(n)
+
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version; it becomes current when the job commits."""
         spark = df.sparkSession

@@ -91,6 +91,10 @@ def stream_route_delay_windows_job(spark: SparkSession, base_dir: str) -> DataFr
     return closed.unionByName(tail.select(*WINDOW_ROW.fieldNames()))
 
 
+# Versions of each maintained table kept by a running query (older ones it wrote are removed).
+KEEP_VERSIONS = 3
+
+
 # --- versioned merges ----------------------------------------------------------------
 
 def _merge_into(table: VersionedTable, batch: DataFrame, batch_id: int, merge) -> None:
@@ -139,13 +143,13 @@ def live_trips_streams(tracking: DataFrame, stops: DataFrame, out_dir: str,
     are max/min, so the view never depends on batch boundaries, and each
     refresh rewrites ``view`` from the two.  Trips never expire.
     """
-    latest = VersionedTable(f"{out_dir}/latest")
-    arrivals = VersionedTable(f"{out_dir}/arrivals")
+    latest = VersionedTable(f"{out_dir}/latest", keep=KEEP_VERSIONS)
+    arrivals = VersionedTable(f"{out_dir}/arrivals", keep=KEEP_VERSIONS)
+    view = VersionedTable(f"{out_dir}/view", keep=KEEP_VERSIONS)
 
     def on_tracking(batch: DataFrame, batch_id: int) -> None:
         _merge_into(latest, batch, batch_id, _latest_merge)
-        VersionedTable(f"{out_dir}/view").commit_version(live_view(batch.sparkSession, out_dir),
-                                                          batch_id + 1, replace=True)
+        view.commit_version(live_view(batch.sparkSession, out_dir), batch_id + 1, replace=True)
 
     def on_stops(batch: DataFrame, batch_id: int) -> None:
         _merge_into(arrivals, batch, batch_id, _arrival_merge)
@@ -183,7 +187,9 @@ def top_residuals_stream(scores: DataFrame, out_dir: str, limit: int = A.DEFAULT
     always among the previous top rows plus the new batch, so each refresh
     merges at most ``limit`` + batch rows, however long the table grows.
     """
-    top = VersionedTable(f"{out_dir}/top_residuals")
+    top = VersionedTable(f"{out_dir}/top_residuals", keep=KEEP_VERSIONS)
+    summary = VersionedTable(f"{out_dir}/summary", keep=KEEP_VERSIONS)
+    route_counts = VersionedTable(f"{out_dir}/by_route", keep=KEEP_VERSIONS)
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = batch.select(*A.REPORT_COLUMNS)
@@ -194,11 +200,10 @@ def top_residuals_stream(scores: DataFrame, out_dir: str, limit: int = A.DEFAULT
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _merge_into(top, batch, batch_id, merge)
         current = top.read(batch.sparkSession)
-        VersionedTable(f"{out_dir}/summary").commit_version(A.summarize(current), batch_id + 1,
-                                                             replace=True)
+        summary.commit_version(A.summarize(current), batch_id + 1, replace=True)
         by_route = (current.filter(F.col("is_anomaly") & F.col("route_id").isNotNull())
                     .groupBy("route_id").agg(F.count(F.lit(1)).alias("anomalies")))
-        VersionedTable(f"{out_dir}/by_route").commit_version(by_route, batch_id + 1, replace=True)
+        route_counts.commit_version(by_route, batch_id + 1, replace=True)
 
     return (scores.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", runner.checkpoint_dir(out_dir))
