@@ -35,13 +35,16 @@ BOUND = 0.999
 GRID = np.concatenate([[-0.99], np.linspace(-0.95, 0.95, 11), [0.99]])
 BLOCK_ROWS = 512
 MIN_STEP = 1e-3
+# The search only compares candidates, so it runs in float32; results are computed in float64.
+SEARCH_DTYPE = np.float32
 SCOUT_STEPS = 6
 REFINE_STEPS = 14
 STARTS = 6
 START_GAP = 6.0
 
 
-def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors: bool = False):
+def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors: bool = False,
+                dtype=np.float64):
     """Run the recursion for each row of ``w`` (R, m) and candidate pairs (R, K).
 
     Returns ``S`` and ``sum(ln r)`` of shape (R, K), the next prediction
@@ -51,16 +54,17 @@ def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors:
     """
     rows, m = w.shape
     shape = np.broadcast_shapes(np.shape(phi), np.shape(theta), (rows, 1))
-    phi = np.broadcast_to(phi, shape)
-    theta = np.broadcast_to(theta, shape)
+    phi = np.broadcast_to(phi, shape).astype(dtype)
+    theta = np.broadcast_to(theta, shape).astype(dtype)
+    w = w.astype(dtype, copy=False)
     r = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
     th2 = theta * theta
-    h = np.zeros(shape)
-    s = np.zeros(shape)
-    prod = np.ones(shape)
-    e = np.empty(shape)
-    inv = np.empty(shape)
-    tmp = np.empty(shape)
+    h = np.zeros(shape, dtype)
+    s = np.zeros(shape, dtype)
+    prod = np.ones(shape, np.float64)
+    e = np.empty(shape, dtype)
+    inv = np.empty(shape, dtype)
+    tmp = np.empty(shape, dtype)
     errors = np.empty(shape + (m,)) if keep_errors else None
     for t in range(m):
         wt = w[:, t:t + 1]
@@ -78,12 +82,12 @@ def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors:
         h += tmp
         np.multiply(th2, inv, out=tmp)
         np.subtract(1.0 + th2, tmp, out=r)
-    return s, np.log(prod), h, errors
+    return s.astype(np.float64), np.log(prod), h.astype(np.float64), errors
 
 
-def _objective(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+def _objective(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, dtype=np.float64) -> np.ndarray:
     m = w.shape[1]
-    s, slr, _, _ = innovations(w, phi, theta)
+    s, slr, _, _ = innovations(w, phi, theta, dtype=dtype)
     with np.errstate(divide="ignore", invalid="ignore"):
         obj = m * np.log(s / m) + slr
     return np.where(np.isfinite(obj), obj, np.inf)
@@ -146,7 +150,7 @@ def _compass(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, cur: np.ndarray,
         st = steps[act]
         cp = np.clip(phi[act, None] + st[:, None] * _NEIGHBOURS[None, :, 0], -BOUND, BOUND)
         ct = np.clip(theta[act, None] + st[:, None] * _NEIGHBOURS[None, :, 1], -BOUND, BOUND)
-        cand = _objective(w[act], cp, ct)
+        cand = _objective(w[act], cp, ct, SEARCH_DTYPE)
         k = cand.argmin(axis=1)
         at = np.arange(act.size)
         val = cand[at, k]
@@ -172,17 +176,6 @@ def _grid_local_minima(obj: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit_arma11(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood (phi, theta) per row, in blocks of ``BLOCK_ROWS`` rows.
-
-    Blocks keep each step's arrays small enough to stay in cache.
-    """
-    if w.shape[0] <= BLOCK_ROWS:
-        return _fit_block(w)
-    parts = [_fit_block(w[i:i + BLOCK_ROWS]) for i in range(0, w.shape[0], BLOCK_ROWS)]
-    return np.concatenate([p for p, _ in parts]), np.concatenate([t for _, t in parts])
-
-
-def _fit_block(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (phi, theta) for each row of differences ``w`` (R, m).
 
     The likelihood can have several basins (a flat ridge where phi and theta
@@ -193,7 +186,10 @@ def _fit_block(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = w.shape[0]
     gp, gt = np.meshgrid(GRID, GRID, indexing="ij")
     gp, gt = gp.ravel(), gt.ravel()
-    obj = _grid_objective(w, gp, gt)
+    # The grid scan runs in row blocks so each step's arrays stay in cache; the
+    # search then runs over all rows at once to amortise per-step overhead.
+    obj = np.concatenate([_grid_objective(w[i:i + BLOCK_ROWS], gp, gt)
+                          for i in range(0, rows, BLOCK_ROWS)]) if rows else np.empty((0, gp.size))
     minima = _grid_local_minima(obj, GRID.size)
     order = np.argsort(minima, axis=1)[:, :STARTS]
     at = np.arange(rows)
