@@ -28,7 +28,7 @@ from ..operators import history as H
 from ..plans import detector as D
 from ..session import scratch_path
 from ..sources import records as R
-from ..sources.sinks import write_batch
+from ..sources.sinks import BATCH_COLUMN, append_jdbc, write_batch
 from ..sources.tables import read_table_stream
 from . import runner
 
@@ -96,8 +96,13 @@ def delay_history_stream(entities: DataFrame, out_dir: str,
     return _append(hist, out_dir, "delay_history", trigger)
 
 
+def spark_read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote (read back, so the fits are not run twice)."""
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
+
+
 def _scores_sink(hist: DataFrame, out_dir: str, trigger: dict, phi: float | None = None,
-                 theta: float | None = None) -> StreamingQuery:
+                 theta: float | None = None, jdbc: dict | None = None) -> StreamingQuery:
     """Score each micro-batch of histories and write it into its batch folder.
 
     Inside ``foreachBatch`` the batch is a static DataFrame, so the batch
@@ -107,6 +112,10 @@ def _scores_sink(hist: DataFrame, out_dir: str, trigger: dict, phi: float | None
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(D.score(batch, phi, theta), f"{out_dir}/delay_scores", batch_id)
+        if jdbc:
+            # A relational copy of the nine stored columns; JDBC appends are at-least-once.
+            stored = spark_read_batch(batch.sparkSession, f"{out_dir}/delay_scores", batch_id)
+            append_jdbc(stored.select(*S.DELAY_SCORES.fieldNames()), **jdbc)
         batch.unpersist()
 
     return (hist.writeStream.foreachBatch(write)
@@ -123,7 +132,7 @@ def pinned_scores_stream(entities: DataFrame, out_dir: str, phi: float = D.PINNE
 
 
 def anomaly_stream(records: DataFrame, out_dir: str,
-                   trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
+                   trigger: dict = runner.LOADER_TRIGGER, jdbc: dict | None = None) -> StreamingQuery:
     """Raw updates topic -> decode -> history state -> fitted forecast -> ``out_dir/delay_scores``.
 
     Raw topic records are not deduplicated (a value sent twice is two
@@ -132,7 +141,7 @@ def anomaly_stream(records: DataFrame, out_dir: str,
     good = R.good_entities(R.decode_records(records.filter(F.col("topic") == S.UPDATES_TOPIC)))
     obs = FL.delay_observations(FL.stop_updates(good, dedupe=False))
     hist = history_stream(obs)
-    return _scores_sink(hist, out_dir, trigger)
+    return _scores_sink(hist, out_dir, trigger, jdbc=jdbc)
 
 
 SCORE_ROW = StructType([f for f in S.DELAY_SCORES.fields] + [

@@ -20,7 +20,7 @@ from ..operators import tracking as T
 from ..plans.raw import STOP_UPDATE_COLUMNS, VEHICLE_COLUMNS
 from ..session import scratch_path
 from ..sources import records as R
-from ..sources.sinks import write_batch
+from ..sources.sinks import append_jdbc, write_batch
 from ..sources.tables import read_table_stream
 from . import runner
 
@@ -28,7 +28,8 @@ WATERMARK = "10 minutes"
 
 
 def _topic_loader(records: DataFrame, topic: str, flatten, columns: list[str], table: str,
-                  out_dir: str, trigger: dict) -> StreamingQuery:
+                  out_dir: str, trigger: dict, jdbc: dict | None = None,
+                  stored_columns: list[str] | None = None) -> StreamingQuery:
     decoded = R.decode_records(records.filter(F.col("topic") == topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -36,6 +37,9 @@ def _topic_loader(records: DataFrame, topic: str, flatten, columns: list[str], t
         rows = flatten(R.good_entities(batch), dedupe=False).select(*columns)
         write_batch(rows, f"{out_dir}/{table}", batch_id)
         write_batch(R.quarantined(batch), f"{out_dir}/quarantine", batch_id)
+        if jdbc:
+            # A relational copy of the stored columns; JDBC appends are at-least-once.
+            append_jdbc(rows.select(*stored_columns), **jdbc)
         batch.unpersist()
 
     return (decoded.writeStream.foreachBatch(write)
@@ -44,17 +48,27 @@ def _topic_loader(records: DataFrame, topic: str, flatten, columns: list[str], t
 
 
 def stop_updates_stream(records: DataFrame, out_dir: str,
-                        trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
-    """Updates topic -> ``out_dir/processed_stop_updates`` (one row per listed stop)."""
+                        trigger: dict = runner.LOADER_TRIGGER, jdbc: dict | None = None) -> StreamingQuery:
+    """Updates topic -> ``out_dir/processed_stop_updates`` (one row per listed stop).
+
+    ``jdbc`` (``url``, ``table``, ``properties``) also appends the ten stored
+    columns to a relational table.
+    """
     return _topic_loader(records, S.UPDATES_TOPIC, FL.stop_updates, STOP_UPDATE_COLUMNS,
-                         "processed_stop_updates", out_dir, trigger)
+                         "processed_stop_updates", out_dir, trigger, jdbc,
+                         S.PROCESSED_STOP_UPDATE.fieldNames())
 
 
 def vehicle_positions_stream(records: DataFrame, out_dir: str,
-                             trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
-    """Vehicle topic -> ``out_dir/processed_vehicle`` (one row per vehicle message)."""
+                             trigger: dict = runner.LOADER_TRIGGER,
+                             jdbc: dict | None = None) -> StreamingQuery:
+    """Vehicle topic -> ``out_dir/processed_vehicle`` (one row per vehicle message).
+
+    ``jdbc`` also appends the ten stored columns to a relational table.
+    """
     return _topic_loader(records, S.VEHICLE_TOPIC, FL.vehicle_positions, VEHICLE_COLUMNS,
-                         "processed_vehicle", out_dir, trigger)
+                         "processed_vehicle", out_dir, trigger, jdbc,
+                         S.PROCESSED_VEHICLE.fieldNames())
 
 
 def trip_tracking_stream(records: DataFrame, out_dir: str,
