@@ -81,10 +81,14 @@ def trip_tracking_stream(records: DataFrame, out_dir: str,
     passed it by the interval, so state holds about twenty minutes of
     traffic.  The file sink commits each batch exactly once.
     """
-    good = R.good_entities(R.decode_records(records))
-    vehicles = (FL.vehicle_positions(good, dedupe=False)
+    def decoded(topic: str) -> DataFrame:
+        # Each side decodes only its own topic, so every record is decoded once.
+        return R.good_entities(R.decode_records(records.filter(F.col("topic") == topic)))
+
+    vehicles = (FL.vehicle_positions(decoded(S.VEHICLE_TOPIC), dedupe=False)
                 .withWatermark("ingest_ts", WATERMARK))
-    stops = FL.stop_updates(good, dedupe=False).withWatermark("ingest_ts", WATERMARK)
+    stops = (FL.stop_updates(decoded(S.UPDATES_TOPIC), dedupe=False)
+             .withWatermark("ingest_ts", WATERMARK))
     pairs = T.stream_interval_join(vehicles, stops, interval_seconds)
     return (pairs.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out_dir}/trip_tracking")
