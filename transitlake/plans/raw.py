@@ -20,6 +20,16 @@ from ..sources.sinks import append_parquet
 from ..sources.tables import read_table
 
 
+def with_ingest_date(df: DataFrame) -> DataFrame:
+    """Adds ``ingest_date``, the UTC day of the broker time, as a partition column.
+
+    Computed from epoch seconds, so it does not depend on the session time
+    zone; later reads that bound broker time prune whole days.
+    """
+    return df.withColumn("ingest_date", F.date_from_unix_date(
+        F.floor(F.unix_seconds("ingest_ts") / F.lit(86400)).cast("int")))
+
+
 def decode_stage(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Decode once into ``out_dir/decoded``; quarantine goes to ``out_dir/quarantine``."""
     staged = materialize(R.decode_records(records), f"{out_dir}/decoded")
@@ -40,7 +50,8 @@ def entity_decode_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or scratch_path(spark, "entity-decode")
     staged = decode_stage(spark, _records(spark, base_dir), out_dir)
-    append_parquet(R.good_entities(staged), f"{out_dir}/landed")
+    append_parquet(with_ingest_date(R.good_entities(staged)), f"{out_dir}/landed",
+                   partition_by=["ingest_date"])
     return FL.flat_entities(spark.read.parquet(f"{out_dir}/landed"))
 
 
@@ -61,7 +72,8 @@ def load_stop_updates(spark: SparkSession, records: DataFrame, out_dir: str) ->
     """Updates-topic records -> rows appended to ``out_dir/processed_stop_updates``."""
     staged = decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir)
     rows = FL.stop_updates(R.good_entities(staged), dedupe=False).select(*STOP_UPDATE_COLUMNS)
-    append_parquet(rows, f"{out_dir}/processed_stop_updates")
+    append_parquet(with_ingest_date(rows), f"{out_dir}/processed_stop_updates",
+                   partition_by=["ingest_date"])
     return rows
 
 
@@ -69,7 +81,8 @@ def load_vehicle_positions(spark: SparkSession, records: DataFrame, out_dir: str
     """Vehicle-topic records -> rows appended to ``out_dir/processed_vehicle``."""
     staged = decode_stage(spark, records.filter(F.col("topic") == S.VEHICLE_TOPIC), out_dir)
     rows = FL.vehicle_positions(R.good_entities(staged), dedupe=False).select(*VEHICLE_COLUMNS)
-    append_parquet(rows, f"{out_dir}/processed_vehicle")
+    append_parquet(with_ingest_date(rows), f"{out_dir}/processed_vehicle",
+                   partition_by=["ingest_date"])
     return rows
 
 
