@@ -52,10 +52,11 @@ def spread_for_fits(df: DataFrame) -> DataFrame:
 
     Model fits are CPU-bound Python; AQE would merge small window outputs
     into a few partitions and leave cores idle, but it keeps an explicit
-    partition count.  The key has no hot values, so fits spread evenly.
+    partition count.  The key has no hot values, so fits spread evenly; a few
+    tasks per core even out the finish of the last wave.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism,
+    n = max(4 * spark.sparkContext.defaultParallelism,
             int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, "src_partition", "ingest_seq", "stop_pos")
 
