@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, rows_of
 from transitlake.operators import forecast as FC
@@ -24,7 +25,7 @@ def test_history_chunks_do_not_change_result(spark):
     rows = [("A" if i % 5 else "B", f"t{i}", i, 0, i, 0, (i * 37) % 101 - 50) for i in range(1200)]
     obs = spark.createDataFrame(rows, "route_id string, trip_id string, secs long, src_partition int, "
                                       "ingest_seq bigint, stop_pos int, arrival_delay int") \
-        .withColumn("ingest_ts", __import__("pyspark.sql.functions", fromlist=["x"]).timestamp_seconds("secs"))
+        .withColumn("ingest_ts", F.timestamp_seconds("secs"))
     small = H.with_history(obs, chunk_rows=256, bucket_seconds=7).select("ingest_seq", "history", "ready")
     big = H.with_history(obs, chunk_rows=100000).select("ingest_seq", "history", "ready")
     assert sorted(rows_of(small)) == sorted(rows_of(big))
