@@ -7,7 +7,6 @@ job here counts a record once, by (topic, partition, offset).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import flatten as FL
 from ..operators import stats as ST
