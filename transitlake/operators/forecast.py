@@ -44,20 +44,26 @@ START_GAP = 6.0
 
 
 def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors: bool = False,
-                dtype=np.float64):
+                dtype=np.float64, start: np.ndarray | None = None):
     """Run the recursion for each row of ``w`` (R, m) and candidate pairs (R, K).
 
     Returns ``S`` and ``sum(ln r)`` of shape (R, K), the next prediction
     ``h[m+1]`` (R, K) and, if asked, the errors ``e`` (R, K, m).  ``r`` is at
     least 1 and below 2 after its first value, so the log-sum is taken once
     from the running product instead of once per step.
+
+    ``start`` (R,) right-aligns rows of different lengths: row i's series
+    begins at column ``start[i]``; earlier columns are padding and leave the
+    recursion at its initial state, so each row is computed exactly as if it
+    were alone.
     """
     rows, m = w.shape
     shape = np.broadcast_shapes(np.shape(phi), np.shape(theta), (rows, 1))
     phi = np.broadcast_to(phi, shape).astype(dtype)
     theta = np.broadcast_to(theta, shape).astype(dtype)
     w = w.astype(dtype, copy=False)
-    r = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
+    r0 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
+    r = r0.copy()
     th2 = theta * theta
     h = np.zeros(shape, dtype)
     s = np.zeros(shape, dtype)
@@ -65,11 +71,22 @@ def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors:
     e = np.empty(shape, dtype)
     inv = np.empty(shape, dtype)
     tmp = np.empty(shape, dtype)
-    errors = np.empty(shape + (m,)) if keep_errors else None
-    for t in range(m):
+    errors = np.zeros(shape + (m,)) if keep_errors else None
+    first = 0 if start is None else int(start.min())
+    for t in range(first, m):
         wt = w[:, t:t + 1]
         np.subtract(wt, h, out=e)
         np.divide(1.0, r, out=inv)
+        if start is not None and t < start.max():
+            live = (start <= t)[:, None]
+            e = np.where(live, e, 0.0).astype(dtype)
+            s += e * e * inv
+            prod *= np.where(live, r, 1.0)
+            if keep_errors:
+                errors[..., t] = e
+            h = np.where(live, phi * wt + theta * e * inv, 0.0).astype(dtype)
+            r = np.where(live, 1.0 + th2 - th2 * inv, r0).astype(dtype)
+            continue
         np.multiply(e, e, out=tmp)
         tmp *= inv
         s += tmp
@@ -85,9 +102,10 @@ def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors:
     return s.astype(np.float64), np.log(prod), h.astype(np.float64), errors
 
 
-def _objective(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, dtype=np.float64) -> np.ndarray:
-    m = w.shape[1]
-    s, slr, _, _ = innovations(w, phi, theta, dtype=dtype)
+def _objective(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, dtype=np.float64,
+               start: np.ndarray | None = None) -> np.ndarray:
+    m = w.shape[1] if start is None else (w.shape[1] - start)[:, None].astype(float)
+    s, slr, _, _ = innovations(w, phi, theta, dtype=dtype, start=start)
     with np.errstate(divide="ignore", invalid="ignore"):
         obj = m * np.log(s / m) + slr
     return np.where(np.isfinite(obj), obj, np.inf)
@@ -136,7 +154,7 @@ _NEIGHBOURS = np.array([(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b)
 
 
 def _compass(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, cur: np.ndarray,
-             steps: np.ndarray, n_steps: int):
+             steps: np.ndarray, n_steps: int, start: np.ndarray | None = None):
     """Compass search from (phi, theta): move to a better neighbour or halve the step.
 
     Rows whose step has shrunk below ``MIN_STEP`` have converged and are no
@@ -150,7 +168,7 @@ def _compass(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, cur: np.ndarray,
         st = steps[act]
         cp = np.clip(phi[act, None] + st[:, None] * _NEIGHBOURS[None, :, 0], -BOUND, BOUND)
         ct = np.clip(theta[act, None] + st[:, None] * _NEIGHBOURS[None, :, 1], -BOUND, BOUND)
-        cand = _objective(w[act], cp, ct, SEARCH_DTYPE)
+        cand = _objective(w[act], cp, ct, SEARCH_DTYPE, None if start is None else start[act])
         k = cand.argmin(axis=1)
         at = np.arange(act.size)
         val = cand[at, k]
@@ -175,7 +193,7 @@ def _grid_local_minima(obj: np.ndarray, size: int) -> np.ndarray:
     return np.where(keep, grid, np.inf).reshape(rows, -1)
 
 
-def fit_arma11(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_arma11(w: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (phi, theta) for each row of differences ``w`` (R, m).
 
     The likelihood can have several basins (a flat ridge where phi and theta
@@ -188,8 +206,12 @@ def fit_arma11(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gp, gt = gp.ravel(), gt.ravel()
     # The grid scan runs in row blocks so each step's arrays stay in cache; the
     # search then runs over all rows at once to amortise per-step overhead.
-    obj = np.concatenate([_grid_objective(w[i:i + BLOCK_ROWS], gp, gt)
-                          for i in range(0, rows, BLOCK_ROWS)]) if rows else np.empty((0, gp.size))
+    if start is None:
+        blocks = [_grid_objective(w[i:i + BLOCK_ROWS], gp, gt) for i in range(0, rows, BLOCK_ROWS)]
+    else:
+        blocks = [_objective(w[i:i + BLOCK_ROWS], gp[None, :], gt[None, :], np.float32,
+                             start[i:i + BLOCK_ROWS]) for i in range(0, rows, BLOCK_ROWS)]
+    obj = np.concatenate(blocks) if rows else np.empty((0, gp.size))
     minima = _grid_local_minima(obj, GRID.size)
     order = np.argsort(minima, axis=1)[:, :STARTS]
     at = np.arange(rows)
@@ -204,21 +226,35 @@ def fit_arma11(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not todo.size:
             continue
         p, t, c, st = _compass(w[todo], gp[k[todo]].copy(), gt[k[todo]].copy(), obj[todo, k[todo]],
-                               np.full(todo.size, first_step), SCOUT_STEPS)
+                               np.full(todo.size, first_step), SCOUT_STEPS,
+                               None if start is None else start[todo])
         win = c < cur[todo]
         idx = todo[win]
         phi[idx], theta[idx], cur[idx], steps[idx] = p[win], t[win], c[win], st[win]
-    phi, theta, _, _ = _compass(w, phi, theta, cur, steps, REFINE_STEPS)
+    phi, theta, _, _ = _compass(w, phi, theta, cur, steps, REFINE_STEPS, start)
     return phi, theta
 
 
-def _predict(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forecast and residual spread for training rows ``y`` (R, n) at given parameters."""
+def _predict(y: np.ndarray, phi: np.ndarray, theta: np.ndarray,
+             start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forecast and residual spread for training rows ``y`` (R, n) at given parameters.
+
+    With ``start``, row i's series is ``y[i, start[i]:]`` (right-aligned).
+    """
     w = np.diff(y, axis=1)
-    _, _, h, e = innovations(w, phi[:, None], theta[:, None], keep_errors=True)
+    _, _, h, e = innovations(w, phi[:, None], theta[:, None], keep_errors=True, start=start)
     pred = y[:, -1] + h[:, 0]
-    resid = np.concatenate([y[:, :1], e[:, 0, :]], axis=1)
-    return pred, resid.std(axis=1)
+    if start is None:
+        resid = np.concatenate([y[:, :1], e[:, 0, :]], axis=1)
+        return pred, resid.std(axis=1)
+    rows = np.arange(y.shape[0])
+    first = y[rows, start]
+    live = np.arange(w.shape[1])[None, :] >= start[:, None]
+    errs = np.where(live, e[:, 0, :], 0.0)
+    count = live.sum(axis=1) + 1.0
+    mean = (first + errs.sum(axis=1)) / count
+    var = ((first - mean) ** 2 + (np.where(live, errs - mean[:, None], 0.0) ** 2).sum(axis=1)) / count
+    return pred, np.sqrt(var)
 
 
 def _as_arrow(histories: pd.Series) -> pa.Array:
@@ -244,45 +280,57 @@ def forecast_pinned(histories: pd.Series, phi: float, theta: float) -> pd.DataFr
 FORECAST_TYPE = "struct<predicted_delay double, sigma double>"
 
 
-def _history_matrices(hist: pa.Array):
-    """Yield (row indices, training matrix) per history length from an Arrow list array.
+def _history_groups(hist: pa.Array):
+    """Split an Arrow list array of histories into scoring groups without per-row Python.
 
-    Works on the list's offsets and flat values, so no Python object is made
-    per row; NULL histories (rows not ready to score) have length 0.
+    Yields (row indices, training matrix, start) where ``start`` is None for
+    the group of the most common length and a per-row offset for the
+    right-aligned group of all other lengths.  NULL histories (rows not ready
+    to score) and ones too short to difference are left out.
     """
     if isinstance(hist, pa.ChunkedArray):
         hist = hist.combine_chunks()
     offsets = hist.offsets.to_numpy()
     values = hist.values.to_numpy(zero_copy_only=False).astype(float)
-    starts = offsets[:-1]
     lengths = np.diff(offsets)
     lengths = np.where(hist.is_null().to_numpy(zero_copy_only=False), 0, lengths)
-    for n in np.unique(lengths):
-        idx = np.nonzero(lengths == n)[0]
-        if n < 3:
-            yield idx, None
-            continue
-        yield idx, values[starts[idx, None] + np.arange(n - 1)[None, :]]
+    usable = np.nonzero(lengths >= 3)[0]
+    if not usable.size:
+        return
+    common = np.bincount(lengths[usable]).argmax()
+    full = usable[lengths[usable] == common]
+    yield full, values[offsets[full, None] + np.arange(common - 1)[None, :]], None
+    rest = usable[lengths[usable] != common]
+    if rest.size:
+        width = int(lengths[rest].max()) - 1
+        start = (width - (lengths[rest] - 1)).astype(np.int64)
+        col = np.arange(width)[None, :] - start[:, None]
+        idx = np.clip(offsets[rest, None] + col, 0, len(values) - 1)
+        y = np.where(col >= 0, values[idx], 0.0)
+        yield rest, y, start
 
 
 def _forecast_arrays(hist: pa.Array, phi: float | None, theta: float | None):
     rows = len(hist)
     pred = np.full(rows, np.nan)
     sigma = np.full(rows, np.nan)
-    for idx, y in _history_matrices(hist):
-        if y is None:
-            continue
+    for idx, y, start in _history_groups(hist):
         if phi is None:
             w = np.diff(y, axis=1)
-            flat = np.all(w == 0, axis=1)
+            if start is None:
+                flat = np.all(w == 0, axis=1)
+            else:
+                live = np.arange(w.shape[1])[None, :] >= start[:, None]
+                flat = np.all((w == 0) | ~live, axis=1)
             pred[idx[flat]] = y[flat, -1]
             sigma[idx[flat]] = 0.0
-            live = ~flat
-            if live.any():
-                p_, t_ = fit_arma11(w[live])
-                pred[idx[live]], sigma[idx[live]] = _predict(y[live], p_, t_)
+            keep = ~flat
+            if keep.any():
+                sub = None if start is None else start[keep]
+                p_, t_ = fit_arma11(w[keep], sub)
+                pred[idx[keep]], sigma[idx[keep]] = _predict(y[keep], p_, t_, sub)
         else:
-            pred[idx], sigma[idx] = _predict(y, np.full(idx.size, phi), np.full(idx.size, theta))
+            pred[idx], sigma[idx] = _predict(y, np.full(idx.size, phi), np.full(idx.size, theta), start)
     ok = np.isfinite(pred)
     sig_ok = ok & np.isfinite(sigma)
     return (pa.array(np.where(ok, pred, 0.0), pa.float64(), mask=~ok),
