@@ -29,7 +29,6 @@ from ..plans import detector as D
 from ..session import scratch_path
 from ..sources import records as R
 from ..sources.sinks import BATCH_COLUMN, append_jdbc, write_batch
-from ..sources.tables import read_table_stream
 from . import runner
 
 DEDUPE_WATERMARK = "10 minutes"
@@ -158,7 +157,7 @@ def _sorted_fields(schema: StructType, names: list[str]) -> StructType:
 def stream_delay_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed table read as a stream to the end, with per-route history state."""
     out_dir = scratch_path(spark, "stream-history")
-    runner.finish([delay_history_stream(read_table_stream(spark, base_dir, "entity_stream"),
+    runner.finish([delay_history_stream(runner.replay(spark, base_dir, "entity_stream"),
                                         out_dir, runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/delay_history",
                               _sorted_fields(HISTORY_OUT, D.HISTORY_COLUMNS))
@@ -167,7 +166,7 @@ def stream_delay_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_pinned_delay_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fixed-coefficient detector over the landed table read as a stream."""
     out_dir = scratch_path(spark, "stream-pinned")
-    runner.finish([pinned_scores_stream(read_table_stream(spark, base_dir, "entity_stream"),
+    runner.finish([pinned_scores_stream(runner.replay(spark, base_dir, "entity_stream"),
                                         out_dir, trigger=runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/delay_scores", _sorted_fields(SCORE_ROW, D.SCORE_COLUMNS))
 
@@ -175,6 +174,6 @@ def stream_pinned_delay_scores_job(spark: SparkSession, base_dir: str) -> DataFr
 def stream_delay_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted detector over the raw updates topic read as a stream."""
     out_dir = scratch_path(spark, "stream-anomalies")
-    runner.finish([anomaly_stream(read_table_stream(spark, base_dir, "entity_records"),
+    runner.finish([anomaly_stream(runner.replay(spark, base_dir, "entity_records"),
                                   out_dir, runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/delay_scores", _sorted_fields(SCORE_ROW, D.SCORE_COLUMNS))

@@ -21,7 +21,6 @@ from ..plans.raw import STOP_UPDATE_COLUMNS, VEHICLE_COLUMNS
 from ..session import scratch_path
 from ..sources import records as R
 from ..sources.sinks import append_jdbc, write_batch
-from ..sources.tables import read_table_stream
 from . import runner
 
 WATERMARK = "10 minutes"
@@ -99,7 +98,7 @@ def trip_tracking_stream(records: DataFrame, out_dir: str,
 def _run_once(spark: SparkSession, base_dir: str, name: str, start, table: str,
               schema: StructType) -> DataFrame:
     out_dir = scratch_path(spark, name)
-    runner.finish([start(read_table_stream(spark, base_dir, "entity_records"), out_dir, runner.ONCE)])
+    runner.finish([start(runner.replay(spark, base_dir, "entity_records"), out_dir, runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/{table}", schema)
 
 

@@ -25,7 +25,6 @@ from ..operators import publish as P
 from ..plans.feeds import TOPIC_RECORD_COLUMNS
 from ..session import scratch_path
 from ..sources.sinks import write_batch
-from ..sources.tables import read_table_stream
 from . import runner
 
 WATERMARK = "1 minute"
@@ -127,6 +126,6 @@ RECORD_ROW = StructType([
 def stream_feed_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fetch log read as a stream to the end; every topic record once."""
     out_dir = scratch_path(spark, "stream-publish")
-    runner.finish([feed_publish_stream(read_table_stream(spark, base_dir, "feed_responses"),
+    runner.finish([feed_publish_stream(runner.replay(spark, base_dir, "feed_responses"),
                                        out_dir, runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/records", RECORD_ROW)

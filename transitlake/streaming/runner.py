@@ -15,10 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..sources.sinks import read_batches
+from ..sources.tables import read_table_stream
 
 LOADER_TRIGGER = {"processingTime": "10 seconds"}
 REPORT_TRIGGER = {"processingTime": "30 seconds"}
 ONCE = {"availableNow": True}
+# Files read per micro-batch when a stored table is replayed as a stream: bounds the rows one
+# batch (and one key's share of it in a stateful operator) can bring; `availableNow` honours it.
+FILES_PER_TRIGGER = 64
+
+
+def replay(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored table read as a stream, at most ``FILES_PER_TRIGGER`` files per micro-batch."""
+    return read_table_stream(spark, base_dir, name, FILES_PER_TRIGGER)
 
 
 def checkpoint_dir(out_dir: str, name: str = "main") -> str:

@@ -21,7 +21,7 @@ from ..operators import tracking as T
 from ..plans import anomaly_report as A
 from ..session import scratch_path
 from ..sources.landing import VersionedTable
-from ..sources.tables import read_table, read_table_stream
+from ..sources.tables import read_table
 from . import runner
 from .detector import observation_stream
 
@@ -81,7 +81,7 @@ def stream_route_delay_windows_job(spark: SparkSession, base_dir: str) -> DataFr
     input ends are flushed from the same table.
     """
     out_dir = scratch_path(spark, "stream-windows")
-    query = route_delay_windows_stream(read_table_stream(spark, base_dir, "entity_stream"),
+    query = route_delay_windows_stream(runner.replay(spark, base_dir, "entity_stream"),
                                        out_dir, runner.ONCE)
     runner.finish([query])
     closed = runner.read_output(spark, f"{out_dir}/route_delay_windows", WINDOW_ROW)
@@ -166,8 +166,8 @@ def live_trips_streams(tracking: DataFrame, stops: DataFrame, out_dir: str,
 def stream_live_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both stored tables read as streams to the end; the final live-trip view."""
     out_dir = scratch_path(spark, "stream-live")
-    queries = live_trips_streams(read_table_stream(spark, base_dir, "tracking_log"),
-                                 read_table_stream(spark, base_dir, "stop_update_log"),
+    queries = live_trips_streams(runner.replay(spark, base_dir, "tracking_log"),
+                                 runner.replay(spark, base_dir, "stop_update_log"),
                                  out_dir, runner.ONCE)
     runner.finish(queries)
     if VersionedTable(f"{out_dir}/latest").current_path(spark) is None:
@@ -213,7 +213,7 @@ def top_residuals_stream(scores: DataFrame, out_dir: str, limit: int = A.DEFAULT
 def stream_top_residuals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored scores read as a stream to the end; the final report rows in report order."""
     out_dir = scratch_path(spark, "stream-top")
-    runner.finish([top_residuals_stream(read_table_stream(spark, base_dir, "delay_scores"),
+    runner.finish([top_residuals_stream(runner.replay(spark, base_dir, "delay_scores"),
                                         out_dir, trigger=runner.ONCE)])
     table = VersionedTable(f"{out_dir}/top_residuals")
     if table.current_path(spark) is None:
