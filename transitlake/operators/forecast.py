@@ -15,10 +15,12 @@ The forecast is ``y[n] + h[m+1]``; sigma is the population standard
 deviation of ``(y[1], e[1], ..., e[m])``.
 
 Each history is fitted on its own (no warm start from a neighbour, so the
-result never depends on batch boundaries).  The search is a coarse grid
-followed by a compass search with per-row step sizes; every step runs as
-NumPy array operations over all histories of the same length in the batch
-and all candidate parameter pairs at once.
+result never depends on batch boundaries).  The search is a grid scan
+(float32, with the data-independent part of the recursion shared by all
+rows), a short compass search from each promising grid-local minimum, and a
+refinement of the best one.  Every step runs as NumPy array operations over
+all histories of a batch at once: those of the common length as one matrix,
+all shorter ones as a second, right-aligned matrix with per-row starts.
 """
 
 from __future__ import annotations
