@@ -133,3 +133,20 @@ def test_window_stream_matches_batch(spark, small_dir):
 def test_run_to_end_matches_batch(spark, small_dir, job, batch):
     got = job(spark, small_dir)
     assert _norm(got.collect()) == _norm(batch(spark, small_dir).select(*got.columns).collect())
+
+
+def test_feed_publish_resolves_polls_without_first_attempt(spark, small_dir):
+    # Made-up gap in the fetch log: the failed first attempts of retried polls are missing,
+    # so only a successful second attempt is logged for those polls.
+    base = tempfile.mkdtemp(prefix="stream-in-")
+    con = duckdb.connect()
+    src = os.path.join(small_dir, "feed_responses.parquet")
+    con.execute(f"""COPY (SELECT * FROM '{src}' r WHERE NOT (attempt = 1 AND EXISTS (
+                      SELECT 1 FROM '{src}' s WHERE s.feed_id = r.feed_id AND s.poll_ts = r.poll_ts
+                      AND s.attempt = 2 AND s.error IS NULL AND s.http_status < 400)))
+                    TO '{base}/feed_responses.parquet' (FORMAT parquet)""")
+    con.execute(f"COPY (SELECT * FROM '{small_dir}/feed_sources.parquet') "
+                f"TO '{base}/feed_sources.parquet' (FORMAT parquet)")
+    got = SP.stream_feed_publish_job(spark, base)
+    want = feeds.feed_poll_publish_job(spark, base)
+    assert _norm(got.collect()) == _norm(want.select(*got.columns).collect())

@@ -25,6 +25,7 @@ from ..operators import publish as P
 from ..plans.feeds import TOPIC_RECORD_COLUMNS
 from ..session import scratch_path
 from ..sources.sinks import write_batch
+from ..sources.tables import read_table
 from . import runner
 
 WATERMARK = "1 minute"
@@ -105,6 +106,7 @@ def feed_publish_stream(responses: DataFrame, out_dir: str,
     chosen = chosen_snapshots(responses)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("feed_id", "poll_ts"), f"{out_dir}/chosen", batch_id)
         exploded = P.explode_snapshots(batch).persist()
         write_batch(P.bad_snapshots(exploded), f"{out_dir}/quarantine", batch_id)
         records = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
@@ -123,9 +125,29 @@ RECORD_ROW = StructType([
 ])
 
 
+CHOSEN_KEY = StructType([CHOSEN["feed_id"], CHOSEN["poll_ts"]])
+
+
+def pending_polls(responses: DataFrame, sources: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Polls with a successful attempt that the stream has not published yet.
+
+    At the end of a bounded replay these are the polls whose first attempt
+    never arrived; no later row will time their state out, so they are
+    resolved once by the batch rule.
+    """
+    fetched = P.resolve_fetches(responses, sources).filter("payload IS NOT NULL")
+    return fetched.join(chosen, ["feed_id", "poll_ts"], "left_anti")
+
+
 def stream_feed_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fetch log read as a stream to the end; every topic record once."""
     out_dir = scratch_path(spark, "stream-publish")
     runner.finish([feed_publish_stream(runner.replay(spark, base_dir, "feed_responses"),
                                        out_dir, runner.ONCE)])
-    return runner.read_output(spark, f"{out_dir}/records", RECORD_ROW)
+    published = runner.read_output(spark, f"{out_dir}/records", RECORD_ROW)
+    chosen = runner.read_output(spark, f"{out_dir}/chosen", CHOSEN_KEY)
+    pending = pending_polls(read_table(spark, base_dir, "feed_responses"),
+                            read_table(spark, base_dir, "feed_sources"), chosen)
+    exploded = P.explode_snapshots(pending)
+    tail = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
+    return published.unionByName(tail.select(*RECORD_ROW.fieldNames()))
