@@ -1,12 +1,12 @@
 """The feed publisher as a continuous job over the fetch log.
 
 Each (feed, poll) is decided once: as soon as attempt 1 is seen to succeed,
-or attempt 1 is seen to fail and attempt 2 to succeed.  State per poll holds
-a few flags and, only while attempt 1 is unknown, a successful attempt-2
-body.  It is kept until the watermark passes the poll by ``GRACE`` so that
-rows logged twice are absorbed, then dropped; a poll whose attempt 1 never
-arrived publishes its successful attempt 2 at that point, as the batch rule
-does.  Chosen snapshots are exploded and routed per micro-batch, written into
+or attempt 1 is seen to fail and attempt 2 to succeed.  State is kept per
+feed: for each recent poll a few flags and, only while attempt 1 is unknown,
+a successful attempt-2 body.  A poll stays until the watermark passes it by
+``GRACE`` so that rows logged twice are absorbed, then leaves; a poll whose
+attempt 1 never arrived publishes its successful attempt 2 at that point, as
+the batch rule does.  Chosen snapshots are exploded and routed per micro-batch, written into
 batch-owned folders, so a replayed batch never duplicates a record.
 """
 
@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampType)
 
 from ..operators import publish as P
 from ..plans.feeds import TOPIC_RECORD_COLUMNS
@@ -35,14 +35,17 @@ CHOSEN = StructType([
     StructField("feed_id", LongType(), True), StructField("poll_ts", TimestampType(), True),
     StructField("payload", BinaryType(), True), StructField("ingest_ts", TimestampType(), True),
 ])
+# Per feed: parallel arrays, one element per recent poll of that feed.
 STATE = StructType([
-    StructField("first", IntegerType(), True),       # 0 unknown, 1 succeeded, 2 failed
-    StructField("published", BooleanType(), True),
-    StructField("second_ok", BooleanType(), True),
-    StructField("second_body", BinaryType(), True),
-    StructField("second_ts", LongType(), True),       # microseconds since the epoch
-    StructField("last_seen", LongType(), True),       # milliseconds since the epoch
+    StructField("poll", ArrayType(LongType()), True),           # poll_ts, microseconds
+    StructField("first", ArrayType(IntegerType()), True),       # 0 unknown, 1 succeeded, 2 failed
+    StructField("published", ArrayType(BooleanType()), True),
+    StructField("second_ok", ArrayType(BooleanType()), True),
+    StructField("second_body", ArrayType(BinaryType()), True),
+    StructField("second_ts", ArrayType(LongType()), True),      # microseconds
+    StructField("last_seen", ArrayType(LongType()), True),      # milliseconds
 ])
+_FIELDS = STATE.fieldNames()
 
 
 def _body(value) -> bytes | None:
@@ -53,49 +56,88 @@ def _micros(ts) -> int:
     return int(pd.Timestamp(ts).value // 1000)
 
 
-def _chosen(key, body, ts_micros) -> pd.DataFrame:
-    return pd.DataFrame({"feed_id": [key[0]], "poll_ts": [key[1]], "payload": [body],
-                         "ingest_ts": [pd.Timestamp(ts_micros, unit="us")]})
+def _decide_poll(entry: dict, rows: pd.DataFrame):
+    """Apply one poll's new attempts to its entry; returns (body, ts) to publish or None."""
+    ok = rows["error"].isna() & (rows["http_status"].fillna(10_000) < 400)
+    one, two = rows[rows["attempt"] == 1], rows[rows["attempt"] == 2]
+    one_ok, two_ok = one[ok[one.index]], two[ok[two.index]]
+    if len(one_ok):
+        entry["first"] = 1
+    elif len(one) and entry["first"] == 0:
+        entry["first"] = 2
+    if len(two_ok) and not entry["second_ok"]:
+        entry["second_ok"] = True
+        entry["second_body"] = _body(two_ok["body"].iloc[0])
+        entry["second_ts"] = _micros(two_ok["fetched_ts"].iloc[0])
+    entry["last_seen"] = max(entry["last_seen"], _micros(rows["fetched_ts"].max()) // 1000)
+    if entry["published"]:
+        return None
+    if entry["first"] == 1 and len(one_ok):
+        entry["published"], entry["second_body"] = True, None
+        return _body(one_ok["body"].iloc[0]), _micros(one_ok["fetched_ts"].iloc[0])
+    if entry["first"] == 2 and entry["second_ok"]:
+        out = entry["second_body"], entry["second_ts"]
+        entry["published"], entry["second_body"] = True, None
+        return out
+    return None
+
+
+def _settle(entry: dict):
+    """A poll leaves state: its successful attempt 2 is published if attempt 1 never came."""
+    if not entry["published"] and entry["second_ok"] and entry["first"] != 1:
+        return entry["second_body"], entry["second_ts"]
+    return None
 
 
 def _decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    first, published, second_ok, second_body, second_ts, last_seen = (
-        state.get if state.exists else (0, False, False, None, None, 0))
+    feed_id = key[0]
+    entries = {}
+    if state.exists:
+        for values in zip(*state.get):
+            entry = dict(zip(_FIELDS, values))
+            entries[entry["poll"]] = entry
+    out = []
     if state.hasTimedOut:
-        if not published and second_ok and first != 1:
-            yield _chosen(key, second_body, second_ts)
+        out = [(poll, *_settle(e)) for poll, e in entries.items() if _settle(e)]
         state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    ok = pdf["error"].isna() & (pdf["http_status"].fillna(10_000) < 400)
-    one, two = pdf[pdf["attempt"] == 1], pdf[pdf["attempt"] == 2]
-    one_ok, two_ok = one[ok[one.index]], two[ok[two.index]]
-    out = None
-    if len(one_ok):
-        first = 1
-    elif len(one) and first == 0:
-        first = 2
-    if len(two_ok) and not second_ok:
-        second_ok, second_body = True, _body(two_ok["body"].iloc[0])
-        second_ts = _micros(two_ok["fetched_ts"].iloc[0])
-    if not published:
-        if first == 1 and len(one_ok):
-            out = _chosen(key, _body(one_ok["body"].iloc[0]), _micros(one_ok["fetched_ts"].iloc[0]))
-        elif first == 2 and second_ok:
-            out = _chosen(key, second_body, second_ts)
-        if out is not None:
-            published, second_body = True, None
-    last_seen = max(int(last_seen or 0), int(pdf["fetched_ts"].map(_micros).max() // 1000))
-    state.update((first, published, second_ok, second_body, second_ts, last_seen))
-    state.setTimeoutTimestamp(last_seen + GRACE_MS)
-    if out is not None:
-        yield out
+    else:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        for poll_ts, rows in pdf.groupby("poll_ts", sort=True):
+            poll = _micros(poll_ts)
+            entry = entries.setdefault(poll, {"poll": poll, "first": 0, "published": False,
+                                              "second_ok": False, "second_body": None,
+                                              "second_ts": None, "last_seen": 0})
+            chosen = _decide_poll(entry, rows)
+            if chosen:
+                out.append((poll, *chosen))
+        # Polls the watermark has passed by the grace period leave state.
+        watermark = state.getCurrentWatermarkMs()
+        for poll, entry in list(entries.items()):
+            if entry["last_seen"] + GRACE_MS < watermark:
+                settled = _settle(entry)
+                if settled:
+                    out.append((poll, *settled))
+                del entries[poll]
+        if entries:
+            state.update(tuple([e[f] for e in entries.values()] for f in _FIELDS))
+            state.setTimeoutTimestamp(max(e["last_seen"] for e in entries.values()) + GRACE_MS)
+        else:
+            state.remove()
+    if out:
+        yield pd.DataFrame({"feed_id": [feed_id] * len(out),
+                            "poll_ts": [pd.Timestamp(p, unit="us") for p, _, _ in out],
+                            "payload": [b for _, b, _ in out],
+                            "ingest_ts": [pd.Timestamp(t, unit="us") for _, _, t in out]})
 
 
 def chosen_snapshots(responses: DataFrame) -> DataFrame:
-    """Fetch-log stream -> one chosen snapshot per (feed, poll), emitted once."""
+    """Fetch-log stream -> one chosen snapshot per (feed, poll), emitted once.
+
+    State is keyed by feed and holds that feed's recent polls, so each
+    micro-batch costs one call per feed rather than one per poll.
+    """
     return (responses.withWatermark("fetched_ts", WATERMARK)
-            .groupBy("feed_id", "poll_ts")
+            .groupBy("feed_id")
             .applyInPandasWithState(_decide, CHOSEN, STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
