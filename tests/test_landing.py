@@ -29,3 +29,13 @@ def test_uncommitted_version_is_invisible(spark):
     os.makedirs(os.path.join(table.path, "v000002"))  # a write that never committed
     assert table.committed_versions(spark) == [1]
     assert table.read(spark).count() == 3
+
+
+def test_retention_removes_only_own_older_versions(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="landing-"), "t")
+    landing.VersionedTable(path).commit(spark.range(1))          # written by someone else
+    table = landing.VersionedTable(path, keep=2)
+    for n in (2, 3, 4, 5):
+        table.commit_version(spark.range(n), n)
+    assert table.committed_versions(spark) == [1, 4, 5]
+    assert table.read(spark).count() == 5
