@@ -176,3 +176,23 @@ def test_vehicle_and_stop_defaults(spark):
             for r in stops] == [("E4", 0, 0, 60, 0)]
     counts = {r["field"]: (r["filled"], r["default"]) for r in FL.field_default_counts(landed).collect()}
     assert counts["current_status"] == (1, "2") and counts["trip_id"] == (1, "") and counts["is_deleted"] == (1, "false")
+
+
+def _python_eta(arrival, delay, now):
+    if arrival is None:
+        return "—"
+    d = arrival + (delay or 0) - now
+    if abs(d) < 30:
+        return "Now"
+    m = abs(d) // 60
+    return f"in {m}m" if d > 0 else f"{m}m ago"
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2_000_000_000)),
+                          st.one_of(st.none(), st.integers(-7200, 7200))), min_size=1, max_size=25),
+       st.integers(1_700_000_000, 1_800_000_000))
+def test_eta_label_matches_python(spark, rows, now):
+    df = spark.createDataFrame(rows, "a bigint, d int")
+    got = [r[0] for r in df.select(labels.eta_label("a", "d", F.lit(now))).collect()]
+    assert got == [_python_eta(a, d, now) for a, d in rows]
