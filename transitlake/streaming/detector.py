@@ -51,13 +51,15 @@ def _attach(length: int, warm_up: int):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values(H.ORDER, kind="stable").reset_index(drop=True)
         previous = list(state.get[0]) if state.exists else []
-        series = np.concatenate([np.asarray(previous, dtype=np.int64),
-                                 pdf["arrival_delay"].to_numpy(dtype=np.int64)])
+        series = np.concatenate([np.asarray(previous, dtype=np.int32),
+                                 pdf["arrival_delay"].to_numpy(dtype=np.int32)])
         start = len(previous)
-        histories = [series[max(0, start + i - length + 1):start + i + 1].tolist()
-                     for i in range(len(pdf))]
+        ends = np.arange(start + 1, start + len(pdf) + 1)
+        begins = np.maximum(0, ends - length)
+        # Views into one array; Arrow copies them straight into the list column.
+        histories = [series[b:e] for b, e in zip(begins, ends)]
         state.update((series[-length:].tolist(),))
-        out = pdf.assign(history=histories, ready=[len(h) >= warm_up for h in histories])
+        out = pdf.assign(history=histories, ready=(ends - begins) >= warm_up)
         yield out[HISTORY_ROW.fieldNames()]
     return attach
 
