@@ -50,6 +50,12 @@ def test_eta_label_with_fixed_clock(spark, mid_dir):
                 duck(mid_dir, L.ETA_LABEL_SQL_TEMPLATE, {"now": now}))
 
 
+def test_trip_board_with_fixed_clock(spark, mid_dir):
+    now = 1773964800
+    assert_same(rows_of(L.trip_board_job(spark, mid_dir, now=now)),
+                duck(mid_dir, L.TRIP_BOARD_SQL_TEMPLATE, {"now": now}), ordered=True)
+
+
 def test_route_filter_keeps_chosen_routes(spark, mid_dir):
     all_rows = rows_of(L.live_trips_job(spark, mid_dir))
     some = rows_of(L.route_filter_job(spark, mid_dir, routes=["7", "L"]))

@@ -210,3 +210,26 @@ SELECT trip_id, start_date, current_stop_id, event_timestamp, count(*) AS matche
        min(arrival_delay) AS min_arrival_delay, max(arrival_delay) AS max_arrival_delay
 FROM tracking_log GROUP BY trip_id, start_date, current_stop_id, event_timestamp
 """
+
+
+# The rider table in SQL at a fixed clock $now (Unix seconds), all routes.
+TRIP_BOARD_SQL_TEMPLATE = f"""
+SELECT route_id AS route, trip_id, current_stop_id AS current_stop,
+  CASE current_status WHEN 0 THEN '{labels.STATUS_LABELS[0]}'
+                      WHEN 1 THEN '{labels.STATUS_LABELS[1]}'
+                      WHEN 2 THEN '{labels.STATUS_LABELS[2]}'
+                      ELSE '{labels.UNKNOWN_STATUS}' END AS status,
+  CASE WHEN arrival_delay IS NULL THEN '—'
+       WHEN arrival_delay = 0 THEN 'On time'
+       ELSE (CASE WHEN abs(arrival_delay) >= 60
+                  THEN CAST(abs(arrival_delay) // 60 AS VARCHAR) || 'm ' ELSE '' END)
+            || CAST(abs(arrival_delay) % 60 AS VARCHAR) || 's '
+            || CASE WHEN arrival_delay < 0 THEN 'early' ELSE 'late' END END AS delay,
+  CASE WHEN scheduled_arrival IS NULL THEN '—'
+       WHEN abs(d) < 30 THEN 'Now'
+       WHEN d > 0 THEN 'in ' || CAST(abs(d) // 60 AS VARCHAR) || 'm'
+       ELSE CAST(abs(d) // 60 AS VARCHAR) || 'm ago' END AS time_to_stop
+FROM (SELECT *, scheduled_arrival + coalesce(arrival_delay, 0) - $now AS d
+      FROM ({LIVE_TRIPS_SQL}) x) y
+ORDER BY route_id, trip_id
+"""
