@@ -18,6 +18,8 @@ from .license_texts import FULL_TEXTS, NOTICE_FORMS, NOTICE_NAMES
 #: A line that states who holds the copyright.
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}(©\n]*(copyright\s*(\(c\)|©|\d|<|\[|by\b)|\(c\)\s*(copyright|\d)|©)[^\n]*$"
                   r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
+#: Every known one-line notice has one of these words, so other lines need no digest.
+NOTICE_WORDS = r"(?i)licen[cs]e|released"
 #: (pattern, replacement) of spellings that mean the same; applied to lower-case text.
 EQUIVALENTS = (
     (r"licence", "license"),
@@ -38,9 +40,12 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null if nothing is left of the text."""
-    form = canonical(text)
-    return F.when(form != "", F.sha2(form, 256))
+    """SHA-256 of the canonical form; empty, not null, for null.
+
+    A column that can't be null needs no null test before a join, which would
+    compute the canonical form a second time.
+    """
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -57,14 +62,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     Returns, per row of ``docs``: doc_id, digest (of the whole text), license
     (the known text that the whole document is, else null) and notices (the
     sorted names of known texts that stand on a line of their own, possibly
-    empty).  Null texts and those without letters or digits match nothing and
-    have a null digest.  Rows that share a doc_id, or have none, share their
+    empty).  Null texts have an empty digest, those without letters or digits
+    the digest of nothing; neither matches.  Rows that share a doc_id, or have none, share their
     notices.  ``known`` (digest, license) must be a small table; it is sent to
     every executor.
     """
     known = F.broadcast(known.select("digest", "license"))
     docs = docs.select("doc_id", "text")
     lines = (docs.select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
+             .where(F.col("line").rlike(NOTICE_WORDS))
              .select("doc_id", digest(F.col("line")).alias("digest")).join(known, "digest")
              .groupBy(F.col("doc_id").alias("line_doc")).agg(F.sort_array(F.collect_set("license")).alias("notices")))
     whole = docs.select("doc_id", digest(F.col("text")).alias("digest")).join(known, "digest", "left")

@@ -142,7 +142,7 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int")))
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``ACCEPT`` or more."""
     model = train_quality(docs, labels)
     return docs.where(quality_score(docs, model) >= ACCEPT)

@@ -176,6 +176,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the smallest doc_id of their group.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay,
+    since nothing tells which of them another row would stand for.  Only the
+    ids to remove meet the documents again.
+    """
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    copies = (groups.where("doc_id != component_id").select(F.col("doc_id").alias("copied_doc")).distinct())
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(copies, docs["doc_id"] == copies["copied_doc"], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = repeated.select(F.col("doc_id").alias("repeated_doc"))
+    same = kept["doc_id"] == again["repeated_doc"]
+    return kept.join(again, same, "left_anti").union(kept.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
+
+
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, three bits."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
