@@ -20,23 +20,23 @@ COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}(©\n]*(copyright\s*(\(c\)|©|\d|<|\[|by\b
                   r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 #: Every known one-line notice has one of these words, so other lines need no digest.
 NOTICE_WORDS = r"(?i)licen[cs]e|released"
-#: (pattern, replacement) of spellings that mean the same; applied to lower-case text.
+#: (pattern, replacement) of spellings that mean the same, in lower-case words with single spaces.
 EQUIVALENTS = (
     (r"licence", "license"),
-    (r"non[- ]commercial", "noncommercial"),
+    (r"non commercial", "noncommercial"),
     (r"copyright (owner|holder)s?", "copyright holder"),
-    (r"&", " and "),
-    (r"https?://(www\.)?", ""),
-    (r"\bv(ersion)?[. ]*(?=\d)", ""),
+    (r"\bhttps? (www )?", ""),
+    (r"\bv(ersion)? ?(?=\d)", ""),
 )
 
 
 def canonical(text: Column) -> Column:
     """``text`` without copyright lines, in lower case, with one spelling and single spaces between words."""
     text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
+    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " ")
     for pattern, replacement in EQUIVALENTS:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(text)
 
 
 def digest(text: Column) -> Column:

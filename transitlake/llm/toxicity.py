@@ -144,8 +144,11 @@ class ToxicityScorer:
             self.weights[self.place[link.buckets], k] = link.weights
 
     def score(self, text: str | None) -> list[float]:
-        """One probability per category, in chain order."""
-        known = self.place[features(text)]
+        """One probability per category, in chain order; all 0 for a text without words."""
+        found = features(text)
+        if not len(found):
+            return [0.0] * len(self.chain)
+        known = self.place[found]
         sums = self.weights[np.unique(known[known > 0])].sum(axis=0)
         out: list[float] = []
         for k, link in enumerate(self.chain.values()):
@@ -180,7 +183,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 def toxicity_scores(docs: DataFrame, chain: dict[str, Link]):
     """A struct column with one probability per category for the text in column ``text``.
 
-    Null and empty texts get the probabilities of a text without known words.
+    Null texts and those without words have probability 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ToxicityScorer(chain))
 
