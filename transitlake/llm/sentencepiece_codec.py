@@ -24,10 +24,12 @@ from transitlake.sources.tables import read_table
 SPACE = "▁"
 #: How far below the rarest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
 LONG_WORD = 64
 #: Bytes of new words encoded together.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 1 << 18
+#: Characters of text split into words at a time.
+TEXT_CHARS = 1 << 19
 
 
 class DoubleArrayTrie:
@@ -181,7 +183,22 @@ class UnigramCodec:
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; none for null or empty."""
+        """The ids of each text; none for null or empty.
+
+        Texts are taken some at a time, since their words need many times the
+        memory of the texts.
+        """
+        out, at = [], 0
+        while at < len(texts):
+            end, size = at, 0
+            while end < len(texts) and (end == at or size < TEXT_CHARS):
+                size += len(texts[end] or "")
+                end += 1
+            out += self._encode_some(texts[at:end])
+            at = end
+        return out
+
+    def _encode_some(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if self.cached > CACHE_BYTES:
             self.cache.clear()
