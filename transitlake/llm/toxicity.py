@@ -72,12 +72,15 @@ def fit_link(docs: np.ndarray, buckets: np.ndarray, labels: np.ndarray, earlier:
     Both labels carry the same total weight, however rare a category is.
 
     ``docs`` and ``buckets`` list which text has which bucket; ``earlier`` has
-    the probabilities of the earlier categories, one column each.
+    the probabilities of the earlier categories, one column each.  Labels that
+    are all equal teach nothing; their category never applies.
     """
-    total, positive = len(labels), max(1, int(labels.sum()))
+    if labels.all() or not labels.any():
+        return Link(np.empty(0, np.int64), np.empty(0, np.float32), np.zeros(earlier.shape[1], np.float32), -40.0)
+    total, positive = len(labels), int(labels.sum())
     with_label = np.bincount(buckets[labels[docs]], minlength=1 << BITS)
     without = np.bincount(buckets[~labels[docs]], minlength=1 << BITS)
-    gap = with_label / positive - without / max(1, total - positive)
+    gap = with_label / positive - without / (total - positive)
     spread = np.sqrt((with_label + without + 1) / total)
     best = np.argsort(-np.abs(gap) / spread, kind="stable")[:MODEL_FEATURES]
     best = np.sort(best[(with_label + without)[best] >= 3])
@@ -87,7 +90,7 @@ def fit_link(docs: np.ndarray, buckets: np.ndarray, labels: np.ndarray, earlier:
     x = np.zeros((total, len(best) + earlier.shape[1]), dtype=np.float32)
     x[docs[slot >= 0], slot[slot >= 0]] = 1
     x[:, len(best):] = earlier
-    share = np.where(labels, 0.5 / positive, 0.5 / max(1, total - positive)).astype(np.float32)
+    share = np.where(labels, 0.5 / positive, 0.5 / (total - positive)).astype(np.float32)
     w, bias = np.zeros(x.shape[1], dtype=np.float32), np.float32(0)
     squares = np.full(x.shape[1] + 1, 1e-8, dtype=np.float32)
     for _ in range(steps):
@@ -110,8 +113,7 @@ def fit_chain(texts: list[np.ndarray], labels: dict[str, np.ndarray], folds: int
     """Train the chain in the order of ``labels`` on the buckets of each text.
 
     Every category gets ``folds`` models that each leave out one part of the
-    texts and predict it; those predictions feed the later categories.  A
-    category without examples never applies.
+    texts and predict it; those predictions feed the later categories.
     """
     docs = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     buckets = np.concatenate([np.empty(0, np.int64), *texts])
