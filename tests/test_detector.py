@@ -136,3 +136,23 @@ def test_fits_on_real_histories_reach_optimum(small_dir):
         _, pred, sigma = _dense_optimum(y)
         assert _close(fitted["predicted_delay"][i], pred), (i, fitted["predicted_delay"][i], pred)
         assert _close(fitted["sigma"][i], sigma), (i, fitted["sigma"][i], sigma)
+
+
+def test_flag_needs_more_than_three_sigma(spark):
+    rows = [(131, 100.0, 10.0), (130, 100.0, 10.0), (69, 100.0, 10.0), (500, 100.0, 0.0), (500, 100.0, None), (5, None, 1.0)]
+    df = spark.createDataFrame(rows, "arrival_delay int, predicted_delay double, sigma double")
+    assert [(r.residual, r.is_anomaly) for r in D.with_sigma_flag(df).collect()] == [
+        (31.0, True), (30.0, False), (31.0, True), (400.0, False), (400.0, False), (None, False)]
+
+
+def test_scores_of_a_late_train(spark):
+    import datetime as dt
+    delays = [30 + (i * 7) % 5 for i in range(260)] + [900, 31]
+    rows = [("t", "A", "20260305", "s", 1, d, dt.datetime(2026, 3, 5, 8) + dt.timedelta(seconds=i), 0, i, 0)
+            for i, d in enumerate(delays)]
+    obs = spark.createDataFrame(rows, "trip_id string, route_id string, start_date string, stop_id string, stop_sequence int, "
+                                      "arrival_delay int, ingest_ts timestamp, src_partition int, ingest_seq bigint, stop_pos int")
+    got = {r.ingest_seq: r for r in D.flagged(D.forecasts(obs, len(rows))).collect()}
+    assert len(got) == len(rows) and all(got[i].predicted_delay is None and not got[i].is_anomaly for i in range(49))
+    assert got[260].is_anomaly and got[260].residual > 800 and abs(got[260].predicted_delay - 32) < 5
+    assert not any(got[i].is_anomaly for i in range(49, 260))

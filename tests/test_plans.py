@@ -39,3 +39,9 @@ def test_history_never_shuffles_by_route_alone(spark, small_dir):
 def test_latest_per_trip_aggregates_before_the_shuffle(spark, small_dir):
     plan = _plan(live_report.latest_per_trip_job(spark, small_dir))
     assert "partial_max" in plan
+
+
+def test_forecasts_shuffle_no_histories(spark, small_dir):
+    plan = _plan(detector.pinned_delay_scores_job(spark, small_dir))
+    for exchange in re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan):
+        assert "history" not in exchange

@@ -28,9 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 BOUND = 0.999
@@ -279,9 +277,6 @@ def forecast_pinned(histories: pd.Series, phi: float, theta: float) -> pd.DataFr
     return _as_frame(*_forecast_arrays(_as_arrow(histories), phi, theta))
 
 
-FORECAST_TYPE = "struct<predicted_delay double, sigma double>"
-
-
 def _history_groups(hist: pa.Array):
     """Split an Arrow list array of histories into scoring groups without per-row Python.
 
@@ -296,6 +291,11 @@ def _history_groups(hist: pa.Array):
     values = hist.values.to_numpy(zero_copy_only=False).astype(float)
     lengths = np.diff(offsets)
     lengths = np.where(hist.is_null().to_numpy(zero_copy_only=False), 0, lengths)
+    yield from _series_groups(values, offsets[:-1], lengths)
+
+
+def _series_groups(values: np.ndarray, offsets: np.ndarray, lengths: np.ndarray):
+    """The same for series given by their place in ``values``; they may overlap."""
     usable = np.nonzero(lengths >= 3)[0]
     if not usable.size:
         return
@@ -313,10 +313,23 @@ def _history_groups(hist: pa.Array):
 
 
 def _forecast_arrays(hist: pa.Array, phi: float | None, theta: float | None):
-    rows = len(hist)
+    pred, sigma = _forecast_groups(len(hist), _history_groups(hist), phi, theta)
+    return pa.array(pred, pa.float64(), from_pandas=True), pa.array(sigma, pa.float64(), from_pandas=True)
+
+
+def forecast_series(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, phi: float | None = None,
+                    theta: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forecast and sigma for windows of one series; NaN where a window is too short or its fit fails.
+
+    Window i is ``lengths[i]`` values from ``starts[i]`` on, the current value last.
+    """
+    return _forecast_groups(len(starts), _series_groups(values, starts, lengths), phi, theta)
+
+
+def _forecast_groups(rows: int, groups, phi: float | None, theta: float | None) -> tuple[np.ndarray, np.ndarray]:
     pred = np.full(rows, np.nan)
     sigma = np.full(rows, np.nan)
-    for idx, y, start in _history_groups(hist):
+    for idx, y, start in groups:
         if phi is None:
             w = np.diff(y, axis=1)
             if start is None:
@@ -333,10 +346,14 @@ def _forecast_arrays(hist: pa.Array, phi: float | None, theta: float | None):
                 pred[idx[keep]], sigma[idx[keep]] = _predict(y[keep], p_, t_, sub)
         else:
             pred[idx], sigma[idx] = _predict(y, np.full(idx.size, phi), np.full(idx.size, theta), start)
-    ok = np.isfinite(pred)
-    sig_ok = ok & np.isfinite(sigma)
-    return (pa.array(np.where(ok, pred, 0.0), pa.float64(), mask=~ok),
-            pa.array(np.where(sig_ok, sigma, 0.0), pa.float64(), mask=~sig_ok))
+    pred[~np.isfinite(pred)] = np.nan
+    sigma[~(np.isfinite(pred) & np.isfinite(sigma))] = np.nan
+    return pred, sigma
+
+
+def check_coefficients(phi: float, theta: float) -> None:
+    if not (-1 < phi < 1 and -1 < theta < 1):
+        raise ValueError("phi and theta must lie strictly between -1 and 1")
 
 
 def with_forecast(df: DataFrame, history: str = "history", phi: float | None = None,
@@ -347,8 +364,8 @@ def with_forecast(df: DataFrame, history: str = "history", phi: float | None = N
     history gets its own maximum-likelihood fit.  A NULL history gives NULL.
     Runs as ``mapInArrow``: every other column passes through untouched.
     """
-    if phi is not None and not (-1 < phi < 1 and -1 < theta < 1):
-        raise ValueError("phi and theta must lie strictly between -1 and 1")
+    if phi is not None:
+        check_coefficients(phi, theta)
     schema = StructType(list(df.schema.fields) + [StructField("predicted_delay", DoubleType(), True),
                                                   StructField("sigma", DoubleType(), True)])
 
@@ -359,25 +376,3 @@ def with_forecast(df: DataFrame, history: str = "history", phi: float | None = N
                                              names=schema.fieldNames())
 
     return df.mapInArrow(run, schema)
-
-
-def fitted_forecast(history: Column | str) -> Column:
-    """Column of struct(predicted_delay, sigma) from a ``history`` array column."""
-
-    @pandas_udf(FORECAST_TYPE)
-    def _fitted(histories: pd.Series) -> pd.DataFrame:
-        return forecast_fitted(histories)
-
-    return _fitted(F.col(history) if isinstance(history, str) else history)
-
-
-def pinned_forecast(history: Column | str, phi: float, theta: float) -> Column:
-    """Fixed-coefficient forecast column; ``phi`` and ``theta`` must lie in (-1, 1)."""
-    if not (-1 < phi < 1 and -1 < theta < 1):
-        raise ValueError("phi and theta must lie strictly between -1 and 1")
-
-    @pandas_udf(FORECAST_TYPE)
-    def _pinned(histories: pd.Series) -> pd.DataFrame:
-        return forecast_pinned(histories, phi, theta)
-
-    return _pinned(F.col(history) if isinstance(history, str) else history)

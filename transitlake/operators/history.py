@@ -47,6 +47,24 @@ def route_positions(obs: DataFrame, key: str = "route_id", order: list[str] = OR
             .drop("_tb", "_off", "_rn"))
 
 
+def in_chunks(obs: DataFrame, key: str = "route_id", length: int = HISTORY_LENGTH,
+              chunk_rows: int = 8192, bucket_seconds: int = 60) -> DataFrame:
+    """Cut each key's rows into chunks that can be worked on apart from each other.
+
+    Adds ``pos`` (the row's position in its key) and ``_chunk``.  The last
+    ``length - 1`` rows of a chunk also appear in the next one, as context for
+    its first rows; there ``_own`` differs from ``_chunk``.
+    """
+    if chunk_rows < length:
+        raise ValueError("chunk_rows must be at least the history length")
+    positioned = route_positions(obs, key, ORDER, bucket_seconds)
+    chunk = F.floor((F.col("pos") - 1) / F.lit(chunk_rows)).cast("long")
+    spill = ((F.col("pos") - 1) % F.lit(chunk_rows)) >= F.lit(chunk_rows - (length - 1))
+    return (positioned.withColumn("_own", chunk)
+            .withColumn("_chunk", F.explode(F.when(spill, F.array(chunk, chunk + 1))
+                                            .otherwise(F.array(chunk)))))
+
+
 def with_history(obs: DataFrame, value: str = "arrival_delay", key: str = "route_id",
                  length: int = HISTORY_LENGTH, warm_up: int = WARM_UP,
                  chunk_rows: int = 8192, bucket_seconds: int = 60) -> DataFrame:
@@ -56,14 +74,7 @@ def with_history(obs: DataFrame, value: str = "arrival_delay", key: str = "route
     All rows of a key share one history: trips, stops, repeated polls and
     outliers alike.
     """
-    if chunk_rows < length:
-        raise ValueError("chunk_rows must be at least the history length")
-    positioned = route_positions(obs, key, ORDER, bucket_seconds)
-    chunk = F.floor((F.col("pos") - 1) / F.lit(chunk_rows)).cast("long")
-    spill = ((F.col("pos") - 1) % F.lit(chunk_rows)) >= F.lit(chunk_rows - (length - 1))
-    expanded = (positioned.withColumn("_own", chunk)
-                .withColumn("_chunk", F.explode(F.when(spill, F.array(chunk, chunk + 1))
-                                                .otherwise(F.array(chunk)))))
+    expanded = in_chunks(obs, key, length, chunk_rows, bucket_seconds)
     frame = (Window.partitionBy(key, "_chunk").orderBy("pos")
              .rowsBetween(-(length - 1), Window.currentRow))
     return (expanded.withColumn("history", F.collect_list(value).over(frame))

@@ -212,29 +212,6 @@ FROM delay_scores
 """
 
 
-def sigma_flag_job(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
-    """Re-check the stored flags against the three-sigma rule.
-
-    The stored table keeps the residual but not the fit's sigma, so the rule
-    is stated per row as the sigma bound it implies: a flagged row must have
-    had ``0 < sigma < residual / k``.  ``residual_matches`` checks that the
-    stored residual is ``abs(arrival_delay - predicted_delay)``; ``flag_ok``
-    is false for rows flagged without a usable residual, which the rule can
-    never produce.
-    """
-    scores = _scores(spark, base_dir)
-    resid = F.when(~F.isnan("residual"), F.col("residual"))
-    pred = F.when(~F.isnan("predicted_delay"), F.col("predicted_delay"))
-    recomputed = F.abs(F.col("arrival_delay").cast("double") - pred)
-    return scores.select(
-        "trip_id", "route_id", "start_date", "stop_id", "stop_sequence", "arrival_delay",
-        "predicted_delay", "residual", "is_anomaly",
-        (resid / F.lit(k)).alias("max_sigma_to_flag"),
-        (F.abs(recomputed - resid) <= F.lit(1e-6)).alias("residual_matches"),
-        (~F.coalesce(F.col("is_anomaly"), F.lit(False)) | (resid > 0)).alias("flag_ok"),
-    )
-
-
 def _delay_label_sql(x: str) -> str:
     """Delay text in SQL for an integer or double column: truncate toward zero first."""
     s = f"CAST(trunc({x}) AS BIGINT)"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,40 +75,88 @@ def score(with_history: DataFrame, phi: float | None = None,
     rows = (spread_for_fits(with_history)
             .withColumn("history", F.when(F.col("ready"), F.col("history"))))
     scored = FC.with_forecast(rows, "history", phi, theta)
-    residual = F.abs(F.col("arrival_delay").cast("double") - F.col("predicted_delay"))
-    return (scored.withColumn("residual", residual)
-            .withColumn("is_anomaly", sigma_flag("residual", "sigma"))
-            .select(*SCORE_COLUMNS))
+    return flagged(scored)
+
+
+#: Observations fitted by one call, besides their context.
+CHUNK_ROWS = 4096
+#: Observations per task of the fits.
+TASK_ROWS = 50_000
+
+
+def forecasts(obs: DataFrame, rows: int, phi: float | None = None, theta: float | None = None) -> DataFrame:
+    """Each observation with ``ready``, ``predicted_delay`` and ``sigma``.
+
+    Only single delays are shuffled: a task gets a stretch of one route with
+    the 199 delays before it, and cuts the histories out of that.  ``rows``,
+    about the number of observations, sets the number of tasks.
+    """
+    spark = obs.sparkSession
+    columns = [c for c in obs.columns if c != "ingest_ts"]
+    fields = ", ".join(f"{n} {t}" for n, t in obs.dtypes if n in columns)
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("pos", ignore_index=True)
+        own = np.flatnonzero(part["_own"] == part["_chunk"])
+        lengths = np.minimum(part["pos"].to_numpy()[own], H.HISTORY_LENGTH)
+        ready = lengths >= H.WARM_UP
+        pred, sigma = FC.forecast_series(part["arrival_delay"].to_numpy(dtype=float), own + 1 - lengths,
+                                         np.where(ready, lengths, 0), phi, theta)
+        return part.iloc[own][columns].assign(ready=ready, predicted_delay=pred, sigma=sigma)
+
+    tasks = max(4 * spark.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
+    fitted = (H.in_chunks(obs, chunk_rows=CHUNK_ROWS).select(*columns, "pos", "_own", "_chunk")
+              .repartition(tasks, "route_id", "_chunk").groupBy("route_id", "_chunk")
+              .applyInPandas(fit, f"{fields}, ready boolean, predicted_delay double, sigma double"))
+    return fitted.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("predicted_delay", "sigma")})
+
+
+def flagged(forecast: DataFrame) -> DataFrame:
+    """The stored score columns: residual and three-sigma flag from forecast and sigma."""
+    return with_sigma_flag(forecast).select(*SCORE_COLUMNS)
+
+
+def _landed_forecasts(spark: SparkSession, base_dir: str, phi: float | None = None,
+                      theta: float | None = None) -> DataFrame:
+    rows = read_table(spark, base_dir, "entity_stream").count()
+    return forecasts(_observations(spark, base_dir), 3 * rows, phi, theta)
 
 
 def rolling_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted one-step forecast and residual spread for every warmed-up observation."""
-    hist = H.with_history(_observations(spark, base_dir))
-    ready = spread_for_fits(hist.filter("ready")).select(
-        "route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay", "history")
-    return FC.with_forecast(ready).drop("history")
+    return _landed_forecasts(spark, base_dir).where("ready").select(
+        "route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay", "predicted_delay", "sigma")
+
+
+def with_sigma_flag(forecast: DataFrame) -> DataFrame:
+    """Adds residual and is_anomaly: a residual of more than three sigma, sigma above 0."""
+    residual = F.abs(F.col("arrival_delay") - F.col("predicted_delay"))
+    return (forecast.withColumn("residual", residual)
+            .withColumn("is_anomaly", F.coalesce(sigma_flag("residual", "sigma"), F.lit(False))))
+
+
+def sigma_flag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which warmed-up observations lie beyond three times their fit's residual spread."""
+    return with_sigma_flag(rolling_forecast_job(spark, base_dir))
 
 
 def delay_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The detector over landed entities; the scores table is written and read back."""
-    hist = H.with_history(_observations(spark, base_dir))
-    scored = score(hist)
-    return materialize(scored, scratch_path(spark, "delay-scores"))
+    return materialize(flagged(_landed_forecasts(spark, base_dir)), scratch_path(spark, "delay-scores"))
 
 
 def pinned_delay_scores_job(spark: SparkSession, base_dir: str, phi: float = PINNED_PHI,
                             theta: float = PINNED_THETA) -> DataFrame:
     """The detector with fixed ARIMA(1,1,1) coefficients, so every value is exactly defined."""
-    hist = H.with_history(_observations(spark, base_dir))
-    return score(hist, phi, theta)
+    FC.check_coefficients(phi, theta)
+    return flagged(_landed_forecasts(spark, base_dir, phi, theta))
 
 
 def detect_from_records(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Raw updates topic -> decoded stop rows -> scores appended to ``out_dir/delay_scores``."""
-    staged = decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir)
-    obs = FL.delay_observations(FL.stop_updates(R.good_entities(staged), dedupe=False))
-    scored = score(H.with_history(obs))
-    append_parquet(scored, f"{out_dir}/delay_scores")
+    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as staged:
+        obs = FL.delay_observations(FL.stop_updates(R.good_entities(staged), dedupe=False))
+        append_parquet(flagged(forecasts(obs, 3 * staged.count())), f"{out_dir}/delay_scores")
     return spark.read.parquet(f"{out_dir}/delay_scores")
 
 
