@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,18 +30,13 @@ def test_delay_label_examples(spark):
     assert got == ["—", "—", "On time", "59s late", "1m 0s late", "1m 1s early", "On time", "60m 0s late"]
 
 
-def _python_delay(x):
-    s = int(x)
-    if s == 0:
-        return "On time"
-    m, r = divmod(abs(s), 60)
-    return (f"{m}m " if m else "") + f"{r}s " + ("early" if s < 0 else "late")
-
-
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=30))
-def test_delay_label_matches_python(spark, values):
-    assert _labels(spark, labels.delay_label, values) == [_python_delay(v) for v in values]
+@given(st.lists(st.integers(-10**6, 10**6).filter(bool), min_size=1, max_size=30))
+def test_delay_can_be_read_back_from_its_label(spark, values):
+    for value, label in zip(values, _labels(spark, labels.delay_label, values, "int")):
+        minutes, seconds, side = re.fullmatch(r"(?:(\d+)m )?(\d+)s (early|late)", label).groups()
+        assert int(seconds) < 60 and minutes != "0"
+        assert (60 * int(minutes or 0) + int(seconds)) * (1 if side == "late" else -1) == value
 
 
 @settings(max_examples=40, deadline=None)
@@ -178,21 +174,10 @@ def test_vehicle_and_stop_defaults(spark):
     assert counts["current_status"] == (1, "2") and counts["trip_id"] == (1, "") and counts["is_deleted"] == (1, "false")
 
 
-def _python_eta(arrival, delay, now):
-    if arrival is None:
-        return "—"
-    d = arrival + (delay or 0) - now
-    if abs(d) < 30:
-        return "Now"
-    m = abs(d) // 60
-    return f"in {m}m" if d > 0 else f"{m}m ago"
-
-
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2_000_000_000)),
-                          st.one_of(st.none(), st.integers(-7200, 7200))), min_size=1, max_size=25),
-       st.integers(1_700_000_000, 1_800_000_000))
-def test_eta_label_matches_python(spark, rows, now):
-    df = spark.createDataFrame(rows, "a bigint, d int")
-    got = [r[0] for r in df.select(labels.eta_label("a", "d", F.lit(now))).collect()]
-    assert got == [_python_eta(a, d, now) for a, d in rows]
+def test_eta_label_steps(spark):
+    now = 1_750_000_000
+    cases = [(59, 0, "in 0m"), (60, 0, "in 1m"), (0, 119, "in 1m"), (120, 0, "in 2m"), (-29, 0, "Now"), (-60, 0, "1m ago"),
+             (-3600, -59, "60m ago"), (600, -600, "Now"), (7200, None, "in 120m")]
+    df = spark.createDataFrame([(i, now + a, d) for i, (a, d, _) in enumerate(cases)], "i int, a bigint, d int")
+    got = {r[0]: r[1] for r in df.select("i", labels.eta_label("a", "d", F.lit(now))).collect()}
+    assert got == {i: text for i, (_, _, text) in enumerate(cases)}

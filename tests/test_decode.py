@@ -10,12 +10,12 @@ from transitlake.plans import raw as RW
 from transitlake.sources import records as R
 from transitlake.sources import wire
 
-TRIP = {"trip_id": "T1", "route_id": "R1", "start_time": "08:00:00", "start_date": "20240101"}
+TRIP = {"trip_id": "052150_A..N", "route_id": "A", "start_time": "08:41:30", "start_date": "20260305"}
 
 
 def test_decode_entity_cases():
-    stop = {"stop_sequence": 3, "stop_id": "S3", "arrival": {"delay": 120, "time": 1700000100},
-            "departure": {"delay": 60, "time": 1700000200}}
+    stop = {"stop_sequence": 17, "stop_id": "A31N", "arrival": {"delay": -45, "time": 1772700045},
+            "departure": {"delay": 15, "time": 1772700105}}
     raw = wire.encode_entity({"id": "E1", "trip_update": {"trip": TRIP, "stop_time_update": [stop]}})
     fields, reason = wire.decode_entity(raw)
     assert reason is None
@@ -39,6 +39,21 @@ def test_vehicle_status_presence():
     assert wire.decode_entity(absent)[0]["vehicle"]["current_status"] is None
 
 
+def test_huge_timestamps_wrap_and_loads_append(spark, tmp_path):
+    import datetime as dt
+    value = bytes(wire.encode_entity({"id": "V", "vehicle": {"trip": TRIP, "timestamp": 5}}))
+    # Made-up record: field 5 (the timestamp) holds the largest unsigned value instead of 5.
+    at = value.rindex(b"\x28\x05")
+    inner = value[at - (len(value[:at]) - value.index(b"\x22") - 2):at] + b"\x28" + b"\xff" * 9 + b"\x01" + value[at + 2:]
+    big = value[:value.index(b"\x22")] + b"\x22" + bytes([len(inner)]) + inner
+    records = spark.createDataFrame([("vehicle-data", v, dt.datetime(2026, 3, 5, 8), 0, i) for i, v in enumerate([value, big])],
+                                    "topic string, value binary, ingest_ts timestamp, src_partition int, ingest_seq bigint")
+    for loads in (1, 2):
+        rows = RW.load_vehicle_positions(spark, records, str(tmp_path)).collect()
+        assert sorted(r.event_timestamp for r in rows) == [-1] * loads + [5] * loads
+    assert not [p for p in os.listdir(tmp_path) if p.startswith("_staging")]
+
+
 def test_landed_rows_round_trip(spark, small_dir):
     landed = spark.read.parquet(os.path.join(small_dir, "entity_stream.parquet"))
     rows = landed.collect()

@@ -8,6 +8,10 @@ producer sent twice is two records.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +34,21 @@ def with_ingest_date(df: DataFrame) -> DataFrame:
         F.floor(F.unix_seconds("ingest_ts") / F.lit(86400)).cast("int")))
 
 
-def decode_stage(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
-    """Decode once into ``out_dir/decoded``; quarantine goes to ``out_dir/quarantine``."""
-    staged = materialize(R.decode_records(records), f"{out_dir}/decoded")
-    append_parquet(R.quarantined(staged), f"{out_dir}/quarantine")
-    return staged
+@contextmanager
+def decode_stage(spark: SparkSession, records: DataFrame, out_dir: str) -> Iterator[DataFrame]:
+    """Decode once into a new staging folder, which is removed at the end of the block.
+
+    Inside the block the decoded rows can be read as often as needed; the
+    quarantine has been appended to ``out_dir/quarantine``.
+    """
+    path = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
+    try:
+        staged = materialize(R.decode_records(records), path)
+        append_parquet(R.quarantined(staged), f"{out_dir}/quarantine")
+        yield staged
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -49,16 +63,17 @@ def entity_decode_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     result is that table in the flattened layout.
     """
     out_dir = out_dir or scratch_path(spark, "entity-decode")
-    staged = decode_stage(spark, _records(spark, base_dir), out_dir)
-    append_parquet(with_ingest_date(R.good_entities(staged)), f"{out_dir}/landed",
-                   partition_by=["ingest_date"])
+    with decode_stage(spark, _records(spark, base_dir), out_dir) as staged:
+        append_parquet(with_ingest_date(R.good_entities(staged)), f"{out_dir}/landed",
+                       partition_by=["ingest_date"])
     return FL.flat_entities(spark.read.parquet(f"{out_dir}/landed"))
 
 
 def malformed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records that do not decode, with the reason and their size."""
     out_dir = scratch_path(spark, "malformed")
-    decode_stage(spark, _records(spark, base_dir), out_dir)
+    with decode_stage(spark, _records(spark, base_dir), out_dir):
+        pass
     return spark.read.parquet(f"{out_dir}/quarantine").select(
         "topic", "src_partition", "ingest_seq", "ingest_ts", "reason", "size")
 
@@ -69,21 +84,19 @@ VEHICLE_COLUMNS = S.PROCESSED_VEHICLE.fieldNames() + ["ingest_ts", "src_partitio
 
 
 def load_stop_updates(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
-    """Updates-topic records -> rows appended to ``out_dir/processed_stop_updates``."""
-    staged = decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir)
-    rows = FL.stop_updates(R.good_entities(staged), dedupe=False).select(*STOP_UPDATE_COLUMNS)
-    append_parquet(with_ingest_date(rows), f"{out_dir}/processed_stop_updates",
-                   partition_by=["ingest_date"])
-    return rows
+    """Updates-topic records -> rows appended to ``out_dir/processed_stop_updates``, which is returned."""
+    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as staged:
+        rows = FL.stop_updates(R.good_entities(staged), dedupe=False).select(*STOP_UPDATE_COLUMNS)
+        append_parquet(with_ingest_date(rows), f"{out_dir}/processed_stop_updates", partition_by=["ingest_date"])
+    return spark.read.parquet(f"{out_dir}/processed_stop_updates").select(*STOP_UPDATE_COLUMNS)
 
 
 def load_vehicle_positions(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
-    """Vehicle-topic records -> rows appended to ``out_dir/processed_vehicle``."""
-    staged = decode_stage(spark, records.filter(F.col("topic") == S.VEHICLE_TOPIC), out_dir)
-    rows = FL.vehicle_positions(R.good_entities(staged), dedupe=False).select(*VEHICLE_COLUMNS)
-    append_parquet(with_ingest_date(rows), f"{out_dir}/processed_vehicle",
-                   partition_by=["ingest_date"])
-    return rows
+    """Vehicle-topic records -> rows appended to ``out_dir/processed_vehicle``, which is returned."""
+    with decode_stage(spark, records.filter(F.col("topic") == S.VEHICLE_TOPIC), out_dir) as staged:
+        rows = FL.vehicle_positions(R.good_entities(staged), dedupe=False).select(*VEHICLE_COLUMNS)
+        append_parquet(with_ingest_date(rows), f"{out_dir}/processed_vehicle", partition_by=["ingest_date"])
+    return spark.read.parquet(f"{out_dir}/processed_vehicle").select(*VEHICLE_COLUMNS)
 
 
 def stop_updates_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,9 +113,8 @@ def vehicle_positions_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def trip_tracking_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode both topics once and write every matching vehicle / stop-update pair."""
     out_dir = scratch_path(spark, "tracking-load")
-    staged = decode_stage(spark, _records(spark, base_dir), out_dir)
-    good = R.good_entities(staged)
-    pairs = T.interval_join(FL.vehicle_positions(good, dedupe=False),
-                            FL.stop_updates(good, dedupe=False))
-    append_parquet(pairs, f"{out_dir}/trip_tracking")
+    with decode_stage(spark, _records(spark, base_dir), out_dir) as staged:
+        good = R.good_entities(staged)
+        pairs = T.interval_join(FL.vehicle_positions(good, dedupe=False), FL.stop_updates(good, dedupe=False))
+        append_parquet(pairs, f"{out_dir}/trip_tracking")
     return spark.read.parquet(f"{out_dir}/trip_tracking")

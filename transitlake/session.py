@@ -35,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the deployment and must be a shared file
-    system.  Only when it is unset (a local session, as in tests) is a fresh
-    local folder created and registered.
+    system; without it a job fails at once, as executors could not see each
+    other's files.  A local session, as in tests, gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="transitlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -90,6 +90,8 @@ class VersionedTable:
         versions = self.committed_versions(spark)
         target = self._version_path((versions[-1] + 1) if versions else 1)
         df.write.mode("errorifexists").parquet(target)
+        self._written.append((versions[-1] + 1) if versions else 1)
+        self._prune(spark)
         return target
 
 
