@@ -42,6 +42,10 @@ def _split(src_dir: str, name: str, order: str, dest_dir: str, upto: int, start:
         time.sleep(0.05)
 
 
+def _stored_view(spark, out: str):
+    return rows_of(VersionedTable(f"{out}/view").read(spark).orderBy("route_id", "trip_id"))
+
+
 def _norm(rows):
     def v(x):
         if isinstance(x, float):
@@ -91,6 +95,32 @@ def test_pinned_score_stream_resumes(spark, small_dir):
     assert _norm(got.collect()) == _norm(detector.pinned_delay_scores_job(spark, small_dir).collect())
 
 
+def test_records_delivered_newest_first_are_all_kept(spark, small_dir):
+    base, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    path = os.path.join(small_dir, "entity_stream.parquet")
+    os.makedirs(f"{base}/entity_stream.parquet")
+    for k in range(3):  # file times rise as broker times fall
+        duckdb.sql(f"""COPY (SELECT * EXCLUDE part FROM (SELECT *, ntile(3) OVER (ORDER BY ingest_ts DESC) part
+                   FROM read_parquet('{path}')) WHERE part = {k + 1})
+                   TO '{base}/entity_stream.parquet/part-{k}.parquet' (FORMAT parquet)""")
+        os.utime(f"{base}/entity_stream.parquet/part-{k}.parquet", (time.time() - 100 + k, time.time() - 100 + k))
+    runner.finish([SD.delay_history_stream(
+        read_table_stream(spark, base, "entity_stream", max_files_per_trigger=1), out, runner.ONCE)])
+    keys = ["src_partition", "ingest_seq", "stop_pos"]
+    got = spark.read.parquet(f"{out}/delay_history").select(*keys).collect()
+    assert sorted(got) == sorted(landed.delay_observations_job(spark, small_dir).select(*keys).collect())
+
+
+def test_live_trip_view_follows_stop_updates_after_the_last_vehicle(spark, small_dir):
+    base, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    _split(small_dir, "tracking_log", "event_timestamp, trip_id", base, PARTS)
+    for first, last in ((0, 1), (1, PARTS)):  # the second run gets new stop updates only
+        _split(small_dir, "stop_update_log", "arrival_time, trip_id", base, last, start=first)
+        runner.finish(SV.live_trips_streams(read_table_stream(spark, base, "tracking_log"),
+                                            read_table_stream(spark, base, "stop_update_log"), out, runner.ONCE))
+    assert _stored_view(spark, out) == rows_of(live_report.live_trips_job(spark, small_dir))
+
+
 def test_live_trip_view_resumes(spark, small_dir):
     base = tempfile.mkdtemp(prefix="stream-in-")
     out = tempfile.mkdtemp(prefix="stream-out-")
@@ -102,7 +132,7 @@ def test_live_trip_view_resumes(spark, small_dir):
             read_table_stream(spark, base, "tracking_log", max_files_per_trigger=1),
             read_table_stream(spark, base, "stop_update_log", max_files_per_trigger=1),
             out, runner.ONCE))
-    assert rows_of(SV.live_view(spark, out)) == rows_of(live_report.live_trips_job(spark, small_dir))
+    assert _stored_view(spark, out) == rows_of(live_report.live_trips_job(spark, small_dir))
 
 
 def test_top_residual_stream_resumes(spark, small_dir):

@@ -31,8 +31,6 @@ from ..sources import records as R
 from ..sources.sinks import BATCH_COLUMN, append_jdbc, write_batch
 from . import runner
 
-DEDUPE_WATERMARK = "10 minutes"
-
 HISTORY_ROW = StructType([
     StructField("route_id", StringType(), True), StructField("trip_id", StringType(), True),
     StructField("start_date", StringType(), True), StructField("stop_id", StringType(), True),
@@ -67,11 +65,10 @@ def _attach(length: int, warm_up: int):
 def observation_stream(entities: DataFrame) -> DataFrame:
     """Landed entities (stream) -> detector observations, each broker record once.
 
-    Copies of a record share its broker time, so deduplicating within the
-    watermark removes them with bounded state.
+    Records may arrive in any order and however late, so the keys of all
+    records stay in state; a deployment keeps it on disk (RocksDB).
     """
-    unique = (entities.withWatermark("ingest_ts", DEDUPE_WATERMARK)
-              .dropDuplicatesWithinWatermark(FL.RECORD_KEY))
+    unique = entities.dropDuplicates(FL.RECORD_KEY)
     return FL.delay_observations(FL.stop_updates(unique, dedupe=False))
 
 

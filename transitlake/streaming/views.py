@@ -9,6 +9,8 @@ a crash finds its version already committed and changes nothing.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -141,18 +143,26 @@ def live_trips_streams(tracking: DataFrame, stops: DataFrame, out_dir: str,
     time per trip, same ties as the batch report), the other keeps the
     smallest stored arrival per (trip, stop) in ``arrivals``.  Both merges
     are max/min, so the view never depends on batch boundaries, and each
-    refresh rewrites ``view`` from the two.  Trips never expire.
+    batch of either query rewrites ``view`` from the two.  Trips never expire.
     """
     latest = VersionedTable(f"{out_dir}/latest", keep=KEEP_VERSIONS)
     arrivals = VersionedTable(f"{out_dir}/arrivals", keep=KEEP_VERSIONS)
     view = VersionedTable(f"{out_dir}/view", keep=KEEP_VERSIONS)
+    turn = threading.Lock()  # one query at a time writes, so no version goes while the other reads it
+
+    def refresh(spark: SparkSession) -> None:
+        if latest.current_path(spark) is not None:
+            view.commit(live_view(spark, out_dir))
 
     def on_tracking(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(latest, batch, batch_id, _latest_merge)
-        view.commit_version(live_view(batch.sparkSession, out_dir), batch_id + 1, replace=True)
+        with turn:
+            _merge_into(latest, batch, batch_id, _latest_merge)
+            refresh(batch.sparkSession)
 
     def on_stops(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(arrivals, batch, batch_id, _arrival_merge)
+        with turn:
+            _merge_into(arrivals, batch, batch_id, _arrival_merge)
+            refresh(batch.sparkSession)
 
     q1 = (tracking.writeStream.foreachBatch(on_tracking)
           .option("checkpointLocation", runner.checkpoint_dir(out_dir, "tracking"))
@@ -170,11 +180,12 @@ def stream_live_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                  runner.replay(spark, base_dir, "stop_update_log"),
                                  out_dir, runner.ONCE)
     runner.finish(queries)
-    if VersionedTable(f"{out_dir}/latest").current_path(spark) is None:
+    view = VersionedTable(f"{out_dir}/view")
+    if view.current_path(spark) is None:
         return spark.createDataFrame([], "route_id string, trip_id string, current_stop_id string, "
                                          "current_status int, arrival_delay int, departure_delay int, "
                                          "event_timestamp bigint, scheduled_arrival bigint")
-    return live_view(spark, out_dir)
+    return T.live_trips(view.read(spark))
 
 
 # --- anomaly report ------------------------------------------------------------------
