@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["feed_sources", "feed_responses", "entity_records", "entity_stream",
-          "stop_update_log", "tracking_log", "delay_scores"]
+          "stop_update_log", "tracking_log", "delay_scores", "planned_stops"]
 
 
 def data_dir(scale: str) -> str:
