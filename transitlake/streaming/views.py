@@ -25,7 +25,8 @@ from ..session import scratch_path
 from ..sources.landing import VersionedTable
 from ..sources.tables import read_table
 from . import runner
-from .detector import observation_stream
+
+WINDOW_WATERMARK = "10 minutes"
 
 # --- route delay windows -------------------------------------------------------------
 
@@ -33,10 +34,12 @@ def route_delay_windows_stream(entities: DataFrame, out_dir: str,
                                trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
     """Five-minute route windows over landed entities, each emitted once after it closes.
 
-    The watermark (10 minutes on broker time) bounds the window state; in
-    append mode a window is written when the watermark passes its end.
+    The watermark on broker time bounds the window state and the keys kept to
+    recognise copies; in append mode a window is written when the watermark
+    passes its end, and later records for it are left out.
     """
-    windows = ST.route_delay_windows(observation_stream(entities))
+    unique = entities.withWatermark("ingest_ts", WINDOW_WATERMARK).dropDuplicatesWithinWatermark(FL.RECORD_KEY)
+    windows = ST.route_delay_windows(FL.delay_observations(FL.stop_updates(unique, dedupe=False)))
     return (windows.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out_dir}/route_delay_windows")
             .option("checkpointLocation", runner.checkpoint_dir(out_dir))
