@@ -129,8 +129,10 @@ numbered AS (
                                ORDER BY seen_at, ingest_ts, src_partition, ingest_seq) AS n
   FROM reports WHERE trip_id <> '' AND seen_at <> 0)
 SELECT a.trip_id, a.start_date, a.stop_id, arg_min(a.route_id, a.n) AS route_id, count(*) AS stopped_reports,
-       min(a.seen_at) AS first_stopped, max(a.seen_at) AS last_stopped, CAST(sum(coalesce(a.seen_at - b.seen_at, 0)) AS BIGINT) AS dwell_seconds
-FROM numbered a LEFT JOIN numbered b ON a.trip_id = b.trip_id AND a.start_date = b.start_date AND b.n = a.n - 1
+       min(a.seen_at) AS first_stopped, max(a.seen_at) AS last_stopped,
+       CAST(sum(coalesce(a.seen_at - b.seen_at, 0)) AS BIGINT) AS dwell_seconds
+FROM numbered a LEFT JOIN numbered b
+  ON a.trip_id = b.trip_id AND a.start_date = b.start_date AND b.n = a.n - 1
  AND b.stopped AND b.stop_id = a.stop_id
 WHERE a.stopped GROUP BY a.trip_id, a.start_date, a.stop_id
 """
