@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlake.sources.tables import read_table
 
-from .text_features import VISIBLE_BYTES, SpanHasher, byte_blocks, gram_buckets, to_buckets, word_spans
+from .text_features import VISIBLE_BYTES, SpanHasher, byte_blocks, gram_buckets, limit_batches, to_buckets, word_spans
 
 GRAM_SIZES = (3, 4)
 BITS = 16
@@ -122,6 +122,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:
     """The chance, 0 to 1, that the text in column ``text`` is good; null counts as empty."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from transitlake.sources.tables import read_table
 
+from .text_features import limit_batches
+
 SPACE = "▁"
 #: How far below the rarest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
@@ -28,7 +30,6 @@ CACHE_BYTES = 48 << 20
 LONG_WORD = 64
 #: Bytes of new words encoded together.
 LATTICE_BYTES = 1 << 18
-BATCH_BYTES = 8 << 20
 #: Characters of text split into words at a time.
 TEXT_CHARS = 1 << 19
 
@@ -254,12 +255,8 @@ def _worker_codec(key: str, shared) -> UnigramCodec:
 
 
 def _shared_codec(df: DataFrame, model_path: str):
-    """A key for the workers' caches, and the broadcast codec.
-
-    Also sets the session's Arrow batches to ``BATCH_BYTES``: the ids of a
-    batch take several times the memory of its texts.
-    """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    """A key for the workers' caches, and the broadcast codec."""
+    limit_batches(df.sparkSession)
     with open(model_path, "rb") as file:
         return uuid.uuid4().hex, df.sparkSession.sparkContext.broadcast(UnigramCodec(load_entries(file.read())))
 

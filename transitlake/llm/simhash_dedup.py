@@ -21,6 +21,7 @@ from transitlake.session import materialize, scratch_path
 from transitlake.sources.tables import read_table
 
 from .components import connected_components, forest
+from .text_features import limit_batches
 
 FINGERPRINT_BITS = 64
 HASH_SEED = 42
@@ -164,6 +165,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     a null component_id.  Columns other than doc_id and text are not read.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     prints = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fp")),
                          scratch_path(spark, "simhash"))
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))

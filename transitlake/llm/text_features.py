@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
+#: Bytes of text handed to a Python worker at a time.
+BATCH_BYTES = 8 << 20
 _ROOT = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _GRAM_MIX = np.uint32(0x9E3779B1)
@@ -36,6 +39,11 @@ def _power_tables() -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"], _tables["down"]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to ``BATCH_BYTES``: words and ids take several times the memory of their text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def byte_blocks(text: str | None, lower: bool = False) -> Iterator[np.ndarray]:
     """``text`` as arrays of at most ``BLOCK_BYTES`` bytes; nothing for null or empty."""
     if text:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from transitlake.sources.tables import read_table
 
-from .text_features import WORD_BYTES, SpanHasher, byte_blocks, to_buckets, word_spans
+from .text_features import WORD_BYTES, SpanHasher, byte_blocks, limit_batches, to_buckets, word_spans
 
 #: Words that make a text already labelled toxic an example of a narrower category.
 CATEGORY_WORDS: Mapping[str, str] = {
@@ -187,6 +187,7 @@ def toxicity_scores(docs: DataFrame, chain: dict[str, Link]):
 
     Null texts and those without words have probability 0.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ToxicityScorer(chain))
 
     @F.pandas_udf(", ".join(f"{name} double" for name in chain))
