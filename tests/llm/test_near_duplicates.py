@@ -96,3 +96,19 @@ def test_vectors_match_brute_force(spark):
         assert {r.vec_id: r.component_id for r in got} == want
         assert {r.vec_id: r.n_links for r in got} == {n: sum(n in e for e in close) for n in want}
         assert all(r.kept == (r.vec_id == r.component_id) for r in got)
+
+
+def test_isolated_pairs_are_found_where_a_label_points_one_way(spark):
+    rng = np.random.default_rng(8)
+    # Made-up vectors at a mean cosine of 0.9, the last 200 each with one near-duplicate.
+    base = rng.normal(size=(4000, 64)) / 8 + 3 * np.eye(64)[0]
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=(200, 64))
+    aside -= (aside * base[-200:]).sum(axis=1, keepdims=True) * base[-200:]
+    near = base[-200:] + 0.2 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    unit = np.concatenate([base, near / np.linalg.norm(near, axis=1, keepdims=True)])
+    close = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1)).tolist()
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    got = vector_dedup.near_duplicate_vectors(frame, window=16, piece=1024).collect()
+    assert {r.vec_id: r.component_id for r in got} == groups_of(range(len(unit)), close)
+    assert sum(r.n_links for r in got) == 2 * len(close) >= 400

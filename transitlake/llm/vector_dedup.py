@@ -4,6 +4,11 @@ In each pass every vector gets a string of random hyperplane signs, and the
 vectors are sorted by it.  Near-duplicates share long beginnings and so stand
 close together, where a sliding window compares them exactly.  What one order
 separates another brings together; the links of all passes are united.
+
+Where many vectors point the same way they share long beginnings too, and a
+window covers fewer of them.  So each pass measures, per vector, how likely it
+was to meet a near-duplicate; vectors that may have missed one take further
+passes, and the last of them are all compared with each other.
 """
 
 from __future__ import annotations
@@ -39,14 +44,19 @@ def unit_rows(vectors: pd.Series | list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def sign_agreement(similarity: float) -> float:
+    """The chance that two vectors of this similarity are on the same side of a random plane."""
+    return 1 - math.acos(similarity) / math.pi
+
+
 def passes_needed(rows: int, similarity: float = SIMILARITY, window: int = WINDOW, miss: float = MISS) -> int:
-    """How many orders keep the chance of missing a pair at the limit under ``miss``.
+    """How many orders a round takes: enough for vectors spread evenly in all directions.
 
     Two vectors meet if their signs agree until only a window's worth of rows
-    shares them, which takes about log2(rows / window) signs.
+    shares them, which takes about log2(rows / window) signs if each sign
+    halves the rows.
     """
-    agree = 1 - math.acos(similarity) / math.pi
-    meet = agree ** (math.log2(max(rows, 2 * window) / window) + 1)
+    meet = sign_agreement(similarity) ** (math.log2(max(rows, 2 * window) / window) + 1)
     return max(2, math.ceil(math.log(miss) / math.log(1 - meet)))
 
 
@@ -65,11 +75,33 @@ def _signs(passes: int, seed: int):
     return run
 
 
+def log_misses(order: pd.DataFrame, similarity: float, window: int) -> np.ndarray:
+    """Per row of a sorted part, the log of the chance that a near-duplicate was not in its window.
+
+    Rows that share more signs with a row than the ends of its window do lie
+    inside the window.  The ends of the part are taken as ends of the window,
+    since what lies beyond them was not compared.
+    """
+    group = order.groupby(["pass", "label", "size"], sort=False).ngroup().to_numpy()
+    sign, at = order["sign"].to_numpy(), np.arange(len(order))
+    needed = np.zeros(len(order))
+    for end in (np.maximum(at - window, 0), np.minimum(at + window, len(order) - 1)):
+        shared = SIGN_BITS - np.frexp((sign ^ sign[end]).astype(np.float64))[1]
+        # Rows with all signs in common stand in no useful order.
+        signs = np.where(shared == SIGN_BITS, np.inf, shared + 1)
+        needed = np.maximum(needed, np.where(group == group[end], signs, 0))
+    return np.log(np.maximum(1 - sign_agreement(similarity) ** needed, 1e-30))
+
+
 def _sliding_links(similarity: float, window: int):
-    """Link close vectors among rows sorted by pass, label, vector length and signs."""
+    """Link close vectors among rows sorted by pass, label, vector length and signs.
+
+    Gives links (src, dst) and, per row and pass, its vector as src with ``log_miss``.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, seen = None, []
         for frame in frames:
+            seen.append(frame[["pass", "label", "size", "sign", "vec_id"]])
             for at in range(0, len(frame), window):
                 rows = frame.iloc[at:at + window]
                 both = rows if held is None else pd.concat([held, rows], ignore_index=True)
@@ -79,11 +111,85 @@ def _sliding_links(similarity: float, window: int):
                     a, b = np.nonzero(np.triu(unit @ unit.T >= similarity, 1))
                     if len(a):
                         src, dst = forest(ids[place[a]], ids[place[b]])
-                        yield pd.DataFrame({"src": src, "dst": dst})
+                        yield pd.DataFrame({"src": src, "dst": dst, "log_miss": None})
                 held = both.iloc[-window:]
+        if seen:
+            order = pd.concat(seen, ignore_index=True)
+            yield pd.DataFrame({"src": order["vec_id"], "dst": None, "log_miss": log_misses(order, similarity, window)})
     return run
 
 
+def _all_links(similarity: float, strip: int = 512):
+    """Link close vectors of two pieces of a label (or of one, on side 0)."""
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, side = frame["vec_id"].to_numpy(), frame["side"].to_numpy()
+        found = [(ids[:0], ids[:0])]
+        for place in frame.groupby(["label", frame["embedding"].map(len)]).indices.values():
+            unit = unit_rows(frame["embedding"].iloc[place])
+            left, right = np.nonzero(side[place] <= 0)[0], np.nonzero(side[place] >= 0)[0]
+            for at in range(0, len(left), strip):
+                rows = left[at:at + strip]
+                a, b = np.nonzero(unit[rows] @ unit[right].T >= similarity)
+                if len(a):
+                    found.append(forest(ids[place[rows[a]]], ids[place[right[b]]]))
+        src, dst = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"src": src, "dst": dst})
+    return run
+
+
+def _in_pieces(rows: DataFrame, group: str, piece: int) -> DataFrame:
+    """``rows`` dealt out so that each two of a group meet in one (pack, low, high).
+
+    A group is cut into pieces of about ``piece`` rows, and each row is copied
+    to all pairs of its piece; ``side`` says which of the two pieces it is from.
+    Small groups share packs, so one call compares about a piece's worth of rows.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / piece).alias("pieces"))
+    packs = F.lit(rows.count() // piece + 1)
+    pack = F.when(F.col("pieces") > 1, F.col(group)).otherwise(-1 - F.pmod(F.xxhash64(group), packs))
+    return (rows.join(sizes, group).withColumn("mine", F.pmod(F.xxhash64("vec_id"), "pieces"))
+            .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
+            .select(*rows.columns, pack.alias("pack"), F.least("mine", "other").alias("low"),
+                    F.greatest("mine", "other").alias("high"),
+                    F.signum(F.col("mine") - F.col("other")).cast("int").alias("side")))
+
+
+def vector_links(vectors: DataFrame, similarity: float = SIMILARITY, window: int = WINDOW,
+                 piece: int = PIECE, seed: int = 11) -> DataFrame:
+    """Links (src, dst) that connect the near-duplicates among distinct ``vectors`` (vec_id, label, embedding).
+
+    A vector leaves after the round that brings its chance of a missed
+    near-duplicate under ``MISS``; a pair is lost only if it was missed while
+    one of the two was there.  Once comparing all that are left costs no more
+    than the passes so far, that is done, so the work ends for any data.
+    """
+    spark = vectors.sparkSession
+    order = ["pass", "label", "size", "sign", "vec_id"]
+    left, count = vectors.select("vec_id", "label", "embedding", F.lit(0.0).alias("log_miss")), vectors.count()
+    done, links = 0, None
+    while links is None or count > 2 * done * 3 * window:
+        passes = passes_needed(count, similarity, window)
+        found = materialize(
+            left.select("vec_id", "label", "embedding")
+            .mapInPandas(_signs(passes, seed + done),
+                         "vec_id long, label long, embedding array<double>, size int, keys array<long>")
+            .select("vec_id", "label", "embedding", "size", F.posexplode("keys").alias("pass", "sign"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(_sliding_links(similarity, window), EDGE_SCHEMA + ", log_miss double"),
+            scratch_path(spark, "vector-links"))
+        edges = found.where("dst is not null").select("src", "dst")
+        links = edges if links is None else links.union(edges)
+        missed = found.where("dst is null").groupBy(F.col("src").alias("vec_id")).agg(F.sum("log_miss").alias("more"))
+        left = materialize(
+            left.join(missed, "vec_id").withColumn("log_miss", F.col("log_miss") + F.col("more")).drop("more")
+            .where(F.col("log_miss") > math.log(MISS)), scratch_path(spark, "vectors-left"))
+        count, done = left.count(), done + passes
+    if count:
+        links = links.union(_in_pieces(left.drop("log_miss"), "label", piece).groupBy("pack", "low", "high")
+                            .applyInPandas(_all_links(similarity), EDGE_SCHEMA))
+    return links
+
+
 def _count_links(similarity: float):
     """Each vector's links to the rows of its group's other piece (or its own, on side 0)."""
     def run(frame: pd.DataFrame) -> pd.DataFrame:
@@ -122,28 +228,11 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, w
         rows.where(usable).groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         scratch_path(spark, "vectors"))
-    passes = passes_needed(distinct.count(), similarity, window)
-    order = ["pass", "label", "size", "sign", "vec_id"]
-    links = (distinct.select("vec_id", "label", "embedding")
-             .mapInPandas(_signs(passes, seed),
-                          "vec_id long, label long, embedding array<double>, size int, keys array<long>")
-             .select("vec_id", "label", "embedding", "size", F.posexplode("keys").alias("pass", "sign"))
-             .repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInPandas(_sliding_links(similarity, window), EDGE_SCHEMA))
-    parts = connected_components(links)
+    parts = connected_components(vector_links(distinct, similarity, window, piece, seed))
 
     members = materialize(distinct.join(parts, F.col("vec_id") == F.col("node")).drop("node"),
                           scratch_path(spark, "vector-groups"))
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / piece).alias("pieces"))
-    mine = F.pmod(F.xxhash64("vec_id"), "pieces")
-    # Small groups share tasks: one call then counts about a piece's worth of rows.
-    packs = F.lit(members.count() // piece + 1)
-    pack = F.when(F.col("pieces") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), packs))
-    pairs = (members.join(sizes, "component").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-             .select("vec_id", "copies", "embedding", "component", pack.alias("pack"), F.least("mine", "other").alias("low"),
-                     F.greatest("mine", "other").alias("high"),
-                     F.signum(F.col("mine") - F.col("other")).cast("int").alias("side")))
+    pairs = _in_pieces(members.select("vec_id", "copies", "embedding", "component"), "component", piece)
     counted = (pairs.groupBy("pack", "low", "high").applyInPandas(_count_links(similarity), "vec_id long, links long")
                .groupBy("vec_id").agg(F.sum("links").alias("links")))
 
