@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,24 @@ def test_licenses_are_found_in_any_dress(spark):
     assert all(re.search(license_scan.NOTICE_WORDS, form) for form in NOTICE_FORMS)
 
 
+def test_long_licenses_and_named_organisations_are_found(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in folder.glob("*.txt")}
+    assert set(texts) == {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+    rows = [(name, text.replace("[yyyy] [name of copyright owner]", "2020 A. Person")) for name, text in texts.items()]
+    rows += [("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]), (None, texts["GPL-3.0"][:9000])]
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        text = next(t for n, t in FULL_TEXTS if n == name)
+        # A made-up organisation.
+        named = (text.replace("the name of the copyright holder", "the name of Example Works, Inc.")
+                 .replace("BY THE COPYRIGHT HOLDERS AND", "BY EXAMPLE WORKS AND")
+                 .replace("SHALL THE COPYRIGHT HOLDER OR", "SHALL EXAMPLE WORKS OR"))
+        rows += [(name, text), (name, "Copyright 2020, Example Works, Inc.\nAll rights reserved.\n" + named)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def words(start: int, count: int) -> str:
     return " ".join(f"w{(start * 7919 + i * i * 31) % 100003}" for i in range(count))
 

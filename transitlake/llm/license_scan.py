@@ -16,7 +16,7 @@ from transitlake.sources.tables import read_table
 from .license_texts import FULL_TEXTS, NOTICE_FORMS, NOTICE_NAMES
 
 #: A line that states who holds the copyright.
-COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}(©\n]*(copyright\s*(\(c\)|©|\d|<|\[|by\b)|\(c\)\s*(copyright|\d)|©)[^\n]*$"
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}(©\n]*(copyright\s*(\(c\)|©|\d|<|\[|\{|by\b)|\(c\)\s*(copyright|\d)|©)[^\n]*$"
                   r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
 #: Every known one-line notice has one of these words, so other lines need no digest.
 NOTICE_WORDS = r"(?i)licen[cs]e|released"
@@ -25,6 +25,9 @@ EQUIVALENTS = (
     (r"licence", "license"),
     (r"non commercial", "noncommercial"),
     (r"copyright (owner|holder)s?", "copyright holder"),
+    # The BSD licences name the organisation in these three places.
+    (r"\b(neither the names? of|software is provided by|in no event shall) (?:[^ ]+ ){1,12}?"
+     r"(?=nor the names of|(?:and|or) contributors\b)", "$1 copyright holder "),
     (r"\bhttps? (www )?", ""),
     (r"\bv(ersion)? ?(?=\d)", ""),
 )

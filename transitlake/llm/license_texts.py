@@ -1,7 +1,13 @@
-"""Texts of short public licences and the notices that name a licence."""
+"""Texts of public licences and the notices that name a licence.
+
+Short texts stand here, long ones in the folder ``licenses``, one file per SPDX name.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -56,8 +62,33 @@ _LICENSES = (
     ("BSD-2-Clause", ("", "BSD 2-Clause License"), _BSD_OPENING + _BSD_WARRANTY),
     ("BSD-3-Clause", ("", "BSD 3-Clause License"), _BSD_OPENING + _BSD_NAMES + _BSD_WARRANTY),
 )
-#: (SPDX name, whole text), with and without a title.
-FULL_TEXTS = [(name, f"{title}\n{text}") for name, titles, text in _LICENSES for title in titles]
+_LONG_TEXTS = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0")
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+#: Places where published copies of the GNU licences differ: each tuple's (pattern, replacement) go together.
+_REVISIONS = (
+    ((r"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),),
+    ((r"write\s+to\s+the\s+Free\s+Software\s+Foundation, Inc.,\s+51 Franklin[^.]*USA", "see <https://www.gnu.org/licenses/>"),
+     (r"51 Franklin[^.\n]*USA", "<https://fsf.org/>"), (r"Ty Coon", "Moe Ghoul")),
+    ((r"GNU\s+Lesser", "GNU Library"),),
+    ((r"licenses/why-not-lgpl", "philosophy/why-not-lgpl"),),
+)
+
+
+def _long_forms(name: str) -> set[str]:
+    """The text as published, in its revisions, also without the advice after its terms."""
+    forms = {files(__package__).joinpath("licenses", f"{name}.txt").read_text(encoding="utf-8")}
+    for changes in _REVISIONS if name.startswith("GPL") else ():
+        for form in list(forms):
+            for pattern, replacement in changes:
+                form = re.sub(pattern, replacement, form)
+            forms.add(form)
+    return forms | {form.partition(_TERMS_END)[0] + end for form in forms for end in ("", _TERMS_END)}
+
+
+#: (SPDX name, whole text), with and without a title, and with numbered or unnumbered conditions.
+FULL_TEXTS = [(name, f"{title}\n{form}") for name, titles, text in _LICENSES for title in titles
+              for form in sorted({text, re.sub(r"(?m)^\d\. ", "* ", text)})]
+FULL_TEXTS += [(name, form) for name in _LONG_TEXTS for form in sorted(_long_forms(name))]
 
 #: SPDX name to the ways a notice names the licence.
 NOTICE_NAMES = {
