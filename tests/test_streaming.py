@@ -151,6 +151,14 @@ def test_feed_publish_stream_resumes(spark, mid_dir):
     assert _norm(got.collect()) == _norm(feeds.feed_poll_publish_job(spark, mid_dir).collect())
 
 
+def test_feed_publish_stream_keeps_feeds_that_arrive_late(spark, small_dir):
+    # One group of feeds after the other, the latest rows first.
+    got = _resume(spark, small_dir, "feed_responses", "feed_id, fetched_ts DESC, response_id",
+                  lambda s, out: SP.feed_publish_stream(s, out, runner.ONCE),
+                  lambda out: runner.read_output(spark, f"{out}/records", SP.RECORD_ROW))
+    assert _norm(got.collect()) == _norm(feeds.feed_poll_publish_job(spark, small_dir).collect())
+
+
 def test_window_stream_matches_batch(spark, small_dir):
     got = SV.stream_route_delay_windows_job(spark, small_dir)
     assert _norm(got.collect()) == _norm(landed.route_delay_windows_job(spark, small_dir).collect())

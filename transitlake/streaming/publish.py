@@ -1,161 +1,65 @@
 """The feed publisher as a continuous job over the fetch log.
 
-Each (feed, poll) is decided once: as soon as attempt 1 is seen to succeed,
-or attempt 1 is seen to fail and attempt 2 to succeed.  State is kept per
-feed: for each recent poll a few flags and, only while attempt 1 is unknown,
-a successful attempt-2 body.  A poll stays until the watermark passes it by
-``GRACE`` so that rows logged twice are absorbed, then leaves; a poll whose
-attempt 1 never arrived publishes its successful attempt 2 at that point, as
-the batch rule does.  Chosen snapshots are exploded and routed per micro-batch, written into
-batch-owned folders, so a replayed batch never duplicates a record.
+A feed is fetched again only after its first attempt failed, so the first
+successful attempt that arrives decides its poll.  The decided polls are kept
+in a table, and each micro-batch publishes those of its polls that are not
+there yet.  So feeds and files may arrive in any order and however late, rows
+logged twice are absorbed, and no feed has to fit in one task.  Chosen
+snapshots are exploded and routed per micro-batch, written into batch-owned
+folders, so a replayed batch never duplicates a record.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators import publish as P
 from ..plans.feeds import TOPIC_RECORD_COLUMNS
 from ..session import scratch_path
-from ..sources.sinks import write_batch
-from ..sources.tables import read_table
+from ..sources.sinks import BATCH_COLUMN, write_batch
 from . import runner
 
-WATERMARK = "1 minute"
-GRACE_MS = 120_000
+CHOSEN_KEY = StructType([StructField("feed_id", LongType(), True), StructField("poll_ts", TimestampType(), True)])
 
-CHOSEN = StructType([
-    StructField("feed_id", LongType(), True), StructField("poll_ts", TimestampType(), True),
-    StructField("payload", BinaryType(), True), StructField("ingest_ts", TimestampType(), True),
-])
-# Per feed: parallel arrays, one element per recent poll of that feed.
-STATE = StructType([
-    StructField("poll", ArrayType(LongType()), True),           # poll_ts, microseconds
-    StructField("first", ArrayType(IntegerType()), True),       # 0 unknown, 1 succeeded, 2 failed
-    StructField("published", ArrayType(BooleanType()), True),
-    StructField("second_ok", ArrayType(BooleanType()), True),
-    StructField("second_body", ArrayType(BinaryType()), True),
-    StructField("second_ts", ArrayType(LongType()), True),      # microseconds
-    StructField("last_seen", ArrayType(LongType()), True),      # milliseconds
-])
-_FIELDS = STATE.fieldNames()
-
-
-def _body(value) -> bytes | None:
-    return None if value is None else bytes(value)
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _decide_poll(entry: dict, rows: pd.DataFrame):
-    """Apply one poll's new attempts to its entry; returns (body, ts) to publish or None."""
-    ok = rows["error"].isna() & (rows["http_status"].fillna(10_000) < 400)
-    one, two = rows[rows["attempt"] == 1], rows[rows["attempt"] == 2]
-    one_ok, two_ok = one[ok[one.index]], two[ok[two.index]]
-    if len(one_ok):
-        entry["first"] = 1
-    elif len(one) and entry["first"] == 0:
-        entry["first"] = 2
-    if len(two_ok) and not entry["second_ok"]:
-        entry["second_ok"] = True
-        entry["second_body"] = _body(two_ok["body"].iloc[0])
-        entry["second_ts"] = _micros(two_ok["fetched_ts"].iloc[0])
-    entry["last_seen"] = max(entry["last_seen"], _micros(rows["fetched_ts"].max()) // 1000)
-    if entry["published"]:
-        return None
-    if entry["first"] == 1 and len(one_ok):
-        entry["published"], entry["second_body"] = True, None
-        return _body(one_ok["body"].iloc[0]), _micros(one_ok["fetched_ts"].iloc[0])
-    if entry["first"] == 2 and entry["second_ok"]:
-        out = entry["second_body"], entry["second_ts"]
-        entry["published"], entry["second_body"] = True, None
-        return out
-    return None
-
-
-def _settle(entry: dict):
-    """A poll leaves state: its successful attempt 2 is published if attempt 1 never came."""
-    if not entry["published"] and entry["second_ok"] and entry["first"] != 1:
-        return entry["second_body"], entry["second_ts"]
-    return None
-
-
-def _decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    feed_id = key[0]
-    entries = {}
-    if state.exists:
-        for values in zip(*state.get):
-            entry = dict(zip(_FIELDS, values))
-            entries[entry["poll"]] = entry
-    out = []
-    if state.hasTimedOut:
-        out = [(poll, *_settle(e)) for poll, e in entries.items() if _settle(e)]
-        state.remove()
+
+def chosen_snapshots(responses: DataFrame, decided: DataFrame) -> DataFrame:
+    """One snapshot per (feed, poll) of ``responses`` that succeeded and is not in ``decided``."""
+    snapshot = F.struct(F.col("body").alias("payload"), F.col("fetched_ts").alias("ingest_ts"))
+    return (responses.where(P.attempt_ok()).groupBy("feed_id", "poll_ts")
+            .agg(F.min_by(snapshot, "attempt").alias("chosen"))
+            .join(decided, (F.col("feed_id").eqNullSafe(F.col("decided_feed")))
+                  & (F.col("poll_ts").eqNullSafe(F.col("decided_poll"))), "left_anti")
+            .select("feed_id", "poll_ts", "chosen.*"))
+
+
+def decided_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The polls that micro-batches before ``batch_id`` decided."""
+    if runner.path_exists(spark, path):
+        keys = spark.read.schema(StructType([*CHOSEN_KEY, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+        keys = keys.where(F.col(BATCH_COLUMN) < batch_id)
     else:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        for poll_ts, rows in pdf.groupby("poll_ts", sort=True):
-            poll = _micros(poll_ts)
-            entry = entries.setdefault(poll, {"poll": poll, "first": 0, "published": False,
-                                              "second_ok": False, "second_body": None,
-                                              "second_ts": None, "last_seen": 0})
-            chosen = _decide_poll(entry, rows)
-            if chosen:
-                out.append((poll, *chosen))
-        # Polls the watermark has passed by the grace period leave state.
-        watermark = state.getCurrentWatermarkMs()
-        for poll, entry in list(entries.items()):
-            if entry["last_seen"] + GRACE_MS < watermark:
-                settled = _settle(entry)
-                if settled:
-                    out.append((poll, *settled))
-                del entries[poll]
-        if entries:
-            state.update(tuple([e[f] for e in entries.values()] for f in _FIELDS))
-            state.setTimeoutTimestamp(max(e["last_seen"] for e in entries.values()) + GRACE_MS)
-        else:
-            state.remove()
-    if out:
-        yield pd.DataFrame({"feed_id": [feed_id] * len(out),
-                            "poll_ts": [pd.Timestamp(p, unit="us") for p, _, _ in out],
-                            "payload": [b for _, b, _ in out],
-                            "ingest_ts": [pd.Timestamp(t, unit="us") for _, _, t in out]})
-
-
-def chosen_snapshots(responses: DataFrame) -> DataFrame:
-    """Fetch-log stream -> one chosen snapshot per (feed, poll), emitted once.
-
-    State is keyed by feed and holds that feed's recent polls, so each
-    micro-batch costs one call per feed rather than one per poll.
-    """
-    return (responses.withWatermark("fetched_ts", WATERMARK)
-            .groupBy("feed_id")
-            .applyInPandasWithState(_decide, CHOSEN, STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+        keys = spark.createDataFrame([], CHOSEN_KEY)
+    return keys.select(F.col("feed_id").alias("decided_feed"), F.col("poll_ts").alias("decided_poll"))
 
 
 def feed_publish_stream(responses: DataFrame, out_dir: str,
                         trigger: dict = runner.REPORT_TRIGGER) -> StreamingQuery:
     """Fetch log (stream) -> topic records in ``out_dir/records`` partitioned by topic."""
-    chosen = chosen_snapshots(responses)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("feed_id", "poll_ts"), f"{out_dir}/chosen", batch_id)
-        exploded = P.explode_snapshots(batch).persist()
+        chosen = chosen_snapshots(batch, decided_before(batch.sparkSession, f"{out_dir}/chosen", batch_id)).persist()
+        write_batch(chosen.select("feed_id", "poll_ts"), f"{out_dir}/chosen", batch_id)
+        exploded = P.explode_snapshots(chosen).persist()
         write_batch(P.bad_snapshots(exploded), f"{out_dir}/quarantine", batch_id)
         records = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
         write_batch(records, f"{out_dir}/records", batch_id, partition_by=["topic"])
         exploded.unpersist()
+        chosen.unpersist()
 
-    return (chosen.writeStream.foreachBatch(write)
+    return (responses.writeStream.foreachBatch(write)
             .option("checkpointLocation", runner.checkpoint_dir(out_dir))
             .trigger(**trigger).start())
 
@@ -167,29 +71,9 @@ RECORD_ROW = StructType([
 ])
 
 
-CHOSEN_KEY = StructType([CHOSEN["feed_id"], CHOSEN["poll_ts"]])
-
-
-def pending_polls(responses: DataFrame, sources: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Polls with a successful attempt that the stream has not published yet.
-
-    At the end of a bounded replay these are the polls whose first attempt
-    never arrived; no later row will time their state out, so they are
-    resolved once by the batch rule.
-    """
-    fetched = P.resolve_fetches(responses, sources).filter("payload IS NOT NULL")
-    return fetched.join(chosen, ["feed_id", "poll_ts"], "left_anti")
-
-
 def stream_feed_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fetch log read as a stream to the end; every topic record once."""
     out_dir = scratch_path(spark, "stream-publish")
     runner.finish([feed_publish_stream(runner.replay(spark, base_dir, "feed_responses"),
                                        out_dir, runner.ONCE)])
-    published = runner.read_output(spark, f"{out_dir}/records", RECORD_ROW)
-    chosen = runner.read_output(spark, f"{out_dir}/chosen", CHOSEN_KEY)
-    pending = pending_polls(read_table(spark, base_dir, "feed_responses"),
-                            read_table(spark, base_dir, "feed_sources"), chosen)
-    exploded = P.explode_snapshots(pending)
-    tail = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
-    return published.unionByName(tail.select(*RECORD_ROW.fieldNames()))
+    return runner.read_output(spark, f"{out_dir}/records", RECORD_ROW)
