@@ -78,3 +78,12 @@ def test_benchmark_passages(spark, monkeypatch, limit):
     assert got == {(10, 1): (1.0, 80, 40), (11, 1): (round(34 / 38, 3), 0, 40), (15, 1): (1.0, 0, 40), (15, 2): (1.0, 40, 30)}
     kept = decontamination.drop_contaminated(frame, benchmark)
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {12, 13, 14, 16, 17, None}
+
+
+def test_similar_passages_with_distant_fingerprints_are_found(spark):
+    # Eight of ten shingles in common, but fingerprints that differ in 22 bits.
+    rest = " ".join(f"w{k}" for k in range(1106, 1118))
+    docs = spark.createDataFrame([(1, "v1216 " + rest)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(2, "v0 " + rest)], "item_id long, text string")
+    got = decontamination.contaminated_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.similarity, r.start) for r in got] == [(1, 2, 0.8, 0)]

@@ -22,7 +22,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 FINGERPRINT_BITS = 64
 #: Bits per block of the fingerprint; with one bit of tolerance each, blocks find a distance of 2 * blocks - 1.
-BLOCK_WIDTHS = (7, 7, 7, 7, 6, 6, 6, 6, 6, 6)
+BLOCK_WIDTHS = (6, 6, 6, 6, 5, 5, 5, 5, 5, 5, 5, 5)
 RADIUS = 2 * len(BLOCK_WIDTHS) - 1
 #: Up to this many rows the items' shingles are sent to every executor; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
