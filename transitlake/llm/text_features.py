@@ -7,6 +7,7 @@ does not grow with it; no word or n-gram spans two blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -44,6 +45,18 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Arrow batches of ``BATCH_BYTES`` for the actions inside; the caller's setting returns afterwards."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    limit_batches(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def byte_blocks(text: str | None, lower: bool = False) -> Iterator[np.ndarray]:
     """``text`` as arrays of at most ``BLOCK_BYTES`` bytes; nothing for null or empty."""
     if text:
