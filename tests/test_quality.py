@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 
 from conftest import assert_same, duck, rows_of
+from transitlake.operators.feed_rules import rule_violations
+from transitlake.plans import feeds
 from transitlake.plans import quality as Q
+from transitlake.sources import wire
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -17,3 +23,30 @@ def test_quality_reports_match_sql(spark, mid_dir, job, sql):
     got = rows_of(job(spark, mid_dir))
     assert got, "the mid-size tables are expected to show each issue"
     assert_same(got, duck(mid_dir, sql))
+
+
+def test_rules_of_the_feed_format(spark):
+    """Entities made up for the test, one or more for each rule."""
+    def stop(n=None, stop_id=None, arrival=None):
+        return {"stop_sequence": n, "stop_id": stop_id, "arrival": arrival}
+    event, alert, skipped = {"delay": 0}, b"\x2a\x00", b"\x1a\x06\x12\x04\x08\x01\x28\x01"
+    update = lambda *stops: wire.encode_entity({"trip_update": {"stop_time_update": list(stops)}})
+    entities = [
+        ("a", update(stop(1, arrival=event), stop(1, arrival=event), stop(None, "s", event), stop(4, arrival={}))),
+        ("b", update(stop(3, arrival=event), stop(None, "s", event), stop(2, arrival=event), stop(1, arrival=event))),
+        ("c", update(stop(arrival=event))), ("d", update(stop(0), stop(1, arrival=event))), ("e", b""), ("f", b"\x10\x01"),
+        ("g", alert), ("h", alert + wire.encode_entity({"vehicle": {"stop_id": "s"}})), ("i", skipped), ("i", alert)]
+    poll = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(1, poll, i, *e) for i, e in enumerate(entities)] + [(2, poll, 0, "a", alert), (1, poll + dt.timedelta(1), 0, "a", alert)]
+    got = rule_violations(spark.createDataFrame(rows, "feed_id long, poll_ts timestamp, entity_pos int, entity_id string, entity binary"))
+    assert sorted((r["entity_id"], r["entity_pos"], r["rule"]) for r in got.collect()) == [
+        ("b", 1, "unsorted_stops"), ("c", 2, "unlinked_stop"), ("d", 3, "missing_event"), ("e", 4, "payload_count"),
+        ("h", 7, "payload_count"), ("i", 8, "duplicate_id"), ("i", 9, "duplicate_id")]
+
+
+def test_repeated_ids_of_fetched_snapshots(spark, small_dir):
+    got = Q.feed_rule_violations_job(spark, small_dir).collect()
+    rows = feeds.feed_explode_job(spark, small_dir).select("feed_id", "poll_ts", "entity_id").collect()
+    again = sum(n for n in Counter(rows).values() if n > 1)
+    assert got and sum(r["rule"] == "duplicate_id" for r in got) == again
+    assert len({tuple(r)[:4] for r in got}) == len(got)

@@ -113,7 +113,15 @@ def vehicle_positions(df: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def stop_updates(df: DataFrame, dedupe: bool = True) -> DataFrame:
+# Stored stop-update columns: the entity and trip fields, and the fields of each listed stop.
+_TRIP_FIELDS = {"feed_entity_id": "id", **{c: f"trip_update.trip.{c}" for c in ("trip_id", "route_id", "start_date")}}
+_STOP_FIELDS = {"stop_sequence": "stop_sequence", "stop_id": "stop_id",
+                "arrival_delay": "arrival.delay", "arrival_time": "arrival.time",
+                "departure_delay": "departure.delay", "departure_time": "departure.time"}
+_STOP_DEFAULTS = {"stop_id": default_string, "arrival_time": default_long, "departure_time": default_long}
+
+
+def stop_updates(df: DataFrame, dedupe: bool = True, fields: list[str] | None = None) -> DataFrame:
     """One stored stop-update row per listed stop of each trip update.
 
     ``posexplode`` (not the outer form): a trip update with no stops gives no
@@ -121,26 +129,21 @@ def stop_updates(df: DataFrame, dedupe: bool = True) -> DataFrame:
     absent value, including a whole absent arrival or departure, becomes
     ``""`` or 0.  The format's rule that a delay carries on to later stops is
     deliberately not applied.
+
+    With ``fields`` only those of the stored columns are made (and the
+    position); the others are neither read nor shuffled to remove copies.
     """
-    msgs = update_messages(df, dedupe).select(
-        "id", F.col("trip_update")["trip"].alias("trip"),
-        F.posexplode(F.col("trip_update")["stop_time_update"]).alias("stop_pos", "stu"),
-        *POSITION)
-    trip, stu = F.col("trip"), F.col("stu")
-    return msgs.select(
-        default_string(F.col("id")).alias("feed_entity_id"),
-        default_string(trip["trip_id"]).alias("trip_id"),
-        default_string(trip["route_id"]).alias("route_id"),
-        default_string(trip["start_date"]).alias("start_date"),
-        default_int(stu["stop_sequence"]).alias("stop_sequence"),
-        default_string(stu["stop_id"]).alias("stop_id"),
-        default_int(stu["arrival"]["delay"]).alias("arrival_delay"),
-        default_long(stu["arrival"]["time"]).alias("arrival_time"),
-        default_int(stu["departure"]["delay"]).alias("departure_delay"),
-        default_long(stu["departure"]["time"]).alias("departure_time"),
-        *POSITION,
-        F.col("stop_pos").cast("int").alias("stop_pos"),
-    )
+    trip = [c for c in _TRIP_FIELDS if fields is None or c in fields]
+    stop = [c for c in _STOP_FIELDS if fields is None or c in fields]
+    listed = F.arrays_zip(*[F.col(f"trip_update.stop_time_update.{_STOP_FIELDS[c]}").alias(c) for c in stop])
+    messages = update_messages(df, dedupe=False).select(
+        *RECORD_KEY, "ingest_ts", *[default_string(F.col(_TRIP_FIELDS[c])).alias(c) for c in trip],
+        listed.alias("listed"))
+    if dedupe:
+        messages = unique_records(messages)
+    return (messages.select(*trip, F.posexplode("listed").alias("stop_pos", "stop"), *POSITION)
+            .select(*trip, *[_STOP_DEFAULTS.get(c, default_int)(F.col("stop")[c]).alias(c) for c in stop],
+                    *POSITION, F.col("stop_pos").cast("int").alias("stop_pos")))
 
 
 def tracking_vehicles(vehicles: DataFrame) -> DataFrame:
@@ -156,10 +159,12 @@ def tracking_updates(stops: DataFrame) -> DataFrame:
                         "arrival_delay", "departure_delay", *POSITION, "stop_pos")
 
 
-def delay_observations(stops: DataFrame) -> DataFrame:
-    """Detector input: one arrival delay per listed stop, with its arrival order."""
-    return stops.select("trip_id", "route_id", "start_date", "stop_sequence", "stop_id",
-                        "arrival_delay", *POSITION, "stop_pos")
+OBSERVATION_FIELDS = ["trip_id", "route_id", "start_date", "stop_sequence", "stop_id", "arrival_delay"]
+
+
+def delay_observations(entities: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Detector input: one arrival delay per stop that a trip update lists, with its arrival order."""
+    return stop_updates(entities, dedupe, OBSERVATION_FIELDS).select(*OBSERVATION_FIELDS, *POSITION, "stop_pos")
 
 
 # Vehicle fields that can be absent, and the text of the default each gets.

@@ -26,15 +26,20 @@ def attempt_ok() -> Column:
     return F.col("error").isNull() & (F.col("http_status") < 400)
 
 
+def without_bodies(responses: DataFrame) -> DataFrame:
+    """The fetch log for questions that don't need the snapshots: ``body`` only says whether there was one."""
+    return responses.withColumn("body", F.when(F.col("body").isNotNull(), F.lit(True)))
+
+
 def resolve_fetches(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per (feed, poll): the chosen snapshot under the retry rule.
 
     Attempt 1 is chosen if it succeeded, else attempt 2 if it succeeded.
-    ``attempts`` counts distinct attempts logged; rows logged twice (same
+    ``attempts`` counts the attempts logged (1, 2 or both); rows logged twice (same
     response id, identical) count once because every aggregate here ignores
     exact copies.  ``error`` and ``ingest_ts`` come from the last attempt when
     none succeeded.  The aggregation is keyed by (feed, poll) — small groups,
-    combined map-side — and bodies are not inspected.  The feed's configured
+    combined map-side — and shuffles each chosen body once.  The feed's configured
     URL is attached from the feed table (a few rows; Spark broadcasts it after
     checking its size).
     """
@@ -44,7 +49,7 @@ def resolve_fetches(responses: DataFrame, sources: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(F.col("error").alias("error"), F.col("fetched_ts").alias("ts")),
                     F.col("attempt"))
     resolved = (responses.groupBy("feed_id", "poll_ts")
-                .agg(F.count_distinct("attempt").cast("int").alias("attempts"),
+                .agg(sum(F.coalesce(F.max(F.when(F.col("attempt") == n, 1)), F.lit(0)) for n in (1, 2)).alias("attempts"),
                      F.min(ok_attempt).alias("_ok"), chosen.alias("_chosen"), last.alias("_last")))
     urls = sources.select("feed_id", F.col("url").alias("_src_url"))
     ok = F.col("_ok").isNotNull()

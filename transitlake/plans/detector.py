@@ -29,7 +29,7 @@ PINNED_THETA = 0.2
 
 
 def _observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FL.delay_observations(FL.stop_updates(read_table(spark, base_dir, "entity_stream")))
+    return FL.delay_observations(read_table(spark, base_dir, "entity_stream"))
 
 
 def delay_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def pinned_delay_scores_job(spark: SparkSession, base_dir: str, phi: float = PIN
 def detect_from_records(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Raw updates topic -> decoded stop rows -> scores appended to ``out_dir/delay_scores``."""
     with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as staged:
-        obs = FL.delay_observations(FL.stop_updates(R.good_entities(staged), dedupe=False))
+        obs = FL.delay_observations(R.good_entities(staged), dedupe=False)
         append_parquet(flagged(forecasts(obs, 3 * staged.count())), f"{out_dir}/delay_scores")
     return spark.read.parquet(f"{out_dir}/delay_scores")
 

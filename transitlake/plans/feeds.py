@@ -42,7 +42,9 @@ LEFT JOIN feed_sources s ON s.feed_id = g.feed_id
 
 def feed_fetch_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per configured feed: polls fetched first time, after a retry, or skipped."""
-    return P.fetch_health(_fetches(spark, base_dir), read_table(spark, base_dir, "feed_sources"))
+    sources = read_table(spark, base_dir, "feed_sources")
+    attempts = P.without_bodies(read_table(spark, base_dir, "feed_responses"))
+    return P.fetch_health(P.resolve_fetches(attempts, sources), sources)
 
 
 FEED_FETCH_HEALTH_SQL = f"""

@@ -47,7 +47,7 @@ def tracking_updates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delay_observations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detector input: arrival delay per listed stop with its arrival order."""
-    return FL.delay_observations(stop_updates_job(spark, base_dir))
+    return FL.delay_observations(_entities(spark, base_dir))
 
 
 def field_defaults_job(spark: SparkSession, base_dir: str) -> DataFrame:

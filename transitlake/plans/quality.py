@@ -6,7 +6,9 @@
 * feed fetch latency: how long each feed takes to answer, to size the poll
   interval against the 30-second cycle;
 * stop-id spelling: ids that differ only by case or surrounding spaces never
-  match in the exact-key join.
+  match in the exact-key join;
+* feed rule violations: entities that break a rule of the feed format, which
+  producers are told about.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ..operators import flatten as FL
 from ..operators import publish as P
+from ..operators.feed_rules import rule_violations
 from ..sources.tables import read_table
-from .feeds import FEED_FETCH_SQL
+from .feeds import FEED_FETCH_SQL, feed_explode_job
 from .landed import VEHICLE_POSITIONS_SQL
 
 LATE_AFTER_SECONDS = 600
@@ -53,7 +56,7 @@ LATE_VEHICLE_REPORTS_SQL = LATE_VEHICLE_REPORTS_SQL_TEMPLATE.format(vehicles=VEH
 
 def feed_fetch_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: polls with a snapshot, mean and largest seconds from poll start to snapshot."""
-    fetches = P.resolve_fetches(read_table(spark, base_dir, "feed_responses"),
+    fetches = P.resolve_fetches(P.without_bodies(read_table(spark, base_dir, "feed_responses")),
                                 read_table(spark, base_dir, "feed_sources"))
     secs = (F.unix_micros("ingest_ts") - F.unix_micros("poll_ts")) / F.lit(1e6)
     return (fetches.filter(F.col("payload").isNotNull())
@@ -86,3 +89,8 @@ SELECT upper(trim(stop_id)) AS normalized_stop_id, list_sort(list(DISTINCT stop_
        count(*) AS rows
 FROM stop_update_log GROUP BY 1 HAVING count(DISTINCT stop_id) > 1
 """
+
+
+def feed_rule_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities of all fetched snapshots that break a rule of the feed format, one row per rule."""
+    return rule_violations(feed_explode_job(spark, base_dir))

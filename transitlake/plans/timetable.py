@@ -1,4 +1,4 @@
-"""Reports on how the service ran: against the timetable, at the stops, and between trains."""
+"""Reports on how the service ran and was predicted: against the timetable, at the stops, and between trains."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def timetable_adherence(planned: DataFrame, entities: DataFrame) -> DataFrame:
     they need not be removed first.
     """
     stop = [*RUN, "stop_sequence"]
-    reported = (FL.stop_updates(entities, dedupe=False).where("arrival_time != 0").groupBy(*stop)
+    reported = (FL.stop_updates(entities, False, [*stop, "arrival_time"]).where("arrival_time != 0").groupBy(*stop)
                 .agg(F.max_by("arrival_time", F.struct(*FL.POSITION, "stop_pos")).alias("reported_time")))
     return (planned.dropDuplicates(stop).join(reported, stop, "left")
             .select(*stop, "route_id", "stop_id", F.col("arrival_time").alias("planned_time"), "reported_time",
@@ -153,3 +153,102 @@ SELECT trip_id, start_date, stop_id, route_id, first_stopped AS arrived, lag(tri
 FROM ({VEHICLE_DWELL_TIMES_SQL}) d
 WINDOW w AS (PARTITION BY route_id, stop_id ORDER BY first_stopped, trip_id, start_date)
 """
+
+
+def arrival_prediction_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far predicted arrivals were off, per route and whole minutes ahead.
+
+    The real arrival is when the trip's vehicle was first seen standing at the
+    stop.  Errors are predicted minus real seconds: positive if the train came
+    earlier than predicted.
+    """
+    entities = read_table(spark, base_dir, "entity_stream")
+    visit = [*RUN, "stop_id"]
+    predicted = FL.stop_updates(entities, fields=[*visit, "route_id", "arrival_time"]).where("arrival_time != 0")
+    arrived = vehicle_dwell_times(entities).select(*visit, "first_stopped")
+    ahead = F.col("first_stopped") * 1_000_000 - F.unix_micros("ingest_ts")
+    error = F.col("arrival_time") - F.col("first_stopped")
+    return (predicted.join(arrived, visit).where(ahead > 0)
+            .groupBy("route_id", F.floor(ahead / 60_000_000).alias("lead_minutes"))
+            .agg(F.count("*").alias("predictions"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_abs_error")))
+
+
+ARRIVAL_PREDICTION_ACCURACY_SQL = f"""
+SELECT u.route_id, (d.first_stopped * 1000000 - epoch_us(u.ingest_ts)) // 60000000 AS lead_minutes, count(*) AS predictions,
+       avg(u.arrival_time - d.first_stopped) AS mean_error, avg(abs(u.arrival_time - d.first_stopped)) AS mean_abs_error
+FROM ({STOP_UPDATES_SQL}) u JOIN ({VEHICLE_DWELL_TIMES_SQL}) d
+  ON u.trip_id = d.trip_id AND u.start_date = d.start_date AND u.stop_id = d.stop_id
+WHERE u.arrival_time <> 0 AND epoch_us(u.ingest_ts) < d.first_stopped * 1000000
+GROUP BY ALL
+"""
+
+
+def delay_propagation(entities: DataFrame, planned: DataFrame) -> DataFrame:
+    """Each trip update's arrival delay at every later planned stop, carried on from the stops it lists.
+
+    A trip's planned stops become one row, which each of its updates is joined
+    with once; the delays are then carried on inside the row.  An unknown
+    delay at a listed stop is carried on as unknown.
+    """
+    update, stops = F.col("trip_update"), "trip_update.stop_time_update"
+    updates = FL.unique_records(FL.update_messages(entities, dedupe=False).select(
+        *FL.RECORD_KEY, *[update["trip"][c].alias(c) for c in RUN],
+        F.arrays_zip(*[F.col(f"{stops}.{field}").alias(name) for field, name in (
+            ("stop_sequence", "stop_sequence"), ("arrival.time", "time"), ("arrival.delay", "delay"))]).alias("listed")))
+    # Of several elements with one stop sequence the last counts, so their place comes second.
+    updates = updates.withColumn("listed", F.filter(F.transform("listed", lambda s, at: F.struct(
+        s["stop_sequence"].alias("stop_sequence"), at.alias("at"), s["time"].alias("time"), s["delay"].alias("delay"))),
+        lambda s: s["stop_sequence"].isNotNull())).where(F.size("listed") > 0)
+    runs = planned.groupBy(*RUN).agg(F.collect_set(F.struct("stop_sequence", "stop_id", "arrival_time")).alias("planned"))
+    times = F.map_from_entries(F.transform("planned", lambda p: F.struct(p["stop_sequence"], p["arrival_time"])))
+    known = F.transform("listed", lambda s: F.struct(
+        s["stop_sequence"].alias("stop_sequence"), s["at"].alias("at"),
+        F.coalesce(s["time"] - F.try_element_at("times", s["stop_sequence"]), s["delay"].cast("long")).alias("delay")))
+    own = F.array_max(F.filter("delays", lambda s: s["stop_sequence"] == F.col("stop.stop_sequence")))
+    before = F.array_max(F.filter("delays", lambda s: s["stop_sequence"] < F.col("stop.stop_sequence")))
+    return (updates.join(runs, RUN).withColumn("times", times).withColumn("delays", known)
+            .select("src_partition", "ingest_seq", *RUN, "delays", F.explode("planned").alias("stop"))
+            .where(F.col("stop.stop_sequence") >= F.array_min("delays.stop_sequence"))
+            .withColumns({"own": own, "before": before})
+            .select("src_partition", "ingest_seq", "stop.stop_sequence", *RUN, "stop.stop_id",
+                    F.col("own").isNotNull().alias("listed"), F.col("own.delay").alias("listed_delay"),
+                    F.col("before.delay").alias("carried_delay"),
+                    F.when(F.col("own").isNotNull(), F.col("own.delay")).otherwise(F.col("before.delay")).alias("arrival_delay")))
+
+
+def delay_propagation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delay every landed trip update implies for the rest of its trip, beside what it states."""
+    return delay_propagation(read_table(spark, base_dir, "entity_stream"), read_table(spark, base_dir, "planned_stops"))
+
+
+DELAY_PROPAGATION_SQL = """
+WITH planned AS (SELECT DISTINCT trip_id, start_date, stop_sequence, stop_id, arrival_time FROM planned_stops),
+updates AS (
+  SELECT src_partition, ingest_seq, trip_update.trip.trip_id AS trip_id, trip_update.trip.start_date AS start_date,
+         trip_update.stop_time_update AS stops
+  FROM (SELECT DISTINCT * FROM entity_stream) e WHERE topic = 'updates-data' AND trip_update IS NOT NULL),
+elements AS (
+  SELECT u.* EXCLUDE stops, i AS place, stops[i].stop_sequence AS stop_sequence, stops[i].arrival AS arrival
+  FROM updates u, unnest(range(1, len(stops) + 1)) t(i)),
+listed AS (
+  SELECT e.src_partition, e.ingest_seq, e.trip_id, e.start_date, e.stop_sequence,
+         coalesce(e.arrival."time" - p.arrival_time, e.arrival.delay) AS delay
+  FROM elements e LEFT JOIN planned p USING (trip_id, start_date, stop_sequence)
+  WHERE e.stop_sequence IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.src_partition, e.ingest_seq, e.stop_sequence ORDER BY place DESC) = 1),
+spans AS (SELECT src_partition, ingest_seq, trip_id, start_date, min(stop_sequence) AS first FROM listed GROUP BY ALL),
+rest AS (
+  SELECT s.src_partition, s.ingest_seq, p.* FROM spans s JOIN planned p USING (trip_id, start_date)
+  WHERE p.stop_sequence >= s.first)
+SELECT r.src_partition, r.ingest_seq, r.stop_sequence, r.trip_id, r.start_date, r.stop_id,
+       own.ingest_seq IS NOT NULL AS listed, own.delay AS listed_delay, prev.delay AS carried_delay,
+       CASE WHEN own.ingest_seq IS NOT NULL THEN own.delay ELSE prev.delay END AS arrival_delay
+FROM rest r
+LEFT JOIN listed own ON own.src_partition = r.src_partition AND own.ingest_seq = r.ingest_seq
+                    AND own.stop_sequence = r.stop_sequence
+LEFT JOIN listed prev ON prev.src_partition = r.src_partition AND prev.ingest_seq = r.ingest_seq
+  AND prev.stop_sequence = (SELECT max(l.stop_sequence) FROM listed l
+                            WHERE l.src_partition = r.src_partition AND l.ingest_seq = r.ingest_seq
+                              AND l.stop_sequence < r.stop_sequence)
+"""

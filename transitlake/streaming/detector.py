@@ -68,8 +68,7 @@ def observation_stream(entities: DataFrame) -> DataFrame:
     Records may arrive in any order and however late, so the keys of all
     records stay in state; a deployment keeps it on disk (RocksDB).
     """
-    unique = entities.dropDuplicates(FL.RECORD_KEY)
-    return FL.delay_observations(FL.stop_updates(unique, dedupe=False))
+    return FL.delay_observations(entities)
 
 
 def history_stream(observations: DataFrame, length: int = H.HISTORY_LENGTH,
@@ -137,7 +136,7 @@ def anomaly_stream(records: DataFrame, out_dir: str,
     events), as in the batch load.
     """
     good = R.good_entities(R.decode_records(records.filter(F.col("topic") == S.UPDATES_TOPIC)))
-    obs = FL.delay_observations(FL.stop_updates(good, dedupe=False))
+    obs = FL.delay_observations(good, dedupe=False)
     hist = history_stream(obs)
     return _scores_sink(hist, out_dir, trigger, jdbc=jdbc)
 

@@ -39,7 +39,7 @@ def route_delay_windows_stream(entities: DataFrame, out_dir: str,
     passes its end, and later records for it are left out.
     """
     unique = entities.withWatermark("ingest_ts", WINDOW_WATERMARK).dropDuplicatesWithinWatermark(FL.RECORD_KEY)
-    windows = ST.route_delay_windows(FL.delay_observations(FL.stop_updates(unique, dedupe=False)))
+    windows = ST.route_delay_windows(FL.delay_observations(unique, dedupe=False))
     return (windows.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out_dir}/route_delay_windows")
             .option("checkpointLocation", runner.checkpoint_dir(out_dir))
@@ -64,7 +64,7 @@ def open_windows(entities: DataFrame, watermark: str | None, width_seconds: int
     At the end of a bounded replay no later row will advance the watermark,
     so these are computed in batch from the same rows and emitted once.
     """
-    obs = FL.delay_observations(FL.stop_updates(entities))
+    obs = FL.delay_observations(entities)
     if watermark:
         wm = F.to_timestamp(F.lit(watermark))
         obs = obs.filter(F.col("ingest_ts") > wm - F.expr(f"INTERVAL {width_seconds} SECONDS"))
