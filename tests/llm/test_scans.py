@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -87,3 +90,54 @@ def test_similar_passages_with_distant_fingerprints_are_found(spark):
     benchmark = spark.createDataFrame([(2, "v0 " + rest)], "item_id long, text string")
     got = decontamination.contaminated_passages(docs, benchmark).collect()
     assert [(r.doc_id, r.item_id, r.similarity, r.start) for r in got] == [(1, 2, 0.8, 0)]
+
+
+def shingle_counts(words: list[str]) -> list[tuple]:
+    return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+
+def most_similar_window(text: str, item: str) -> float:
+    """The largest weighted similarity of any window of ``text`` with ``item``."""
+    rows, wanted = shingle_counts(text.split()), Counter(shingle_counts(item.split()))
+    length, best = wanted.total(), 0.0
+    for at in range(max(1, len(rows) - length + 1)):
+        window = Counter(rows[at:at + length])
+        common = (window & wanted).total()
+        best = max(best, common / (window.total() + length - common))
+    return best
+
+
+def test_benchmark_passages_equal_those_of_all_windows(spark):
+    draw = random.Random(8)
+    text = lambda n, size: " ".join(f"w{draw.randrange(size)}" for _ in range(n))
+    items = [text(draw.randint(20, 70), 5000) for _ in range(12)] + ["again " * 30 + text(30, 50), "a b " * 20]
+    docs = []
+    for item in items * 4:
+        words = item.split()
+        cut = draw.randint(8, len(words) - 8)
+        moved = words[cut:] + words[:cut]
+        for _ in range(draw.randint(0, 2)):
+            moved[draw.randrange(len(moved))] = "other"
+        docs.append(" ".join([text(draw.randint(0, 60), 5000), *draw.choice([words, moved, moved]), text(draw.randint(0, 60), 5000)]))
+    docs += ["again " * 200, "a b " * 100, "b a " * 7]
+    want = {(i, k): round(found, 9) for i, doc in enumerate(docs) for k, item in enumerate(items)
+            if (found := most_similar_window(doc, item)) >= 0.8}
+    assert any(0.8 <= v < 0.9 for v in want.values())
+    got = decontamination.contaminated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                                spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got.collect()} == want
+
+
+def test_a_word_repeated_thousands_of_times_is_quick(spark):
+    docs = spark.createDataFrame([(1, "again " * 8000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "again " * 400), (2, "again " * 9 + words(1, 391))], "item_id long, text string")
+    began = time.monotonic()
+    got = decontamination.contaminated_passages(docs, benchmark).collect()
+    assert [(r.item_id, r.similarity, r.start) for r in got] == [(1, 1.0, 0)] and time.monotonic() - began < 30
+
+
+def test_no_rows_hold_no_passages(spark):
+    docs = spark.createDataFrame([(1, words(1, 40))], "doc_id long, text string")
+    benchmark = docs.toDF("item_id", "text")
+    assert decontamination.contaminated_passages(docs.limit(0), benchmark).collect() == []
+    assert decontamination.contaminated_passages(docs, benchmark.limit(0)).collect() == []

@@ -6,8 +6,10 @@ into blocks, and two within the radius always agree in some block but for one
 bit, so an index on blocks finds all of them.  Those found are verified by the
 weighted similarity of their shingles.
 
-Only windows that could be similar are made: a similar window shares a shingle
-with the item, and the places of that shingle in both say where it starts.
+Only windows that could be similar are made.  The places of a document whose
+shingle occurs in the item are marked; a similar window holds many marks, in
+any order, and one that starts at a mark, or ends with the document, is at least
+as similar as those just before it.
 """
 
 from __future__ import annotations
@@ -67,6 +69,27 @@ def _blocks(fingerprint: Column, tolerant: bool) -> Column:
     return F.array(*out)
 
 
+def window_starts(marks: Column, length: Column, total: Column, similarity: float) -> Column:
+    """Where windows of ``length`` shingles start that can reach ``similarity`` with an item.
+
+    ``marks`` are the places (at, shingle) of the item's shingles in a document
+    of ``total`` shingles, in order.  A window needs so many marks that the
+    last of them, counted from its start, must still lie inside it.  In text
+    that repeats itself, a window that only swaps a shingle for an equal one is
+    left out, since the one before it is as similar.
+    """
+    def start(mark: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(mark["at"], total - length))
+
+    def fits(mark: Column, i: Column) -> Column:
+        needed = F.ceil(F.lit(similarity) * (F.least(length, total) + length) / F.lit(1 + similarity) - 1e-9).cast("int")
+        last, before, after = (F.get(marks, i + k) for k in (needed - 1, F.lit(-1), length - 1))
+        repeats = ((i > 0) & (before["at"] == mark["at"] - 1) & (after["at"] == mark["at"] + length - 1)
+                   & (before["shingle"] == after["shingle"]))
+        return (last["at"] < start(mark) + length) & ~F.coalesce(repeats, F.lit(False))
+    return F.transform(F.filter(marks, fits), start)
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Where documents repeat benchmark items.
 
@@ -89,22 +112,21 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
                 numbered(F.col("shingles")).alias("weighted")),
         scratch_path(spark, "benchmark-items"))
 
-    places = items.select(F.posexplode("shingles").alias("place", "shingle"), "length").distinct()
+    places = items.select("item_id", "length", F.explode(F.array_distinct("shingles")).alias("shingle"))
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
+    marks = (docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
+             .select("doc_id", F.size("shingles").alias("total"), F.posexplode("shingles").alias("at", "shingle"))
+             .join(places, "shingle").groupBy("doc_id", "item_id", "length", "total")
+             .agg(F.array_sort(F.collect_set(F.struct("at", "shingle"))).alias("marks")))
     windows = materialize(
-        docs.select("doc_id", F.posexplode(shingle_hashes(F.col("text"))).alias("at", "shingle"))
-        .join(places, "shingle").select("doc_id", F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("start"), "length")
-        .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows")),
+        marks.select("doc_id", "length", F.explode(window_starts(F.col("marks"), F.col("length"), F.col("total"), similarity))
+                     .alias("start")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows")),
         scratch_path(spark, "benchmark-windows"))
 
-    cut = (docs.join(windows, "doc_id").select("doc_id", "windows", shingle_hashes(F.col("text")).alias("shingles"))
-           .select("doc_id", F.explode(F.expr(
-               "transform(windows, w -> struct(w.start, w.length, slice(shingles, w.start + 1, w.length) as shingles))"))
-               .alias("w")).select("doc_id", "w.*"))
-    prints = materialize(cut.select("*", simhash(F.col("shingles")).alias("fp"),
-                                    numbered(F.col("shingles")).alias("weighted")).drop("shingles"),
-                         scratch_path(spark, "benchmark-prints"))
+    cut = (docs.join(windows, "doc_id").select("doc_id", shingle_hashes(F.col("text")).alias("shingles"), F.explode("windows").alias("w"))
+           .select("doc_id", "w.*", F.slice("shingles", F.col("w.start") + 1, F.col("w.length")).alias("shingles")))
+    prints = materialize(cut.select("*", simhash(F.col("shingles")).alias("fp")), scratch_path(spark, "benchmark-prints"))
 
     index = items.select("item_id", "length", F.col("fp").alias("item_fp"),
                          F.explode(_blocks(F.col("fp"), True)).alias("b")).select("item_id", "length", "item_fp", "b.*")
@@ -114,10 +136,11 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
             .select("doc_id", "start", "length", "item_id").distinct())
     common = F.size(F.array_intersect("weighted", "item_weighted"))
     alike = common / (F.size("weighted") + F.size("item_weighted") - common)
-    return (near.join(prints.select("doc_id", "start", "length", "weighted"), ["doc_id", "start", "length"])
+    return (near.join(prints.select("doc_id", "start", "length", numbered(F.col("shingles")).alias("weighted")),
+                      ["doc_id", "start", "length"])
             .join(items.select("item_id", F.col("weighted").alias("item_weighted")), "item_id")
             .select("doc_id", "item_id", alike.alias("similarity"), "start",
-                    (F.col("length") + SHINGLE_WORDS - 1).alias("n_words"))
+                    (F.size("weighted") + SHINGLE_WORDS - 1).alias("n_words"))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("m"))
