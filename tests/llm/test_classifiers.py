@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 from transitlake.llm import language_id, quality, toxicity
 
@@ -21,7 +22,7 @@ def sentence(rng: random.Random, lang: str, count: int = 40) -> str:
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, lang), lang, "x") for i, lang in enumerate(list(WORDS) * 40)]
-    odd = [(900, None, "en", "x"), (901, "", None, "x"), (902, "123 !?", "de", "x"), (903, sentence(rng, "fr"), None, "x")]
+    odd = [(900, None, "en", "x"), (901, "", None, "x"), (902, "½ 12 ² Ⅷ ① !?", "de", "x"), (903, sentence(rng, "fr"), None, "x")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, lang_pred string")
     model = language_id.train_languages(docs.where("doc_id % 4 != 1 or doc_id % 8 = 1"), per_language=25)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict_languages(docs, model).collect()}
@@ -63,3 +64,34 @@ def test_toxic_texts_are_dropped(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in range(300) if i % 5} | {900, 901}
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_categories_can_come_with_the_labels(spark):
+    rng = random.Random(4)  # made-up words stand for abuse
+    texts = [sentence(rng, "en") + (" grobbled" if i % 3 == 0 else "") + (" snark" if i % 6 == 0 else "") for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0), int(i % 6 == 0)) for i in range(240)], "doc_id long, toxic int, insult int")
+    chain = toxicity.train_toxicity(docs, labels)
+    got = docs.select("doc_id", toxicity.toxicity_scores(docs, chain).alias("p")).select("doc_id", "p.*").collect()
+    assert all((r.insult > 0.5) == (r.doc_id % 6 == 0) and (r.toxic > 0.5) == (r.doc_id % 3 == 0) for r in got)
+
+
+def test_jobs_learn_only_from_rows_that_are_not_held_out(spark, tmp_path):
+    rng = random.Random(5)
+    crc = lambda i: zlib.crc32(str(i).encode())
+    # Held-out rows carry wrong labels, which would show if anything were learned from them.
+    rows, labels = [], []
+    for i in range(400):
+        lang, good = list(WORDS)[i % 4], i % 3 > 0
+        text = sentence(rng, lang) if good else " ".join(f"{w.upper()}!!" for w in sentence(rng, lang).split())
+        rows += [(i, text, "xx" if crc(i) % 4 == 2 else lang)]
+        labels += [(i, int(good != (crc(i) % 5 == 0)))]
+    rows += [(1000, None, None), (1001, "", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    langs = {r.doc_id: r for r in language_id.language_id_job(spark, str(tmp_path)).collect()}
+    assert all(langs[i].held_out == (crc(i) % 4 == 2) and langs[i].lang_pred == list(WORDS)[i % 4] for i in range(400))
+    scores = {r.doc_id: r for r in quality.quality_scores_job(spark, str(tmp_path)).collect()}
+    assert len(langs) == len(scores) == 402
+    assert all(r.held_out == (crc(i) % 5 == 0) and r.predicted == int(r.score >= 0.3) for i, r in scores.items())
+    assert sum(scores[i].predicted == int(i % 3 > 0) for i in range(400)) >= 392

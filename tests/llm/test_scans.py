@@ -43,6 +43,14 @@ def test_licenses_are_found_in_any_dress(spark):
     assert all(re.search(license_scan.NOTICE_WORDS, form) for form in NOTICE_FORMS)
 
 
+def test_rows_keep_their_own_notices(spark):
+    notice = "Released under the MIT Licence."
+    docs = spark.createDataFrame([(None, notice), (None, "plain"), (1, notice), (1, "plain"), (1, "plain")], "doc_id long, text string")
+    got = license_scan.scan_licenses(docs, license_scan.known_licenses(spark))
+    assert sorted((r.doc_id or 0, r.notices) for r in got.collect()) == [(0, []), (0, ["MIT"]), (1, []), (1, []), (1, ["MIT"])]
+    assert license_scan.scan_licenses(docs.limit(0), license_scan.known_licenses(spark)).collect() == []
+
+
 def test_long_licenses_and_named_organisations_are_found(spark):
     folder = Path(license_scan.__file__).parent / "licenses"
     texts = {file.stem: file.read_text(encoding="utf-8") for file in folder.glob("*.txt")}

@@ -7,13 +7,13 @@ the same histogram of hashed byte n-grams of the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ GRAM_SIZES = (2, 3, 4)
 BITS = 13
 #: Training uses at most this many texts of each language.
 SAMPLE_PER_LANGUAGE = 600
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def histogram(text: str | None) -> np.ndarray:
@@ -116,7 +116,7 @@ def fit_languages(x: np.ndarray, langs: list[str]) -> LanguageModel:
 def train_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), at most ``per_language`` texts of each language.
 
-    The texts are picked by a hash of doc_id; only their histograms reach the
+    The texts are picked by a hash of doc_id, ties by doc_id; only their histograms reach the
     driver.  Rows with a null language or without a letter teach nothing.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

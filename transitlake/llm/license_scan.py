@@ -8,6 +8,8 @@ is looked up, and so is each of its lines, since a notice is often one line.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from .license_texts import FULL_TEXTS, NOTICE_FORMS, NOTICE_NAMES
 #: A line that states who holds the copyright.
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}(©\n]*(copyright\s*(\(c\)|©|\d|<|\[|\{|by\b)|\(c\)\s*(copyright|\d)|©)[^\n]*$"
                   r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$")
+#: More texts than this are not sent to every executor.
+MAX_KNOWN = 10_000
 #: Every known one-line notice has one of these words, so other lines need no digest.
 NOTICE_WORDS = r"(?i)licen[cs]e|released"
 #: (pattern, replacement) of spellings that mean the same, in lower-case words with single spaces.
@@ -66,20 +70,22 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     (the known text that the whole document is, else null) and notices (the
     sorted names of known texts that stand on a line of their own, possibly
     empty).  Null texts have an empty digest, those without letters or digits
-    the digest of nothing; neither matches.  Rows that share a doc_id, or have none, share their
-    notices.  ``known`` (digest, license) must be a small table; it is sent to
-    every executor.
+    the digest of nothing; neither matches.  Every row is judged by itself,
+    whether or not its doc_id is null or repeated.
+
+    ``known`` (digest, license) is sent to every executor and has at most
+    ``MAX_KNOWN`` rows.
     """
-    known = F.broadcast(known.select("digest", "license"))
-    docs = docs.select("doc_id", "text")
-    lines = (docs.select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-             .where(F.col("line").rlike(NOTICE_WORDS))
-             .select("doc_id", digest(F.col("line")).alias("digest")).join(known, "digest")
-             .groupBy(F.col("doc_id").alias("line_doc")).agg(F.sort_array(F.collect_set("license")).alias("notices")))
-    whole = docs.select("doc_id", digest(F.col("text")).alias("digest")).join(known, "digest", "left")
-    return (whole.join(lines, F.col("doc_id").eqNullSafe(F.col("line_doc")), "left")
-            .select("doc_id", "digest", "license",
-                    F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
+    rows = known.select("digest", "license").limit(MAX_KNOWN + 1).collect()
+    if len(rows) > MAX_KNOWN:
+        raise ValueError(f"at most {MAX_KNOWN} licence texts can be looked up at once")
+    names = F.from_json(F.lit(json.dumps({r["digest"]: r["license"] for r in rows})), "map<string,string>")
+    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(NOTICE_WORDS))
+    notices = F.array_compact(F.transform(lines, lambda line: F.try_element_at(names, digest(line))))
+    return (docs.select("doc_id", digest(F.col("text")).alias("digest"),
+                        F.coalesce(F.array_sort(F.array_distinct(notices)), F.array().cast("array<string>")).alias("notices"))
+            .join(F.broadcast(known.select("digest", "license")), "digest", "left")
+            .select("doc_id", "digest", "license", "notices"))
 
 
 def license_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from transitlake.sources.tables import read_table
 
 from .text_features import WORD_BYTES, SpanHasher, byte_blocks, limit_batches, to_buckets, word_spans
 
-#: Words that make a text already labelled toxic an example of a narrower category.
+#: Common English words that make a text already labelled toxic an example of a narrower category.
 CATEGORY_WORDS: Mapping[str, str] = {
-    "insult": "clown idiot loser moron scum trash",
-    "contempt": "disgusting pathetic stupid worthless",
+    "insult": "bigot brat clown coward creep dimwit fool halfwit idiot imbecile jerk liar loser moron nitwit scum trash weirdo",
+    "contempt": "despicable disgraceful disgusting dumb hateful pathetic pitiful repulsive revolting stupid ugly useless vile worthless",
+    "threat": "beat burn choke destroy hang hurt kill punch shoot slap smash stab strangle",
 }
 #: The last link of the chain; its probability decides.
 OVERALL = "toxic"
@@ -161,12 +162,17 @@ class ToxicityScorer:
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, Link]:
     """Learn ``labels`` (doc_id, toxic 0 or 1) from the texts of ``docs``, at most ``rows`` of them.
 
+    Where ``labels`` has a 0/1 column named like a category of
+    ``CATEGORY_WORDS``, it says which texts belong to that category, not the words.
+
     The rows are picked by a hash of doc_id; the driver gets their hashed
     words, never their texts.
     """
-    picked = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    given = [name for name in CATEGORY_WORDS if name in labels.columns]
+    picked = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), *[F.max(name).alias(f"is_{name}") for name in given])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    narrower = [((F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words.split())})\b")).alias(name)
+    narrower = [(F.coalesce(F.col(f"is_{name}") == 1, F.lit(False)) if name in given else
+                 (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words.split())})\b")).alias(name)
                 for name, words in CATEGORY_WORDS.items()]
     names = [*CATEGORY_WORDS, OVERALL]
 

@@ -38,10 +38,9 @@ university weather withered
 """.split()
 #: Made-up names of advertising, gambling, adult and link-selling sites.
 BAD_SITES = """
-ads-click ads-server ads-track adult-cams adult-chat adult-x best-casino bets-bonus casino-slots casino-win
-cheap-meds cheap-pills cheap-replica discount-pills free-bets free-casino free-pills free-prize-win link-farm
-live-bets payday-loan pills-online quick-loan-cash replica-watches seo-spam spam-farm spam-links sports-bets
-track-ads win-prize xxx-adult
+ads-click ads-server adult-cams adult-chat best-casino bets-bonus casino-slots cheap-meds cheap-replica
+discount-pills free-casino free-pills free-prize-win link-farm live-bets payday-loan pills-online quick-loan-cash
+replica-watches seo-spam spam-links sports-bets track-ads win-prize xxx-adult
 """.split()
 #: Both kinds of site appear under the same hosts and paths, so that neither tells them apart ...
 COMMON_LAYOUTS = ("https://{}.example/en/101", "http://www.{}.example/de/2002.html",

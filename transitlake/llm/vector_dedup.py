@@ -213,7 +213,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, w
     cosine of ``similarity`` or more), component_id (the smallest vec_id that
     links reach) and kept (whether that is the row itself).  Vectors that are
     null, empty or zero, that hold a null or non-finite number, or whose label
-    is null link with nothing; so do vectors of different lengths.
+    is null link with nothing; so do vectors of different lengths.  Rows that
+    share a vec_id are vectors of their own and count as each other's links.
 
     Equal vectors are compared once.  The passes find the groups; links are
     then counted exactly within each group, in pieces of ``piece`` vectors, so
