@@ -49,35 +49,6 @@ FROM (
 DELAY_HISTORY_SQL = _HISTORY_TEMPLATE.format(observations=DELAY_OBSERVATIONS_SQL)
 
 
-def spread_for_fits(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by record key into an explicit number of partitions.
-
-    Model fits are CPU-bound Python; AQE would merge small window outputs
-    into a few partitions and leave cores idle, but it keeps an explicit
-    partition count.  The key has no hot values, so fits spread evenly; a few
-    tasks per core even out the finish of the last wave.
-    """
-    spark = df.sparkSession
-    n = max(4 * spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, "src_partition", "ingest_seq", "stop_pos")
-
-
-def score(with_history: DataFrame, phi: float | None = None,
-          theta: float | None = None) -> DataFrame:
-    """Forecast, residual and three-sigma flag for every observation.
-
-    Fitted ARIMA(1,1,1) by default; fixed coefficients when ``phi`` and
-    ``theta`` are given.  Rows that are not ready pass a NULL history, come
-    back with NULL forecast and residual, and are never flagged.  One pass:
-    the history plan is computed once and no row is dropped.
-    """
-    rows = (spread_for_fits(with_history)
-            .withColumn("history", F.when(F.col("ready"), F.col("history"))))
-    scored = FC.with_forecast(rows, "history", phi, theta)
-    return flagged(scored)
-
-
 #: Observations fitted by one call, besides their context.
 CHUNK_ROWS = 4096
 #: Observations per task of the fits.
@@ -89,15 +60,17 @@ def forecasts(obs: DataFrame, rows: int, phi: float | None = None, theta: float
 
     Only single delays are shuffled: a task gets a stretch of one route with
     the 199 delays before it, and cuts the histories out of that.  ``rows``,
-    about the number of observations, sets the number of tasks.
+    about the number of observations, sets the number of tasks.  Rows with a
+    true column ``context`` count as earlier delays only and are left out.
     """
     spark = obs.sparkSession
-    columns = [c for c in obs.columns if c != "ingest_ts"]
+    obs = obs if "context" in obs.columns else obs.withColumn("context", F.lit(False))
+    columns = [c for c in obs.columns if c not in ("ingest_ts", "context")]
     fields = ", ".join(f"{n} {t}" for n, t in obs.dtypes if n in columns)
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("pos", ignore_index=True)
-        own = np.flatnonzero(part["_own"] == part["_chunk"])
+        own = np.flatnonzero((part["_own"] == part["_chunk"]) & ~part["context"])
         lengths = np.minimum(part["pos"].to_numpy()[own], H.HISTORY_LENGTH)
         ready = lengths >= H.WARM_UP
         pred, sigma = FC.forecast_series(part["arrival_delay"].to_numpy(dtype=float), own + 1 - lengths,
@@ -105,7 +78,7 @@ def forecasts(obs: DataFrame, rows: int, phi: float | None = None, theta: float
         return part.iloc[own][columns].assign(ready=ready, predicted_delay=pred, sigma=sigma)
 
     tasks = max(4 * spark.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
-    fitted = (H.in_chunks(obs, chunk_rows=CHUNK_ROWS).select(*columns, "pos", "_own", "_chunk")
+    fitted = (H.in_chunks(obs, chunk_rows=CHUNK_ROWS).select(*columns, "context", "pos", "_own", "_chunk")
               .repartition(tasks, "route_id", "_chunk").groupBy("route_id", "_chunk")
               .applyInPandas(fit, f"{fields}, ready boolean, predicted_delay double, sigma double"))
     return fitted.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("predicted_delay", "sigma")})

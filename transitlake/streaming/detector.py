@@ -1,24 +1,22 @@
 """The delay detector as a continuous job.
 
-``applyInPandasWithState`` keyed by route keeps each route's last 200
-delays as checkpointed state that never expires.  Within a micro-batch a
-route's observations are taken in arrival order and appended after
-everything earlier; the operator only attaches histories, so the model fits
-run afterwards as a stateless, evenly spread step.  State per route is
-bounded (200 integers); a route's share of one micro-batch is handled by one
-task, which the trigger's batch size bounds.
+Each micro-batch is worked on as the batch detector does it: a route's
+observations are cut into stretches, and a stretch gets the delays before it as
+context.  The context of the first stretch is what earlier micro-batches left:
+the last 200 delays of each route, a small table.  So no route has to fit into
+one task, only single delays are shuffled, and what is remembered stays small.
+
+Copies of landed records are recognised by ranges of offsets, in whatever order
+and however late records arrive.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -30,121 +28,88 @@ from ..session import scratch_path
 from ..sources import records as R
 from ..sources.sinks import BATCH_COLUMN, append_jdbc, write_batch
 from . import runner
+from .memory import RecordLog, RouteTails
 
 HISTORY_ROW = StructType([
     StructField("route_id", StringType(), True), StructField("trip_id", StringType(), True),
-    StructField("start_date", StringType(), True), StructField("stop_id", StringType(), True),
-    StructField("stop_sequence", IntegerType(), True),
     StructField("ingest_ts", TimestampType(), True), StructField("src_partition", IntegerType(), True),
     StructField("ingest_seq", LongType(), True), StructField("stop_pos", IntegerType(), True),
     StructField("arrival_delay", IntegerType(), True),
     StructField("history", ArrayType(IntegerType(), True), True),
     StructField("ready", BooleanType(), True),
 ])
-STATE = StructType([StructField("values", ArrayType(IntegerType(), True), True)])
-
-
-def _attach(length: int, warm_up: int):
-    def attach(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(H.ORDER, kind="stable").reset_index(drop=True)
-        previous = list(state.get[0]) if state.exists else []
-        series = np.concatenate([np.asarray(previous, dtype=np.int32),
-                                 pdf["arrival_delay"].to_numpy(dtype=np.int32)])
-        start = len(previous)
-        ends = np.arange(start + 1, start + len(pdf) + 1)
-        begins = np.maximum(0, ends - length)
-        # Views into one array; Arrow copies them straight into the list column.
-        histories = [series[b:e] for b, e in zip(begins, ends)]
-        state.update((series[-length:].tolist(),))
-        out = pdf.assign(history=histories, ready=(ends - begins) >= warm_up)
-        yield out[HISTORY_ROW.fieldNames()]
-    return attach
-
-
-def observation_stream(entities: DataFrame) -> DataFrame:
-    """Landed entities (stream) -> detector observations, each broker record once.
-
-    Records may arrive in any order and however late, so the keys of all
-    records stay in state; a deployment keeps it on disk (RocksDB).
-    """
-    return FL.delay_observations(entities)
 
 
-def history_stream(observations: DataFrame, length: int = H.HISTORY_LENGTH,
-                   warm_up: int = H.WARM_UP) -> DataFrame:
-    """Attach each route's last ``length`` delays to each arriving observation."""
-    return (observations.groupBy("route_id")
-            .applyInPandasWithState(_attach(length, warm_up), HISTORY_ROW, STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+def _per_batch(entities: DataFrame, out_dir: str, table: str, work: Callable[[DataFrame, int], DataFrame],
+               trigger: dict, each_once: bool, after: Callable[[int, SparkSession], None] | None = None) -> StreamingQuery:
+    """Write ``work(observations with context, rows)`` of every micro-batch into its folder of ``out_dir/table``.
+
+    With ``each_once`` a record is taken in once, however often it is landed.
+    What is remembered is written last, so a batch that failed is done again.
+    """
+    log, tails = RecordLog(f"{out_dir}/_state/records"), RouteTails(f"{out_dir}/_state/tails")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = log.unseen(batch, batch_id) if each_once else batch
+        observed = FL.delay_observations(new, dedupe=each_once).persist()
+        rows = tails.with_context(observed, batch_id)
+        write_batch(work(rows, observed.count()), f"{out_dir}/{table}", batch_id)
+        if after:
+            after(batch_id, batch.sparkSession)
+        tails.replace(rows, batch_id)
+        if each_once:
+            log.add(batch, batch_id)
+        observed.unpersist()
+        batch.unpersist()
 
-def _append(df: DataFrame, out_dir: str, table: str, trigger: dict) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", f"{out_dir}/{table}")
+    return (entities.writeStream.foreachBatch(write)
             .option("checkpointLocation", runner.checkpoint_dir(out_dir))
             .trigger(**trigger).start())
 
 
+def _updates(entities: DataFrame) -> DataFrame:
+    return entities.where(F.col("topic") == S.UPDATES_TOPIC).select(*FL.RECORD_KEY, "ingest_ts", "id", "trip_update")
+
+
 def delay_history_stream(entities: DataFrame, out_dir: str,
                          trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
     """Landed entities -> observations with histories -> ``out_dir/delay_history``."""
-    hist = history_stream(observation_stream(entities)).select(*D.HISTORY_COLUMNS)
-    return _append(hist, out_dir, "delay_history", trigger)
+    def work(rows: DataFrame, count: int) -> DataFrame:
+        return H.with_history(rows).where("not context").select(*D.HISTORY_COLUMNS)
+    return _per_batch(_updates(entities), out_dir, "delay_history", work, trigger, each_once=True)
 
 
-def spark_read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote (read back, so the fits are not run twice)."""
-    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
-
-
-def _scores_sink(hist: DataFrame, out_dir: str, trigger: dict, phi: float | None = None,
-                 theta: float | None = None, jdbc: dict | None = None) -> StreamingQuery:
-    """Score each micro-batch of histories and write it into its batch folder.
-
-    Inside ``foreachBatch`` the batch is a static DataFrame, so the batch
-    scoring plan (fits spread over all cores, ready and warm-up rows put
-    back together) is reused as is; a replayed batch overwrites its folder.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(D.score(batch, phi, theta), f"{out_dir}/delay_scores", batch_id)
-        if jdbc:
-            # A relational copy of the nine stored columns; JDBC appends are at-least-once.
-            stored = spark_read_batch(batch.sparkSession, f"{out_dir}/delay_scores", batch_id)
-            append_jdbc(stored.select(*S.DELAY_SCORES.fieldNames()), **jdbc)
-        batch.unpersist()
-
-    return (hist.writeStream.foreachBatch(write)
-            .option("checkpointLocation", runner.checkpoint_dir(out_dir))
-            .trigger(**trigger).start())
+def _scores(phi: float | None = None, theta: float | None = None) -> Callable[[DataFrame, int], DataFrame]:
+    return lambda rows, count: D.flagged(D.forecasts(rows, count, phi, theta))
 
 
 def pinned_scores_stream(entities: DataFrame, out_dir: str, phi: float = D.PINNED_PHI,
                          theta: float = D.PINNED_THETA,
                          trigger: dict = runner.LOADER_TRIGGER) -> StreamingQuery:
     """Landed entities -> fixed-coefficient scores appended to ``out_dir/delay_scores``."""
-    hist = history_stream(observation_stream(entities))
-    return _scores_sink(hist, out_dir, trigger, phi, theta)
+    return _per_batch(_updates(entities), out_dir, "delay_scores", _scores(phi, theta), trigger, each_once=True)
 
 
 def anomaly_stream(records: DataFrame, out_dir: str,
                    trigger: dict = runner.LOADER_TRIGGER, jdbc: dict | None = None) -> StreamingQuery:
-    """Raw updates topic -> decode -> history state -> fitted forecast -> ``out_dir/delay_scores``.
+    """Raw updates topic -> decode -> fitted forecast -> ``out_dir/delay_scores``.
 
     Raw topic records are not deduplicated (a value sent twice is two
     events), as in the batch load.
     """
+    def copy(batch_id: int, spark: SparkSession) -> None:
+        # A relational copy of the nine stored columns; JDBC appends are at-least-once.
+        stored = spark.read.parquet(f"{out_dir}/delay_scores/{BATCH_COLUMN}={int(batch_id)}")
+        append_jdbc(stored.select(*S.DELAY_SCORES.fieldNames()), **jdbc)
+
     good = R.good_entities(R.decode_records(records.filter(F.col("topic") == S.UPDATES_TOPIC)))
-    obs = FL.delay_observations(good, dedupe=False)
-    hist = history_stream(obs)
-    return _scores_sink(hist, out_dir, trigger, jdbc=jdbc)
+    return _per_batch(_updates(good), out_dir, "delay_scores", _scores(), trigger, each_once=False, after=copy if jdbc else None)
 
 
 SCORE_ROW = StructType([f for f in S.DELAY_SCORES.fields] + [
     StructField("src_partition", IntegerType(), True), StructField("ingest_seq", LongType(), True),
     StructField("stop_pos", IntegerType(), True)])
-HISTORY_OUT = StructType([f for f in HISTORY_ROW.fields if f.name in D.HISTORY_COLUMNS])
 
 
 def _sorted_fields(schema: StructType, names: list[str]) -> StructType:
@@ -153,12 +118,12 @@ def _sorted_fields(schema: StructType, names: list[str]) -> StructType:
 
 
 def stream_delay_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed table read as a stream to the end, with per-route history state."""
+    """The landed table read as a stream to the end, with each route's last delays kept between batches."""
     out_dir = scratch_path(spark, "stream-history")
     runner.finish([delay_history_stream(runner.replay(spark, base_dir, "entity_stream"),
                                         out_dir, runner.ONCE)])
     return runner.read_output(spark, f"{out_dir}/delay_history",
-                              _sorted_fields(HISTORY_OUT, D.HISTORY_COLUMNS))
+                              HISTORY_ROW)
 
 
 def stream_pinned_delay_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
