@@ -43,7 +43,7 @@ def _split(src_dir: str, name: str, order: str, dest_dir: str, upto: int, start:
 
 
 def _stored_view(spark, out: str):
-    return rows_of(VersionedTable(f"{out}/view").read(spark).orderBy("route_id", "trip_id"))
+    return rows_of(SV.live_view(spark, out))
 
 
 def _norm(rows):

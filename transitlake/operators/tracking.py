@@ -78,13 +78,23 @@ def stream_interval_join(vehicles: DataFrame, updates: DataFrame,
 
     A range condition on the event-time columns lets Spark bound each side's
     state by the other side's watermark plus the interval, so state stays the
-    size of ten minutes of traffic.
+    size of ten minutes of traffic.  The time bucket in the keys spreads trips
+    that many vehicles share (``""``) over tasks; a bucket is two intervals
+    long, so a vehicle's partners lie in two buckets at most.
     """
     delta = F.expr(f"INTERVAL {int(interval_seconds)} SECONDS")
+    width = 2 * int(interval_seconds)
+
+    def bucket(shift: int) -> Column:
+        return F.floor((F.unix_micros("ingest_ts") / 1_000_000 + shift) / width)
+
+    v = vehicles.withColumn("bucket", F.explode(F.array_distinct(F.array(bucket(-interval_seconds), bucket(interval_seconds)))))
+    u = updates.withColumn("bucket", bucket(0))
     cond = ((F.col("v.trip_id") == F.col("u.trip_id")) & (F.col("v.stop_id") == F.col("u.stop_id"))
+            & (F.col("v.bucket") == F.col("u.bucket"))
             & (F.col("v.ingest_ts") >= F.col("u.ingest_ts") - delta)
             & (F.col("v.ingest_ts") <= F.col("u.ingest_ts") + delta))
-    return vehicles.alias("v").join(updates.alias("u"), cond, "inner").select(*_pair_columns())
+    return v.alias("v").join(u.alias("u"), cond, "inner").select(*_pair_columns())
 
 
 # Tie order among a trip's rows with the same vehicle time.

@@ -11,10 +11,12 @@ on a local disk and on a cluster's shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.flatten import RECORD_KEY
 
 _PREFIX = "v"
+PART = "part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,6 +97,55 @@ class VersionedTable:
         return target
 
 
+class PartedTable(VersionedTable):
+    """A versioned table in parts by the hash of ``key``; a version holds only the parts that it changes."""
+
+    def __init__(self, path: str, key: str, parts: int = 32, keep: int | None = None):
+        super().__init__(path, keep)
+        self.part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def _parts(self, spark: SparkSession, upto: int | None = None) -> dict[int, list[int]]:
+        """The committed versions of each part, oldest first."""
+        found: dict[int, list[int]] = {}
+        for n in self.committed_versions(spark):
+            if upto is None or n <= upto:
+                fs, folder, _ = _fs(spark, self._version_path(n))
+                for status in fs.listStatus(folder):
+                    name = status.getPath().getName()
+                    if name.startswith(f"{PART}="):
+                        found.setdefault(int(name.split("=")[1]), []).append(n)
+        return found
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The parts that ``rows`` belong to."""
+        return [r[0] for r in rows.select(self.part).distinct().collect()]
+
+    def read_parts(self, spark: SparkSession, only: list[int] | None = None, upto: int | None = None) -> DataFrame | None:
+        """The newest rows of all parts, or of ``only`` some; None if there are none."""
+        paths = [f"{self._version_path(versions[-1])}/{PART}={part}" for part, versions in self._parts(spark, upto).items()
+                 if only is None or part in only]
+        return spark.read.parquet(*paths) if paths else None
+
+    def replace_parts(self, rows: DataFrame, n: int | None = None) -> None:
+        """Write ``rows`` as version ``n`` (else the next) of the parts they belong to."""
+        spark = rows.sparkSession
+        if n is None:
+            n = max(self.committed_versions(spark), default=0) + 1
+        (rows.withColumn(PART, self.part).repartition(PART)
+         .write.mode("overwrite").partitionBy(PART).parquet(self._version_path(n)))
+        self._written.append(n)
+        self._prune(spark)
+
+    def _prune(self, spark: SparkSession) -> None:
+        """Remove parts written by this object that ``keep`` newer versions have replaced."""
+        if not self.keep:
+            return
+        for part, versions in self._parts(spark).items():
+            for n in set(versions[:-self.keep]) & set(self._written):
+                fs, folder, jvm = _fs(spark, f"{self._version_path(n)}/{PART}={part}")
+                fs.delete(folder, True)
+
+
 def has_copies(df: DataFrame, key: list[str] = RECORD_KEY) -> bool:
     """Whether any record key occurs more than once (one keyed aggregation)."""
     return df.groupBy(*key).count().filter("count > 1").limit(1).count() > 0

@@ -22,7 +22,7 @@ from ..operators import stats as ST
 from ..operators import tracking as T
 from ..plans import anomaly_report as A
 from ..session import scratch_path
-from ..sources.landing import VersionedTable
+from ..sources.landing import PartedTable, VersionedTable
 from ..sources.tables import read_table
 from . import runner
 
@@ -98,6 +98,7 @@ def stream_route_delay_windows_job(spark: SparkSession, base_dir: str) -> DataFr
 
 # Versions of each maintained table kept by a running query (older ones it wrote are removed).
 KEEP_VERSIONS = 3
+ARRIVALS = "trip_id string, stop_id string, scheduled_arrival bigint"
 
 
 # --- versioned merges ----------------------------------------------------------------
@@ -127,15 +128,15 @@ def _arrival_merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return rows.groupBy("trip_id", "stop_id").agg(F.min("scheduled_arrival").alias("scheduled_arrival"))
 
 
-def live_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current live-trip view from the two maintained tables."""
-    latest = VersionedTable(f"{out_dir}/latest").read(spark)
-    arrivals_table = VersionedTable(f"{out_dir}/arrivals")
-    if arrivals_table.current_path(spark) is None:
-        arrivals = spark.createDataFrame([], "trip_id string, stop_id string, scheduled_arrival bigint")
-    else:
-        arrivals = arrivals_table.read(spark)
-    return T.live_trips(T.arrival_lookup(latest, arrivals))
+def live_tables(out_dir: str) -> tuple[PartedTable, PartedTable, PartedTable]:
+    """The latest row per trip, the first arrival per trip and stop, and the view of both; in parts by trip."""
+    return tuple(PartedTable(f"{out_dir}/{name}", "trip_id", keep=KEEP_VERSIONS) for name in ("latest", "arrivals", "view"))
+
+
+def live_view(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The current live-trip view, in report order; None before the first vehicle."""
+    view = live_tables(out_dir)[2].read_parts(spark)
+    return None if view is None else T.live_trips(view)
 
 
 def live_trips_streams(tracking: DataFrame, stops: DataFrame, out_dir: str,
@@ -145,50 +146,43 @@ def live_trips_streams(tracking: DataFrame, stops: DataFrame, out_dir: str,
     Two queries: one upserts tracking rows into ``latest`` (greatest vehicle
     time per trip, same ties as the batch report), the other keeps the
     smallest stored arrival per (trip, stop) in ``arrivals``.  Both merges
-    are max/min, so the view never depends on batch boundaries, and each
-    batch of either query rewrites ``view`` from the two.  Trips never expire.
+    are max/min, so the view never depends on batch boundaries, and a batch
+    that is done again changes nothing.  A refresh rewrites only those parts of
+    the tables and of ``view`` that hold one of the batch's trips.  Trips never
+    expire.
     """
-    latest = VersionedTable(f"{out_dir}/latest", keep=KEEP_VERSIONS)
-    arrivals = VersionedTable(f"{out_dir}/arrivals", keep=KEEP_VERSIONS)
-    view = VersionedTable(f"{out_dir}/view", keep=KEEP_VERSIONS)
-    turn = threading.Lock()  # one query at a time writes, so no version goes while the other reads it
-
-    def refresh(spark: SparkSession) -> None:
-        if latest.current_path(spark) is not None:
-            view.commit(live_view(spark, out_dir))
-
-    def on_tracking(batch: DataFrame, batch_id: int) -> None:
-        with turn:
-            _merge_into(latest, batch, batch_id, _latest_merge)
-            refresh(batch.sparkSession)
-
-    def on_stops(batch: DataFrame, batch_id: int) -> None:
-        with turn:
-            _merge_into(arrivals, batch, batch_id, _arrival_merge)
-            refresh(batch.sparkSession)
-
-    q1 = (tracking.writeStream.foreachBatch(on_tracking)
-          .option("checkpointLocation", runner.checkpoint_dir(out_dir, "tracking"))
-          .trigger(**trigger).start())
-    q2 = (stops.writeStream.foreachBatch(on_stops)
-          .option("checkpointLocation", runner.checkpoint_dir(out_dir, "stops"))
-          .trigger(**trigger).start())
-    return [q1, q2]
+    latest, arrivals, view = live_tables(out_dir)
+    turn = threading.Lock()  # one query at a time writes, so no part goes while the other reads it
+
+    def refresh(table: PartedTable, merge):
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            spark, parts = batch.sparkSession, table.touched(batch)
+            if not parts:
+                return
+            with turn:
+                table.replace_parts(merge(table.read_parts(spark, parts, batch_id), batch), batch_id + 1)
+                trips, times = latest.read_parts(spark, parts), arrivals.read_parts(spark, parts)
+                if trips is not None:
+                    times = spark.createDataFrame([], ARRIVALS) if times is None else times
+                    view.replace_parts(T.arrival_lookup(trips, times).select(*T.LIVE_TRIP_COLUMNS))
+        return on_batch
+
+    return [stream.writeStream.foreachBatch(refresh(table, merge))
+            .option("checkpointLocation", runner.checkpoint_dir(out_dir, name)).trigger(**trigger).start()
+            for name, stream, table, merge in (("tracking", tracking, latest, _latest_merge), ("stops", stops, arrivals, _arrival_merge))]
 
 
 def stream_live_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both stored tables read as streams to the end; the final live-trip view."""
     out_dir = scratch_path(spark, "stream-live")
-    queries = live_trips_streams(runner.replay(spark, base_dir, "tracking_log"),
-                                 runner.replay(spark, base_dir, "stop_update_log"),
-                                 out_dir, runner.ONCE)
-    runner.finish(queries)
-    view = VersionedTable(f"{out_dir}/view")
-    if view.current_path(spark) is None:
+    runner.finish(live_trips_streams(runner.replay(spark, base_dir, "tracking_log"),
+                                     runner.replay(spark, base_dir, "stop_update_log"), out_dir, runner.ONCE))
+    view = live_view(spark, out_dir)
+    if view is None:
         return spark.createDataFrame([], "route_id string, trip_id string, current_stop_id string, "
                                          "current_status int, arrival_delay int, departure_delay int, "
                                          "event_timestamp bigint, scheduled_arrival bigint")
-    return T.live_trips(view.read(spark))
+    return view
 
 
 # --- anomaly report ------------------------------------------------------------------
