@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from transitlake.plans import detector, landed, live_report
+from transitlake.plans import detector, feeds, landed, live_report
 
 
 def _plan(df) -> str:
@@ -45,3 +45,17 @@ def test_forecasts_shuffle_no_histories(spark, small_dir):
     plan = _plan(detector.pinned_delay_scores_job(spark, small_dir))
     for exchange in re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan):
         assert "history" not in exchange
+
+
+def test_observations_read_and_shuffle_only_the_fields_used(spark, small_dir):
+    plan = _plan(landed.delay_observations_job(spark, small_dir))
+    scan = re.search(r"ReadSchema: (.*)", plan)[1]
+    assert "arrival:struct<delay:int>" in scan and "departure" not in scan and "vehicle" not in scan
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\]]*trip_update", plan)
+
+
+def test_fetched_bodies_are_shuffled_once_or_not_at_all(spark, small_dir):
+    def shuffled(df):
+        return [e for e in re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", _plan(df)) if "feed_id" in e]
+    assert len(shuffled(feeds.feed_fetch_job(spark, small_dir))) == 1
+    assert "isnotnull(body" in _plan(feeds.feed_fetch_health_job(spark, small_dir))

@@ -7,6 +7,7 @@ same checkpoint.
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -22,6 +23,7 @@ from transitlake.sources.landing import VersionedTable
 from transitlake.sources.tables import read_table_stream
 from transitlake.streaming import detector as SD
 from transitlake.streaming import loaders as SL
+from transitlake.streaming import memory
 from transitlake.streaming import publish as SP
 from transitlake.streaming import runner
 from transitlake.streaming import views as SV
@@ -135,6 +137,60 @@ def test_live_trip_view_resumes(spark, small_dir):
     assert _stored_view(spark, out) == rows_of(live_report.live_trips_job(spark, small_dir))
 
 
+def test_a_refresh_rewrites_only_the_parts_of_its_trips(spark, small_dir):
+    base, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    for name, order in (("tracking_log", "event_timestamp, trip_id"), ("stop_update_log", "arrival_time, trip_id")):
+        _split(small_dir, name, order, base, PARTS)
+
+    def run():
+        runner.finish(SV.live_trips_streams(read_table_stream(spark, base, "tracking_log"),
+                                            read_table_stream(spark, base, "stop_update_log"), out, runner.ONCE))
+        return {name: set(glob.glob(f"{out}/{name}/v*/part=*")) for name in ("latest", "arrivals", "view")}
+
+    before = run()
+    duckdb.sql(f"""COPY (SELECT * REPLACE (event_timestamp + 9999999 AS event_timestamp)
+                   FROM '{small_dir}/tracking_log.parquet' WHERE trip_id <> '' LIMIT 1)
+                   TO '{base}/tracking_log.parquet/part-late.parquet' (FORMAT parquet)""")
+    after = run()
+    assert len(before["latest"]) > 5
+    assert [len(after[name] - before[name]) for name in ("latest", "arrivals", "view")] == [1, 0, 1]
+    assert _stored_view(spark, out) == rows_of(live_report.live_trips_job(spark, base))
+
+
+def test_offsets_are_remembered_as_ranges(spark):
+    log = memory.RecordLog(tempfile.mkdtemp(prefix="records-"))
+    rows = lambda *seqs: spark.createDataFrame([("t", 0, n) for n in seqs] + [("t", 1, 7)], "topic string, src_partition int, ingest_seq long")
+    log.add(rows(*range(99_990, 100_010), 5, 3, 4, 4), 0)
+    log.add(rows(6, 9, 99_989), 1)
+    assert sorted(tuple(r)[1:] for r in log.table.read(spark).select(*memory.PARTITION, "first", "last").collect()) == [
+        (0, 3, 6), (0, 9, 9), (0, 99_989, 100_009), (1, 7, 7)]
+    assert [r.ingest_seq for r in log.unseen(rows(2, 3, 8, 9, 100_010), 2).orderBy("ingest_seq").collect()] == [2, 8, 100_010]
+    assert log.unseen(rows(6), 1).count() == 1  # batch 1 done again: only what batch 0 had is known
+
+
+def test_records_landed_again_in_a_later_batch_count_once(spark, small_dir):
+    base, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    _split(small_dir, "entity_stream", "ingest_ts, src_partition, ingest_seq", base, PARTS)
+    files = f"{base}/entity_stream.parquet"
+    for i in range(2):
+        duckdb.sql(f"COPY (SELECT * FROM '{files}/part-00{i}.parquet') TO '{files}/part-again-{i}.parquet' (FORMAT parquet)")
+    runner.finish([SD.delay_history_stream(read_table_stream(spark, base, "entity_stream", max_files_per_trigger=1), out, runner.ONCE)])
+    got = runner.read_output(spark, f"{out}/delay_history", SD.HISTORY_ROW)
+    assert _norm(got.select(*detector.HISTORY_COLUMNS).collect()) == _norm(detector.delay_history_job(spark, small_dir).collect())
+
+
+def test_a_stream_continues_a_table_that_a_load_began(spark, small_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="stored-")
+    records = spark.read.parquet(f"{small_dir}/entity_records.parquet")
+    loaded = raw.load_stop_updates(spark, records, out).count()
+    for _ in range(2):  # the second stream has no checkpoint either and does the same batches again
+        monkeypatch.setattr(runner, "checkpoint_dir", lambda out_dir, new=tempfile.mkdtemp(prefix="checkpoint-"): new)
+        runner.finish([SL.stop_updates_stream(read_table_stream(spark, small_dir, "entity_records"), out, runner.ONCE)])
+    both = spark.read.parquet(f"{out}/processed_stop_updates")
+    assert both.count() == 2 * loaded and {"ingest_date", "load"} <= set(both.columns)
+    assert both.select("load").distinct().count() == 2
+
+
 def test_top_residual_stream_resumes(spark, small_dir):
     got = _resume(spark, small_dir, "delay_scores", "trip_id, stop_id, residual",
                   lambda s, out: SV.top_residuals_stream(s, out, limit=50, trigger=runner.ONCE),

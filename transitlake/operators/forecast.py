@@ -28,8 +28,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 BOUND = 0.999
 GRID = np.concatenate([[-0.99], np.linspace(-0.95, 0.95, 11), [0.99]])
@@ -272,11 +270,6 @@ def forecast_fitted(histories: pd.Series) -> pd.DataFrame:
     return _as_frame(*_forecast_arrays(_as_arrow(histories), None, None))
 
 
-def forecast_pinned(histories: pd.Series, phi: float, theta: float) -> pd.DataFrame:
-    """The same forecast with fixed coefficients (no fit), exactly defined."""
-    return _as_frame(*_forecast_arrays(_as_arrow(histories), phi, theta))
-
-
 def _history_groups(hist: pa.Array):
     """Split an Arrow list array of histories into scoring groups without per-row Python.
 
@@ -354,25 +347,3 @@ def _forecast_groups(rows: int, groups, phi: float | None, theta: float | None)
 def check_coefficients(phi: float, theta: float) -> None:
     if not (-1 < phi < 1 and -1 < theta < 1):
         raise ValueError("phi and theta must lie strictly between -1 and 1")
-
-
-def with_forecast(df: DataFrame, history: str = "history", phi: float | None = None,
-                  theta: float | None = None) -> DataFrame:
-    """Adds ``predicted_delay`` and ``sigma`` computed from the ``history`` column.
-
-    With ``phi`` and ``theta`` the coefficients are fixed; otherwise each
-    history gets its own maximum-likelihood fit.  A NULL history gives NULL.
-    Runs as ``mapInArrow``: every other column passes through untouched.
-    """
-    if phi is not None:
-        check_coefficients(phi, theta)
-    schema = StructType(list(df.schema.fields) + [StructField("predicted_delay", DoubleType(), True),
-                                                  StructField("sigma", DoubleType(), True)])
-
-    def run(batches):
-        for batch in batches:
-            pred, sigma = _forecast_arrays(batch.column(history), phi, theta)
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + [pred, sigma],
-                                             names=schema.fieldNames())
-
-    return df.mapInArrow(run, schema)

@@ -127,9 +127,9 @@ def pinned_delay_scores_job(spark: SparkSession, base_dir: str, phi: float = PIN
 
 def detect_from_records(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Raw updates topic -> decoded stop rows -> scores appended to ``out_dir/delay_scores``."""
-    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as staged:
-        obs = FL.delay_observations(R.good_entities(staged), dedupe=False)
-        append_parquet(flagged(forecasts(obs, 3 * staged.count())), f"{out_dir}/delay_scores")
+    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as decoded:
+        obs = FL.delay_observations(R.good_entities(decoded), dedupe=False)
+        append_parquet(flagged(forecasts(obs, 3 * decoded.count())), f"{out_dir}/delay_scores")
     return spark.read.parquet(f"{out_dir}/delay_scores")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import publish as P
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, staged
+from ..sources.fetch import fetch_feeds
 from ..sources.sinks import append_parquet
 from ..sources.tables import read_table
+from ..sources.topics import publish_to_kafka
 
 
 def _fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,21 +64,21 @@ GROUP BY s.feed_id, s.url
 def _exploded(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
     """Explode every chosen snapshot once and write the result (entities and rejects)."""
     out_dir = out_dir or scratch_path(spark, "feed-explode")
-    staged = materialize(P.explode_snapshots(_fetches(spark, base_dir)), f"{out_dir}/exploded")
-    append_parquet(P.bad_snapshots(staged), f"{out_dir}/quarantine")
-    return staged, out_dir
+    exploded = materialize(P.explode_snapshots(_fetches(spark, base_dir)), f"{out_dir}/exploded")
+    append_parquet(P.bad_snapshots(exploded), f"{out_dir}/quarantine")
+    return exploded, out_dir
 
 
 def feed_explode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per entity of each fetched snapshot; undecodable snapshots are quarantined."""
-    staged, _ = _exploded(spark, base_dir)
-    return P.exploded_entities(staged).drop("ingest_ts")
+    exploded, _ = _exploded(spark, base_dir)
+    return P.exploded_entities(exploded).drop("ingest_ts")
 
 
 def entity_route_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exploded entities routed to their topics."""
-    staged, _ = _exploded(spark, base_dir)
-    return (P.route_entities(P.exploded_entities(staged))
+    exploded, _ = _exploded(spark, base_dir)
+    return (P.route_entities(P.exploded_entities(exploded))
             .select("feed_id", "poll_ts", "entity_pos", "topic", "value"))
 
 
@@ -89,11 +92,10 @@ def publish_records(spark: SparkSession, responses: DataFrame, sources: DataFram
     Undecodable snapshots go to ``out_dir/quarantine``; the other feeds of
     the same poll still publish.
     """
-    exploded = materialize(P.explode_snapshots(P.resolve_fetches(responses, sources)),
-                           f"{out_dir}/_staging/{uuid.uuid4().hex[:12]}")
-    append_parquet(P.bad_snapshots(exploded), f"{out_dir}/quarantine")
-    records = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
-    append_parquet(records, f"{out_dir}/records", partition_by=["topic"])
+    with staged(P.explode_snapshots(P.resolve_fetches(responses, sources)), out_dir) as exploded:
+        append_parquet(P.bad_snapshots(exploded), f"{out_dir}/quarantine")
+        records = P.route_entities(P.exploded_entities(exploded)).select(*TOPIC_RECORD_COLUMNS)
+        append_parquet(records, f"{out_dir}/records", partition_by=["topic"])
     return spark.read.parquet(f"{out_dir}/records").select(*TOPIC_RECORD_COLUMNS)
 
 
@@ -108,19 +110,24 @@ def quarantined_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
-
-def poll_and_publish(spark: SparkSession, sources_path: str, out_dir: str, fetcher=None) -> DataFrame:
+def poll_and_publish(spark: SparkSession, sources_path: str, out_dir: str, fetcher=None,
+                     bootstrap_servers: str | None = None) -> DataFrame:
     """One poll cycle: fetch every enabled feed, append the attempts to the fetch log,
     then publish the chosen snapshots as topic records.
 
     Fetching is not repeatable, so the attempts are written before anything
     reads them; publishing then works from the written log and a lost
-    executor never re-fetches.
+    executor never re-fetches.  The poll's records are returned and, with
+    ``bootstrap_servers``, also sent to that broker.
     """
-    from ..sources.fetch import fetch_feeds
+    poll_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     sources = spark.read.parquet(sources_path)
-    append_parquet(fetch_feeds(sources, fetcher), f"{out_dir}/feed_responses")
-    poll_log = spark.read.parquet(f"{out_dir}/feed_responses")
-    latest_poll = poll_log.agg({"poll_ts": "max"}).first()[0]
-    this_poll = poll_log.filter(poll_log["poll_ts"] == latest_poll)
-    return publish_records(spark, this_poll, sources, f"{out_dir}/poll")
+    day = F.lit(poll_ts.date())
+    append_parquet(fetch_feeds(sources, fetcher, poll_ts).withColumn("poll_date", day), f"{out_dir}/feed_responses",
+                   partition_by=["poll_date"])
+    this_poll = (spark.read.parquet(f"{out_dir}/feed_responses")
+                 .where((F.col("poll_date") == day) & (F.col("poll_ts") == F.lit(poll_ts))))
+    records = publish_records(spark, this_poll, sources, f"{out_dir}/poll").where(F.col("poll_ts") == F.lit(poll_ts))
+    if bootstrap_servers:
+        publish_to_kafka(records, bootstrap_servers)
+    return records

@@ -8,7 +8,6 @@ producer sent twice is two records.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,37 +17,21 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import flatten as FL
 from ..operators import tracking as T
-from ..session import materialize, scratch_path
+from ..session import scratch_path, staged
 from ..sources import records as R
-from ..sources.sinks import append_parquet
+from ..sources.sinks import append_parquet, new_load, store
 from ..sources.tables import read_table
 
 
-def with_ingest_date(df: DataFrame) -> DataFrame:
-    """Adds ``ingest_date``, the UTC day of the broker time, as a partition column.
-
-    Computed from epoch seconds, so it does not depend on the session time
-    zone; later reads that bound broker time prune whole days.
-    """
-    return df.withColumn("ingest_date", F.date_from_unix_date(
-        F.floor(F.unix_seconds("ingest_ts") / F.lit(86400)).cast("int")))
-
-
 @contextmanager
 def decode_stage(spark: SparkSession, records: DataFrame, out_dir: str) -> Iterator[DataFrame]:
-    """Decode once into a new staging folder, which is removed at the end of the block.
+    """Decode once; inside the block the decoded rows can be read as often as needed.
 
-    Inside the block the decoded rows can be read as often as needed; the
-    quarantine has been appended to ``out_dir/quarantine``.
+    Records that don't decode are added to ``out_dir/quarantine``.
     """
-    path = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    try:
-        staged = materialize(R.decode_records(records), path)
-        append_parquet(R.quarantined(staged), f"{out_dir}/quarantine")
-        yield staged
-    finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    with staged(R.decode_records(records), out_dir) as decoded:
+        store(R.quarantined(decoded), f"{out_dir}/quarantine", new_load())
+        yield decoded
 
 
 def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -63,10 +46,9 @@ def entity_decode_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     result is that table in the flattened layout.
     """
     out_dir = out_dir or scratch_path(spark, "entity-decode")
-    with decode_stage(spark, _records(spark, base_dir), out_dir) as staged:
-        append_parquet(with_ingest_date(R.good_entities(staged)), f"{out_dir}/landed",
-                       partition_by=["ingest_date"])
-    return FL.flat_entities(spark.read.parquet(f"{out_dir}/landed"))
+    with decode_stage(spark, _records(spark, base_dir), out_dir) as decoded:
+        store(R.good_entities(decoded), f"{out_dir}/landed", new_load())
+    return FL.flat_entities(spark.read.schema(S.LANDED_ENTITY).parquet(f"{out_dir}/landed"))
 
 
 def malformed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +56,7 @@ def malformed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "malformed")
     with decode_stage(spark, _records(spark, base_dir), out_dir):
         pass
-    return spark.read.parquet(f"{out_dir}/quarantine").select(
+    return spark.read.schema(S.QUARANTINE).parquet(f"{out_dir}/quarantine").select(
         "topic", "src_partition", "ingest_seq", "ingest_ts", "reason", "size")
 
 
@@ -85,18 +67,18 @@ VEHICLE_COLUMNS = S.PROCESSED_VEHICLE.fieldNames() + ["ingest_ts", "src_partitio
 
 def load_stop_updates(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Updates-topic records -> rows appended to ``out_dir/processed_stop_updates``, which is returned."""
-    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as staged:
-        rows = FL.stop_updates(R.good_entities(staged), dedupe=False).select(*STOP_UPDATE_COLUMNS)
-        append_parquet(with_ingest_date(rows), f"{out_dir}/processed_stop_updates", partition_by=["ingest_date"])
-    return spark.read.parquet(f"{out_dir}/processed_stop_updates").select(*STOP_UPDATE_COLUMNS)
+    with decode_stage(spark, records.filter(F.col("topic") == S.UPDATES_TOPIC), out_dir) as decoded:
+        rows = FL.stop_updates(R.good_entities(decoded), dedupe=False).select(*STOP_UPDATE_COLUMNS)
+        store(rows, f"{out_dir}/processed_stop_updates", new_load())
+    return spark.read.schema(S.STOP_UPDATE_ROW).parquet(f"{out_dir}/processed_stop_updates").select(*STOP_UPDATE_COLUMNS)
 
 
 def load_vehicle_positions(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Vehicle-topic records -> rows appended to ``out_dir/processed_vehicle``, which is returned."""
-    with decode_stage(spark, records.filter(F.col("topic") == S.VEHICLE_TOPIC), out_dir) as staged:
-        rows = FL.vehicle_positions(R.good_entities(staged), dedupe=False).select(*VEHICLE_COLUMNS)
-        append_parquet(with_ingest_date(rows), f"{out_dir}/processed_vehicle", partition_by=["ingest_date"])
-    return spark.read.parquet(f"{out_dir}/processed_vehicle").select(*VEHICLE_COLUMNS)
+    with decode_stage(spark, records.filter(F.col("topic") == S.VEHICLE_TOPIC), out_dir) as decoded:
+        rows = FL.vehicle_positions(R.good_entities(decoded), dedupe=False).select(*VEHICLE_COLUMNS)
+        store(rows, f"{out_dir}/processed_vehicle", new_load())
+    return spark.read.schema(S.VEHICLE_ROW).parquet(f"{out_dir}/processed_vehicle").select(*VEHICLE_COLUMNS)
 
 
 def stop_updates_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,8 +95,8 @@ def vehicle_positions_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def trip_tracking_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode both topics once and write every matching vehicle / stop-update pair."""
     out_dir = scratch_path(spark, "tracking-load")
-    with decode_stage(spark, _records(spark, base_dir), out_dir) as staged:
-        good = R.good_entities(staged)
+    with decode_stage(spark, _records(spark, base_dir), out_dir) as decoded:
+        good = R.good_entities(decoded)
         pairs = T.interval_join(FL.vehicle_positions(good, dedupe=False), FL.stop_updates(good, dedupe=False))
         append_parquet(pairs, f"{out_dir}/trip_tracking")
     return spark.read.parquet(f"{out_dir}/trip_tracking")

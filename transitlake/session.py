@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def staged(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df`` written once to a new folder below ``folder``, to be read as often as needed.
+
+    The copy is removed at the end of the block.
+    """
+    path = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
+    try:
+        yield materialize(df, path)
+    finally:
+        made = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
 

@@ -86,12 +86,13 @@ def fetch_feeds(sources: DataFrame, fetcher: Fetcher | None = None,
                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Fetch every enabled feed once for one poll; returns fetch-log rows.
 
-    ``response_id`` is left NULL (the log writer assigns ids).  Feeds are
-    spread one per partition so slow feeds do not hold each other up.
+    ``response_id`` is a hash of feed, poll and attempt.  Feeds are spread one
+    per partition so slow feeds do not hold each other up.
     """
     fetcher = fetcher or http_fetcher()
     poll_ts = poll_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     enabled = sources.filter(F.col("enabled")).select("feed_id", "url")
     n = max(1, enabled.count())
-    return (enabled.repartition(n, "feed_id")
-            .mapInArrow(_fetch_batches(fetcher, poll_ts, retry_wait, sleep), S.FEED_RESPONSE))
+    return (enabled.repartitionByRange(n, "feed_id")
+            .mapInArrow(_fetch_batches(fetcher, poll_ts, retry_wait, sleep), S.FEED_RESPONSE)
+            .withColumn("response_id", F.xxhash64("feed_id", "poll_ts", "attempt")))

@@ -4,13 +4,18 @@ Parquet appends commit through Spark's output committer, so a failed task
 never leaves half a file visible.  ``write_batch`` makes a streaming
 ``foreachBatch`` sink idempotent: each micro-batch owns one folder that a
 replayed batch overwrites, so a restart after a crash never duplicates rows.
+``store`` does the same for tables that batch loads and streams both write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+DAY_COLUMN, LOAD_COLUMN = "ingest_date", "load"
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -20,6 +25,23 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def new_load() -> str:
+    """A name for a batch load."""
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, path: str, load: str) -> None:
+    """Add the rows of one ``load`` to a stored table, in folders by UTC day of broker time and load.
+
+    A load that is written again, as a replayed micro-batch is, replaces its
+    own rows and no others.  Reads that bound broker time skip whole days.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingest_ts") / F.lit(86400)).cast("int"))
+    (df.withColumn(DAY_COLUMN, day).withColumn(LOAD_COLUMN, F.lit(load))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY_COLUMN, LOAD_COLUMN).parquet(path))
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                 column_types: str | None = None) -> None:
     """Append to a relational table (``createTableColumnTypes`` sets string widths)."""

@@ -46,6 +46,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Read a stored result table from a relational database."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None, column: str | None = None,
+              bounds: tuple[int, int] | None = None, partitions: int = 1) -> DataFrame:
+    """Read a stored result table from a relational database.
+
+    With a numeric or time ``column`` and its ``bounds`` (lowest, highest) the
+    table is read by ``partitions`` tasks, each with a range of the column.
+    Rows outside the bounds are read too, by the first and last task.
+    """
+    if column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    low, high = bounds
+    return spark.read.jdbc(url, table, column=column, lowerBound=low, upperBound=high, numPartitions=partitions,
+                           properties=properties or {})

@@ -15,12 +15,19 @@ from .sinks import append_parquet
 
 
 def read_topics_stream(spark: SparkSession, bootstrap_servers: str,
-                       topics: list[str] = (S.UPDATES_TOPIC, S.VEHICLE_TOPIC)) -> DataFrame:
-    """Topic records from a Kafka broker as a stream, from the earliest offset."""
+                       topics: list[str] = (S.UPDATES_TOPIC, S.VEHICLE_TOPIC),
+                       max_offsets: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Topic records from a Kafka broker as a stream, from the earliest offset.
+
+    ``max_offsets`` bounds the records of a micro-batch; ``options`` are passed
+    on to the source, such as security settings.
+    """
+    limit = {} if max_offsets is None else {"maxOffsetsPerTrigger": str(max_offsets)}
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", ",".join(topics))
            .option("startingOffsets", "earliest")
+           .options(**limit, **(options or {}))
            .load())
     return from_kafka_columns(raw)
 

@@ -1,9 +1,10 @@
 """Continuous loaders: raw topics to the stored vehicle, stop-update and tracking tables.
 
 The loaders are stateless apart from the join: each micro-batch is decoded
-once, and its rows and its quarantine are written into folders owned by the
-batch id, so a batch replayed after a crash overwrites its own partial
-output and no row is lost or repeated.  Micro-batch boundaries change no
+once, and its rows and its quarantine are written into folders by day and
+batch, so a batch replayed after a crash overwrites its own partial output and
+no row is lost or repeated.  Batch loads write the same layout, so a stream can
+continue a table that a load began.  Micro-batch boundaries change no
 value.
 """
 
@@ -20,7 +21,7 @@ from ..operators import tracking as T
 from ..plans.raw import STOP_UPDATE_COLUMNS, VEHICLE_COLUMNS
 from ..session import scratch_path
 from ..sources import records as R
-from ..sources.sinks import append_jdbc, write_batch
+from ..sources.sinks import append_jdbc, store
 from . import runner
 
 WATERMARK = "10 minutes"
@@ -34,8 +35,8 @@ def _topic_loader(records: DataFrame, topic: str, flatten, columns: list[str], t
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = flatten(R.good_entities(batch), dedupe=False).select(*columns)
-        write_batch(rows, f"{out_dir}/{table}", batch_id)
-        write_batch(R.quarantined(batch), f"{out_dir}/quarantine", batch_id)
+        store(rows, f"{out_dir}/{table}", f"stream-{batch_id}")
+        store(R.quarantined(batch), f"{out_dir}/quarantine", f"stream-{batch_id}")
         if jdbc:
             # A relational copy of the stored columns; JDBC appends are at-least-once.
             append_jdbc(rows.select(*stored_columns), **jdbc)

@@ -44,7 +44,7 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A sink folder as a batch DataFrame; empty with ``schema`` if nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_batches(spark, path).select(*schema.fieldNames())
+    return read_batches(spark, path, schema).select(*schema.fieldNames())
 
 
 def finish(queries: list[StreamingQuery]) -> None:
