@@ -69,25 +69,23 @@ def _blocks(fingerprint: Column, tolerant: bool) -> Column:
     return F.array(*out)
 
 
-def window_starts(marks: Column, length: Column, total: Column, similarity: float) -> Column:
+def window_starts(marks: Column, length: Column, similarity: float) -> Column:
     """Where windows of ``length`` shingles start that can reach ``similarity`` with an item.
 
-    ``marks`` are the places (at, shingle) of the item's shingles in a document
-    of ``total`` shingles, in order.  A window needs so many marks that the
-    last of them, counted from its start, must still lie inside it.  In text
-    that repeats itself, a window that only swaps a shingle for an equal one is
-    left out, since the one before it is as similar.
+    ``marks`` are the places (at, shingle) of the item's shingles in a document,
+    in order.  A window needs so many marks that the last of them, counted from
+    its start, must still lie inside it.  In text that repeats itself, a window
+    that only swaps a shingle for an equal one is left out, since the one before
+    it is as similar.
     """
-    def start(mark: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(mark["at"], total - length))
+    needed = F.ceil(F.lit(similarity) * length - 1e-9).cast("int")
 
     def fits(mark: Column, i: Column) -> Column:
-        needed = F.ceil(F.lit(similarity) * (F.least(length, total) + length) / F.lit(1 + similarity) - 1e-9).cast("int")
         last, before, after = (F.get(marks, i + k) for k in (needed - 1, F.lit(-1), length - 1))
         repeats = ((i > 0) & (before["at"] == mark["at"] - 1) & (after["at"] == mark["at"] + length - 1)
                    & (before["shingle"] == after["shingle"]))
-        return (last["at"] < start(mark) + length) & ~F.coalesce(repeats, F.lit(False))
-    return F.transform(F.filter(marks, fits), start)
+        return (last["at"] < mark["at"] + length) & ~F.coalesce(repeats, F.lit(False))
+    return F.transform(F.filter(marks, fits), lambda mark: mark["at"])
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -116,16 +114,18 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
     marks = (docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
-             .select("doc_id", F.size("shingles").alias("total"), F.posexplode("shingles").alias("at", "shingle"))
-             .join(places, "shingle").groupBy("doc_id", "item_id", "length", "total")
+             .select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
+             .join(places, "shingle").groupBy("doc_id", "item_id", "length")
              .agg(F.array_sort(F.collect_set(F.struct("at", "shingle"))).alias("marks")))
     windows = materialize(
-        marks.select("doc_id", "length", F.explode(window_starts(F.col("marks"), F.col("length"), F.col("total"), similarity))
-                     .alias("start")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows")),
+        marks.select("doc_id", "length", F.explode(window_starts(F.col("marks"), F.col("length"), similarity)).alias("start"))
+        .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows")),
         scratch_path(spark, "benchmark-windows"))
 
+    # A window that would reach beyond the document ends with it.
+    start = F.greatest(F.lit(0), F.least("w.start", F.size("shingles") - F.col("w.length")))
     cut = (docs.join(windows, "doc_id").select("doc_id", shingle_hashes(F.col("text")).alias("shingles"), F.explode("windows").alias("w"))
-           .select("doc_id", "w.*", F.slice("shingles", F.col("w.start") + 1, F.col("w.length")).alias("shingles")))
+           .select("doc_id", start.alias("start"), "w.length", F.slice("shingles", start + 1, F.col("w.length")).alias("shingles")))
     prints = materialize(cut.select("*", simhash(F.col("shingles")).alias("fp")), scratch_path(spark, "benchmark-prints"))
 
     index = items.select("item_id", "length", F.col("fp").alias("item_fp"),
