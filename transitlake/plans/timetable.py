@@ -97,7 +97,7 @@ def vehicle_dwell_times(entities: DataFrame) -> DataFrame:
     text = {"trip_id": v["trip"]["trip_id"], "start_date": v["trip"]["start_date"],
             "route_id": v["trip"]["route_id"], "stop_id": v["stop_id"]}
     reports = (FL.vehicle_messages(entities, dedupe=False)
-               .select(*FL.RECORD_KEY, "ingest_ts", v["timestamp"].alias("at"),
+               .select(*FL.RECORD_KEY, "ingest_ts", v["timestamp"].alias("at"), v["current_stop_sequence"].alias("stop_sequence"),
                        *[F.coalesce(field, F.lit("")).alias(name) for name, field in text.items()],
                        F.coalesce((v["current_status"] == STOPPED) & v["current_stop_sequence"].isNotNull(),
                                   F.lit(False)).alias("stopped"))
@@ -108,12 +108,13 @@ def vehicle_dwell_times(entities: DataFrame) -> DataFrame:
     return (reports.withColumn("stood", F.when(stayed, F.col("at") - F.lag("at").over(run)).otherwise(0))
             .where("stopped").groupBy(*RUN, "stop_id")
             .agg(F.min_by("route_id", F.struct(*order)).alias("route_id"), F.count("*").alias("stopped_reports"),
-                 F.min("at").alias("first_stopped"), F.max("at").alias("last_stopped"), F.sum("stood").alias("dwell_seconds")))
+                 F.min("at").alias("first_stopped"), F.max("at").alias("last_stopped"), F.sum("stood").alias("dwell_seconds"),
+                 F.min_by("stop_sequence", F.struct(*order)).alias("stop_sequence")))
 
 
 def vehicle_dwell_times_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where delays build up: standing time per trip and stop."""
-    return vehicle_dwell_times(read_table(spark, base_dir, "entity_stream"))
+    return vehicle_dwell_times(read_table(spark, base_dir, "entity_stream")).drop("stop_sequence")
 
 
 VEHICLE_DWELL_TIMES_SQL = """
@@ -155,23 +156,27 @@ WINDOW w AS (PARTITION BY route_id, stop_id ORDER BY first_stopped, trip_id, sta
 """
 
 
-def arrival_prediction_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How far predicted arrivals were off, per route and whole minutes ahead.
+def judged_predictions(entities: DataFrame, fields: list[str]) -> DataFrame:
+    """Predicted arrivals made ahead of the real one, with it as ``first_stopped`` and the ``error`` in seconds.
 
     The real arrival is when the trip's vehicle was first seen standing at the
     stop.  Errors are predicted minus real seconds: positive if the train came
     earlier than predicted.
     """
-    entities = read_table(spark, base_dir, "entity_stream")
     visit = [*RUN, "stop_id"]
-    predicted = FL.stop_updates(entities, fields=[*visit, "route_id", "arrival_time"]).where("arrival_time != 0")
+    predicted = FL.stop_updates(entities, fields=[*visit, "arrival_time", *fields]).where("arrival_time != 0")
     arrived = vehicle_dwell_times(entities).select(*visit, "first_stopped")
+    return (predicted.join(arrived, visit).where(F.unix_micros("ingest_ts") < F.col("first_stopped") * 1_000_000)
+            .withColumn("error", F.col("arrival_time") - F.col("first_stopped")))
+
+
+def arrival_prediction_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far predicted arrivals were off, per route and whole minutes ahead."""
     ahead = F.col("first_stopped") * 1_000_000 - F.unix_micros("ingest_ts")
-    error = F.col("arrival_time") - F.col("first_stopped")
-    return (predicted.join(arrived, visit).where(ahead > 0)
+    return (judged_predictions(read_table(spark, base_dir, "entity_stream"), ["route_id"])
             .groupBy("route_id", F.floor(ahead / 60_000_000).alias("lead_minutes"))
-            .agg(F.count("*").alias("predictions"), F.avg(error).alias("mean_error"),
-                 F.avg(F.abs(error)).alias("mean_abs_error")))
+            .agg(F.count("*").alias("predictions"), F.avg("error").alias("mean_error"),
+                 F.avg(F.abs("error")).alias("mean_abs_error")))
 
 
 ARRIVAL_PREDICTION_ACCURACY_SQL = f"""
