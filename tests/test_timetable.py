@@ -25,7 +25,7 @@ def test_service_reports_match_sql(spark, mid_dir, job, sql):
     assert_same(got, duck(mid_dir, sql))
 
 
-def _update(seq, trip, stops, at="2026-03-02T08:00:00"):
+def landed_update(seq, trip, stops, at="2026-03-02T08:00:00"):
     """A landed trip update, made up for the test; stops are (sequence, stop, delay, time)."""
     return {"topic": S.UPDATES_TOPIC, "ingest_ts": dt.datetime.fromisoformat(at + "+00:00"), "src_partition": 0, "ingest_seq": seq,
             "id": str(seq), "is_deleted": None, "vehicle": None, "trip_update": {
@@ -35,7 +35,7 @@ def _update(seq, trip, stops, at="2026-03-02T08:00:00"):
                                      for n, stop, delay, time in stops]}}
 
 
-def _standing(seq, trip, stop, timestamp):
+def landed_standing(seq, trip, stop, timestamp):
     """A made-up landed report of a vehicle that stands at a stop."""
     return {"topic": S.VEHICLE_TOPIC, "ingest_ts": dt.datetime.fromtimestamp(timestamp, dt.timezone.utc), "src_partition": 0,
             "ingest_seq": seq, "id": str(seq), "is_deleted": None, "trip_update": None, "vehicle": {
@@ -43,7 +43,7 @@ def _standing(seq, trip, stop, timestamp):
                 "stop_id": stop, "current_stop_sequence": 1, "current_status": 1, "timestamp": timestamp}}
 
 
-def _save(spark, folder, entities, planned=()):
+def save_tables(spark, folder, entities, planned=()):
     rows = [tuple(e[f] for f in S.LANDED_ENTITY.fieldNames()) for e in entities]
     spark.createDataFrame(rows, S.LANDED_ENTITY).write.parquet(f"{folder}/entity_stream.parquet")
     spark.createDataFrame(list(planned), "trip_id string, start_date string, route_id string, stop_sequence int, "
@@ -53,8 +53,8 @@ def _save(spark, folder, entities, planned=()):
 
 def test_delays_are_carried_to_later_stops(spark, tmp_path):
     planned = [("t", "20260302", "A", n, f"s{n}", 1000 * n if n != 4 else None) for n in range(1, 7)]
-    twice = _update(1, "t", [(5, "s5", None, None), (2, "s2", 7, 2030), (4, "s4", 50, 9999), (2, "s2", 9, None), (None, "s3", 1, 1)])
-    tables = _save(spark, tmp_path, [twice, twice, _update(2, "t", []), _update(3, "unplanned", [(1, "s1", 5, None)])],
+    twice = landed_update(1, "t", [(5, "s5", None, None), (2, "s2", 7, 2030), (4, "s4", 50, 9999), (2, "s2", 9, None), (None, "s3", 1, 1)])
+    tables = save_tables(spark, tmp_path, [twice, twice, landed_update(2, "t", []), landed_update(3, "unplanned", [(1, "s1", 5, None)])],
                    planned + planned[:1])
     got = TT.delay_propagation_job(spark, tables).orderBy("stop_sequence").collect()
     assert [tuple(r)[2:] for r in got] == [
@@ -67,21 +67,21 @@ def test_delays_are_carried_to_later_stops(spark, tmp_path):
 
 def test_prediction_errors_by_minutes_ahead(spark, tmp_path):
     arrival = 1772440200  # 08:30:00
-    tables = _save(spark, tmp_path, [
-        _standing(1, "t", "s1", arrival), _standing(2, "t", "s1", arrival + 30),
-        _update(3, "t", [(1, "s1", None, arrival + 60)], "2026-03-02T08:28:00"),
-        _update(4, "t", [(1, "s1", None, arrival - 20), (2, "s2", None, arrival)], "2026-03-02T08:27:30"),
-        _update(5, "t", [(1, "s1", None, arrival)], "2026-03-02T08:29:30"),
-        _update(6, "t", [(1, "s1", None, arrival)], "2026-03-02T08:30:00"),   # not ahead of the arrival
-        _update(7, "t", [(1, "s1", 5, None)], "2026-03-02T08:10:00")])        # no time
+    tables = save_tables(spark, tmp_path, [
+        landed_standing(1, "t", "s1", arrival), landed_standing(2, "t", "s1", arrival + 30),
+        landed_update(3, "t", [(1, "s1", None, arrival + 60)], "2026-03-02T08:28:00"),
+        landed_update(4, "t", [(1, "s1", None, arrival - 20), (2, "s2", None, arrival)], "2026-03-02T08:27:30"),
+        landed_update(5, "t", [(1, "s1", None, arrival)], "2026-03-02T08:29:30"),
+        landed_update(6, "t", [(1, "s1", None, arrival)], "2026-03-02T08:30:00"),   # not ahead of the arrival
+        landed_update(7, "t", [(1, "s1", 5, None)], "2026-03-02T08:10:00")])        # no time
     got = TT.arrival_prediction_accuracy_job(spark, tables).orderBy("lead_minutes").collect()
     assert [tuple(r) for r in got] == [("A", 0, 1, 0.0, 0.0), ("A", 2, 2, 20.0, 40.0)]
 
 
 def test_standing_time_headway_and_adherence_of_made_up_trips(spark, tmp_path):
-    tables = _save(spark, tmp_path, [
-        _standing(1, "t", "s1", 1000), _standing(2, "t", "s1", 1040), _standing(3, "t", "s2", 1100),
-        _standing(4, "u", "s1", 1600), _update(5, "t", [(1, "s1", None, 1010)]), _update(6, "t", [(1, "s1", None, 1500)])],
+    tables = save_tables(spark, tmp_path, [
+        landed_standing(1, "t", "s1", 1000), landed_standing(2, "t", "s1", 1040), landed_standing(3, "t", "s2", 1100),
+        landed_standing(4, "u", "s1", 1600), landed_update(5, "t", [(1, "s1", None, 1010)]), landed_update(6, "t", [(1, "s1", None, 1500)])],
         [("t", "20260302", "A", 1, "s1", 990), ("v", "20260302", "A", 1, "s1", 2000)])
     dwell = TT.vehicle_dwell_times_job(spark, tables).orderBy("trip_id", "stop_id").collect()
     assert [(r["trip_id"], r["stop_id"], r["stopped_reports"], r["dwell_seconds"]) for r in dwell] == [
