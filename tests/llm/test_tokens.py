@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 
+import numpy as np
 import pytest
 
 from transitlake.llm import sentencepiece_codec, token_counts
@@ -52,6 +55,21 @@ def test_codes_are_the_best_and_decode_again(entries):
         assert ids == best or (len(ids) == len(best) and sorted(ids) == sorted(best)), text  # equally good orders
 
 
+def test_long_words_take_seconds(entries):
+    """Runs without a space are encoded one by one, with the result that short words get."""
+    codec = sentencepiece_codec.UnigramCodec(entries)
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aeinrst漢é😀") for _ in range(length)) for length in (1, 7, 40, 300)]
+    for word, ids in zip(words, codec._lattice(words)):
+        together, alone = (np.frombuffer(b, np.int32) for b in (ids, codec._lone_word(word)))
+        assert codec.scores[together].sum() == pytest.approx(codec.scores[alone].sum(), rel=1e-5)
+        assert codec.raw[alone].sum() == word.encode()
+    started = time.monotonic()
+    for text in ("x" * 1_000_000, "".join(rng.choice("aeinrst") for _ in range(300_000))):
+        assert codec.decode(codec.encode([text])[0]) == text
+    assert time.monotonic() - started < 60
+
+
 def test_codec_columns(spark):
     docs = spark.createDataFrame([(1, "some text", "x"), (2, None, "y"), (3, "", "z")], "doc_id long, text string, piece_ids string")
     path = sentencepiece_codec.vocabulary_path()

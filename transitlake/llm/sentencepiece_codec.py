@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHE_BYTES = 48 << 20
 LONG_WORD = 64
+#: Words of more characters are encoded one by one, as too few fit into a lattice to gain from array steps.
+LONE_WORD = 1024
 #: Bytes of new words encoded together.
 LATTICE_BYTES = 1 << 18
 #: Characters of text split into words at a time.
@@ -171,19 +174,49 @@ class UnigramCodec:
         out: list[bytes] = [b""] * len(words)
         came, piece = came.tolist() if width < 64 else came, piece.tolist() if width < 64 else piece
         for row, i in enumerate(order):
-            end, ids = len(data[i]), []
-            while end > 0:
-                start, found = came[row][end], piece[row][end]
-                if found >= 0:
-                    ids.append(found)
-                elif self.has_bytes:
-                    ids.extend(self.byte_ids[b] for b in reversed(data[i][start:end]))
-                elif not ids or ids[-1] != self.unknown:
-                    ids.append(self.unknown)
-                end = start
-            out[i] = np.array(ids[::-1], dtype=np.int32).tobytes()
+            out[i] = self._trace(data[i], came[row], piece[row])
         return out
 
+    def _trace(self, data: bytes, came, piece) -> bytes:
+        """The ids along the best path, from where each place was reached and by which piece."""
+        end, ids = len(data), []
+        while end > 0:
+            start, found = came[end], piece[end]
+            if found >= 0:
+                ids.append(found)
+            elif self.has_bytes:
+                ids.extend(self.byte_ids[b] for b in reversed(data[start:end]))
+            elif not ids or ids[-1] != self.unknown:
+                ids.append(self.unknown)
+            end = start
+        return np.array(ids[::-1], dtype=np.int32).tobytes()
+
+    def _lone_word(self, word: str) -> bytes:
+        """The best ids of one long word: the same search, one byte at a time and in 16 bytes of memory for each."""
+        data = word.encode("utf-8", "replace")
+        base, check, value = map(memoryview, (self.trie.base, self.trie.check, self.trie.value))
+        scores, unknown, size = memoryview(self.scores), float(self.unknown_score), len(data)
+        best, came = array("d", [-np.inf]) * (size + 1), array("i", [0]) * (size + 1)
+        piece, best[0] = array("i", [-1]) * (size + 1), 0.0
+        for start in range(size):
+            lead = data[start]
+            if lead & 0xC0 == 0x80:
+                continue
+            character = start + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            score, state, single = best[start], 0, False
+            for at in range(start, min(size, start + self.longest)):
+                place = base[state] + data[at]
+                if check[place] != state:
+                    break
+                state, found = place, value[place]
+                if found >= 0:
+                    single = single or at + 1 == character
+                    if score + scores[found] > best[at + 1]:
+                        best[at + 1], came[at + 1], piece[at + 1] = score + scores[found], start, found
+            if not single and score + unknown > best[character]:
+                best[character], came[character], piece[character] = score + unknown, start, -1
+        return self._trace(data, came, piece)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null or empty.
 
@@ -208,10 +241,11 @@ class UnigramCodec:
         new = sorted({w for words in split for w in words if w not in self.cache}, key=len)
         at = 0
         while at < len(new):
-            end, widest = at + 1, 4 * len(new[at]) + 1
-            while end < len(new) and (end - at) * (widest := 4 * len(new[end]) + 1) < LATTICE_BYTES:
+            end = at + 1
+            while end < len(new) and len(new[end]) <= LONE_WORD and (end - at) * (4 * len(new[end]) + 1) < LATTICE_BYTES:
                 end += 1
-            for word, ids in zip(new[at:end], self._lattice(new[at:end])):
+            lone = len(new[at]) > LONE_WORD
+            for word, ids in zip(new[at:end], [self._lone_word(new[at])] if lone else self._lattice(new[at:end])):
                 self.cache[word] = ids
                 self.cached += 150 + len(word) + len(ids)
             at = end
