@@ -57,6 +57,16 @@ def test_spelling_of_a_very_long_word(spark):
     assert sorted((len(r["word"]), r["n"], r["n_near"]) for r in got) == [(100_000, 5, 1)] * 2
 
 
+def test_spelling_variants_broadcast_no_words(spark):
+    rows = [(i, t, 1, "") for i in range(5) for t in ("station " * 6, "staton")]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = spelling_variants.spelling_variants(spark.createDataFrame(rows, DOCS)).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted((r["word"], r["form"]) for r in got) == [("station", None), ("staton", "station")]
+
+
 def test_no_texts_have_no_words(spark):
     assert spelling_variants.spelling_variants(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -10,6 +10,10 @@ end of a word are near pairs.
 Near words agree in their first or last half, so there are two tries, one of
 the words and one of the reversed words, and an edit is only made in the second
 half of each.  That keeps the frontier small: few words share half a word.
+
+All joins are hinted to sort and merge.  Tables of words are small on disk, so
+Spark would broadcast one for nearly every letter read, and hold them all in
+the driver's memory until the walk ends.
 """
 
 from __future__ import annotations
@@ -116,20 +120,20 @@ def near_words(words: DataFrame) -> DataFrame:
     deleted = (F.col("replaced") == "") & (F.col("letter") != F.col("own"))
     replaced = F.col("replaced") > F.col("own")  # the other direction is added at the end
     frontier = (_table(spread, _states, STATES, "id long, node long, letter string, own string, ahead string, tail string")
-                .join(edges, ["node", "letter"]).where(deleted | replaced)
+                .join(edges.hint("merge"), ["node", "letter"]).where(deleted | replaced)
                 .select("id", F.col("child").alias("node"), "ahead", "tail"))
     steps = trie.where("replaced = ''").repartition("node", "letter").groupBy("node", "letter").agg(F.min("child").alias("child"))
     reads = [F.substring("ahead", level + 1, 1) for level in range(min(LEVELS, longest // 2 + 1))]
     if longest // 2 + 1 > LEVELS:
         reads.append(F.col("tail"))
     for letter in reads:
-        frontier = (frontier.withColumn("letter", letter).join(steps, ["node", "letter"])
+        frontier = (frontier.withColumn("letter", letter).join(steps.hint("merge"), ["node", "letter"])
                     .select("id", F.col("child").alias("node"), "ahead", "tail"))
 
     number = F.udf(lambda word: _prefix_nodes(word, 1)[-1], "long")
     named = materialize(words.select("word", number("word").alias("id")), scratch_path(spark, "spelling-numbers"))
     pairs = (frontier.select("id", "node").distinct()
-             .join(named, "id").join(named.toDF("other", "node"), "node")
+             .join(named.hint("merge"), "id").join(named.toDF("other", "node").hint("merge"), "node")
              .where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
              .select("word", "other"))
     pairs = materialize(pairs, scratch_path(spark, "spelling-pairs"))
@@ -142,8 +146,8 @@ def _roots(links: DataFrame) -> DataFrame:
     reached = links.select("word", F.col("form").alias("root"))
     while True:
         on = reached.toDF("root", "next")
-        moved = materialize(reached.join(on, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
-                                                                    F.col("next").isNotNull().alias("moved")),
+        moved = materialize(reached.join(on.hint("merge"), "root", "left")
+                            .select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
                             scratch_path(spark, "spelling-roots"))
         reached = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -162,13 +166,13 @@ def spelling_variants(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count
     """
     spark = docs.sparkSession
     words = materialize(word_counts(docs, min_letters, min_count), scratch_path(spark, "spelling-counts"))
-    best = (near_words(words).join(words.toDF("other", "other_n"), "other").groupBy("word")
+    best = (near_words(words).join(words.toDF("other", "other_n").hint("merge"), "other").groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("back"), "other")).alias("best")))
     frequent = -F.col("best.back") >= ratio * F.col("n")
-    found = materialize(words.join(best, "word", "left")
+    found = materialize(words.join(best.hint("merge"), "word", "left")
                         .select("word", F.when(frequent, F.col("best.other")).alias("form"), "n",
                                 F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                 F.when(frequent, -F.col("best.back")).alias("form_n")),
                         scratch_path(spark, "spelling-forms"))
-    return (found.join(_roots(found.where("form is not null")), "word", "left")
+    return (found.join(_roots(found.where("form is not null")).hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
