@@ -15,12 +15,12 @@ The forecast is ``y[n] + h[m+1]``; sigma is the population standard
 deviation of ``(y[1], e[1], ..., e[m])``.
 
 Each history is fitted on its own (no warm start from a neighbour, so the
-result never depends on batch boundaries).  The search is a grid scan
-(float32, with the data-independent part of the recursion shared by all
-rows), a short compass search from each promising grid-local minimum, and a
-refinement of the best one.  Every step runs as NumPy array operations over
-all histories of a batch at once: those of the common length as one matrix,
-all shorter ones as a second, right-aligned matrix with per-row starts.
+result never depends on batch boundaries).  One pass over the series at a
+theta gives a few sums from which the exact objective follows for every phi,
+so only theta is searched by passes: on a grid, then around the grid's best
+local minima.  Every step runs as NumPy array operations over all histories
+of a batch at once: those of the common length as one matrix, all shorter
+ones as a second, right-aligned matrix with per-row starts.
 """
 
 from __future__ import annotations
@@ -30,15 +30,13 @@ import pandas as pd
 import pyarrow as pa
 
 BOUND = 0.999
-GRID = np.concatenate([[-0.99], np.linspace(-0.95, 0.95, 11), [0.99]])
-BLOCK_ROWS = 512
-MIN_STEP = 1e-3
-# The search only compares candidates, so it runs in float32; results are computed in float64.
-SEARCH_DTYPE = np.float32
-SCOUT_STEPS = 6
-REFINE_STEPS = 14
-STARTS = 6
-START_GAP = 6.0
+#: The grid of both coefficients is even in their arc sine, so it is finest near -1 and 1.
+ANGLES = np.linspace(-np.pi / 2, np.pi / 2, 21)
+#: Times the distance of grid points is halved around a minimum.
+HALVINGS = 6
+BLOCK_ROWS = 256
+STARTS = 3
+START_GAP = 2.0
 
 
 def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors: bool = False,
@@ -109,127 +107,115 @@ def _objective(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, dtype=np.float
     return np.where(np.isfinite(obj), obj, np.inf)
 
 
-def _grid_objective(w: np.ndarray, gp: np.ndarray, gt: np.ndarray) -> np.ndarray:
-    """Objective for every row at shared candidates (K,).
+def _filtered(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """What the likelihood needs to know of each series at ``theta`` (K, R) or (K, 1), whatever phi is.
 
-    ``r`` does not depend on the data, so 1/r and theta/r are computed once
-    per candidate and the per-step work is three multiply-adds per row.  The
-    scan only ranks starting points for the search, so it runs in float32
-    (half the memory traffic); the search itself is float64.
+    ``w`` (m, R) holds a series per column.  With ``p[t] = w[t] - theta*p[t-1]``
+    and ``d[t] = (-theta)^(t-1)`` these are p[m], sum(p[t]^2),
+    sum(p[t]*p[t-1]), sum(p[t]*d[t]) and d[m+1].
     """
-    rows, m = w.shape
-    k = gp.size
-    inv = np.empty((m, k))
-    c = np.empty((m, k))
-    r = (1.0 + 2.0 * gp * gt + gt * gt) / (1.0 - gp * gp)
-    slr = np.zeros(k)
-    for t in range(m):
-        inv[t] = 1.0 / r
-        c[t] = gt * inv[t]
-        slr += np.log(r)
-        r = 1.0 + gt * gt - gt * gt * inv[t]
-    f = np.float32
-    inv, c, phi, w32 = inv.astype(f), c.astype(f), gp.astype(f), w.astype(f)
-    h = np.zeros((rows, k), f)
-    s = np.zeros((rows, k), f)
-    e = np.empty((rows, k), f)
-    tmp = np.empty((rows, k), f)
-    for t in range(m):
-        wt = w32[:, t:t + 1]
-        np.subtract(wt, h, out=e)
-        np.multiply(e, e, out=tmp)
-        tmp *= inv[t]
-        s += tmp
-        np.multiply(e, c[t], out=h)
-        np.multiply(wt, phi, out=tmp)
-        h += tmp
-    with np.errstate(divide="ignore", invalid="ignore"):
-        obj = m * np.log(s.astype(np.float64) / m) + slr
-    return np.where(np.isfinite(obj), obj, np.inf)
-
-
-_NEIGHBOURS = np.array([(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)], float)
-
-
-def _compass(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, cur: np.ndarray,
-             steps: np.ndarray, n_steps: int, start: np.ndarray | None = None):
-    """Compass search from (phi, theta): move to a better neighbour or halve the step.
-
-    Rows whose step has shrunk below ``MIN_STEP`` have converged and are no
-    longer evaluated.
+    shape = np.broadcast_shapes(theta.shape, (1, w.shape[1]))
+    p, new, tmp = np.zeros(shape), np.empty(shape), np.empty(shape)
+    squares, products, first = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+    d = np.ones(theta.shape)
+    begun = 0 if start is None else start.max()
+    for t in range(0 if start is None else start.min(), w.shape[0]):
+        np.multiply(p, theta, out=new)
+        np.subtract(w[t], new, out=new)
+        if t < begun:
+            new *= start <= t
+        squares += np.multiply(new, new, out=tmp)
+        products += np.multiply(new, p, out=tmp)
+        first += np.multiply(new, d, out=tmp)
+        d = d * -theta if t >= begun else np.where(start <= t, d * -theta, 1.0)
+        p, new = new, p
+    return p, squares, products, first, d
+
+
+def _best_phi(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None, near: np.ndarray | None = None,
+              halvings: int = HALVINGS) -> tuple[np.ndarray, np.ndarray]:
+    """The arc sine of the best phi for each ``theta`` (K, R) or (K, 1), and the objective there; both (K, R).
+
+    With ``near`` (R,) the search starts from there instead of looking at the whole grid.
     """
-    phi, theta, cur, steps = phi.copy(), theta.copy(), cur.copy(), steps.copy()
-    for _ in range(n_steps):
-        act = np.nonzero(steps >= MIN_STEP)[0]
-        if not act.size:
-            break
-        st = steps[act]
-        cp = np.clip(phi[act, None] + st[:, None] * _NEIGHBOURS[None, :, 0], -BOUND, BOUND)
-        ct = np.clip(theta[act, None] + st[:, None] * _NEIGHBOURS[None, :, 1], -BOUND, BOUND)
-        cand = _objective(w[act], cp, ct, SEARCH_DTYPE, None if start is None else start[act])
-        k = cand.argmin(axis=1)
-        at = np.arange(act.size)
-        val = cand[at, k]
-        better = val < cur[act]
-        phi[act] = np.where(better, cp[at, k], phi[act])
-        theta[act] = np.where(better, ct[at, k], theta[act])
-        cur[act] = np.where(better, val, cur[act])
-        steps[act] = np.where(better, st, st * 0.5)
-    return phi, theta, cur, steps
-
-
-def _grid_local_minima(obj: np.ndarray, size: int) -> np.ndarray:
-    """Objective values kept only where a grid point beats all eight neighbours."""
-    rows = obj.shape[0]
-    grid = obj.reshape(rows, size, size)
-    padded = np.pad(grid, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
-    keep = np.ones_like(grid, dtype=bool)
-    for a in (0, 1, 2):
-        for b in (0, 1, 2):
-            if (a, b) != (1, 1):
-                keep &= grid <= padded[:, a:a + size, b:b + size]
-    return np.where(keep, grid, np.inf).reshape(rows, -1)
+    m = float(w.shape[0]) if start is None else w.shape[0] - start.astype(float)
+    p, squares, products, first, d = _filtered(w, theta, start)
+    weight = (1.0 - d * d) / (1.0 - theta * theta)
+    lagged_squares = squares - p * p
+    lagged_first = -theta * first - p * d
+
+    def spread(phi):
+        """S times the m-th root of the product of all r[t]: it grows with the objective."""
+        stationary = 1.0 - phi * phi
+        before = (phi + theta) ** 2
+        scale = stationary + before * weight
+        s = first - phi * lagged_first
+        s *= s
+        s *= -before / scale
+        s += squares
+        s += phi * (phi * lagged_squares - 2.0 * products)
+        s *= (scale / stationary) ** (1.0 / m)
+        return np.where(s > 0, s, np.inf)
+
+    step = ANGLES[1] - ANGLES[0]
+    if near is None:
+        angle, best = np.zeros(squares.shape), np.full(squares.shape, np.inf)
+        for x in ANGLES:
+            value = spread(BOUND * np.sin(x))
+            np.copyto(angle, x, where=value < best)
+            np.minimum(best, value, out=best)
+    else:
+        angle = np.broadcast_to(near, squares.shape)
+        best = spread(BOUND * np.sin(angle))
+    for _ in range(halvings):
+        step /= 2.0
+        middle = angle
+        for x in (middle - step, middle + step):
+            value = spread(BOUND * np.sin(x))
+            angle = np.where(value < best, x, angle)
+            best = np.minimum(best, value)
+    return angle, m * np.log(best / m)
 
 
 def fit_arma11(w: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (phi, theta) for each row of differences ``w`` (R, m).
 
     The likelihood can have several basins (a flat ridge where phi and theta
-    nearly cancel, minima on the boundary).  A short compass search scouts
-    from each of the best ``STARTS`` local minima of the grid within
-    ``START_GAP`` of the best grid value; the best scout is then refined.
+    nearly cancel, minima on the boundary).  So the search looks around each
+    of the best ``STARTS`` local minima over the grid of theta that are within
+    ``START_GAP`` of the best one.
     """
     rows = w.shape[0]
-    gp, gt = np.meshgrid(GRID, GRID, indexing="ij")
-    gp, gt = gp.ravel(), gt.ravel()
-    # The grid scan runs in row blocks so each step's arrays stay in cache; the
-    # search then runs over all rows at once to amortise per-step overhead.
-    if start is None:
-        blocks = [_grid_objective(w[i:i + BLOCK_ROWS], gp, gt) for i in range(0, rows, BLOCK_ROWS)]
-    else:
-        blocks = [_objective(w[i:i + BLOCK_ROWS], gp[None, :], gt[None, :], np.float32,
-                             start[i:i + BLOCK_ROWS]) for i in range(0, rows, BLOCK_ROWS)]
-    obj = np.concatenate(blocks) if rows else np.empty((0, gp.size))
-    minima = _grid_local_minima(obj, GRID.size)
-    order = np.argsort(minima, axis=1)[:, :STARTS]
-    at = np.arange(rows)
-    best_val = minima[at, order[:, 0]]
-    first_step = (GRID[2] - GRID[1]) / 2.0
-    phi, theta = np.zeros(rows), np.zeros(rows)
-    cur, steps = np.full(rows, np.inf), np.full(rows, first_step)
-    for j in range(order.shape[1]):
-        k = order[:, j]
-        val = minima[at, k]
-        todo = np.nonzero(np.isfinite(val) & (val - best_val < START_GAP))[0] if j else at
+    columns = np.ascontiguousarray(w.T, dtype=float)
+
+    def part(at):
+        return np.ascontiguousarray(columns[:, at]), None if start is None else start[at]
+
+    # The grid is scanned in blocks, so that each step's arrays stay in cache.
+    grid = np.empty((ANGLES.size, rows))
+    for i in range(0, rows, BLOCK_ROWS):
+        block, begins = part(slice(i, i + BLOCK_ROWS))
+        grid[:, i:i + BLOCK_ROWS] = _best_phi(block, BOUND * np.sin(ANGLES)[:, None], begins, halvings=1)[1]
+    padded = np.pad(grid, ((1, 1), (0, 0)), constant_values=np.inf)
+    minima = np.where((grid <= padded[:-2]) & (grid <= padded[2:]), grid, np.inf)
+    order = np.argsort(minima, axis=0)[:STARTS]
+    phi, theta, best = np.zeros(rows), np.zeros(rows), np.full(rows, np.inf)
+    for nth in order:
+        value = minima[nth, np.arange(rows)]
+        todo = np.flatnonzero(np.isfinite(value) & (value - minima[order[0], np.arange(rows)] < START_GAP))
         if not todo.size:
-            continue
-        p, t, c, st = _compass(w[todo], gp[k[todo]].copy(), gt[k[todo]].copy(), obj[todo, k[todo]],
-                               np.full(todo.size, first_step), SCOUT_STEPS,
-                               None if start is None else start[todo])
-        win = c < cur[todo]
-        idx = todo[win]
-        phi[idx], theta[idx], cur[idx], steps[idx] = p[win], t[win], c[win], st[win]
-    phi, theta, _, _ = _compass(w, phi, theta, cur, steps, REFINE_STEPS, start)
+            break
+        series, begins = part(todo)
+        angle, step = ANGLES[nth[todo]], ANGLES[1] - ANGLES[0]
+        at_phi, low = (x[0] for x in _best_phi(series, BOUND * np.sin(angle)[None, :], begins))
+        for _ in range(HALVINGS):
+            step /= 2.0
+            around = np.stack([angle - step, angle + step])
+            phis, values = _best_phi(series, BOUND * np.sin(around), begins, near=at_phi)
+            for x, p, v in zip(around, phis, values):
+                angle, at_phi, low = np.where(v < low, x, angle), np.where(v < low, p, at_phi), np.minimum(v, low)
+        win = low < best[todo]
+        phi[todo[win]], theta[todo[win]], best[todo[win]] = BOUND * np.sin(at_phi[win]), BOUND * np.sin(angle[win]), low[win]
     return phi, theta
 
 
