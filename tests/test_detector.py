@@ -101,6 +101,14 @@ def test_fit_reaches_dense_grid_optimum():
         assert _close(our_pred[0], pred) and _close(our_sigma[0], sigma)
 
 
+def test_fit_of_noisy_waves_reaches_dense_grid_optimum():
+    y = 30 * np.sin(np.arange(500) / 5) + np.random.default_rng(11).normal(0, 5, 500)
+    pred, sigma = FC.forecast_series(y, np.array([150, 162, 164]), np.full(3, 200))
+    for i, start in enumerate((150, 162, 164)):
+        _, best_pred, best_sigma = _dense_optimum(y[start:start + 199])
+        assert _close(pred[i], best_pred) and _close(sigma[i], best_sigma)
+
+
 def test_detector_cases():
     # 49 zeros then 500: constant training series, forecast 0, sigma 0.
     out = FC.forecast_fitted(pd.Series([np.array([0] * 49 + [500])]))
