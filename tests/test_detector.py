@@ -109,6 +109,18 @@ def test_fit_of_noisy_waves_reaches_dense_grid_optimum():
         assert _close(pred[i], best_pred) and _close(sigma[i], best_sigma)
 
 
+def test_one_pass_gives_the_likelihood_for_every_phi():
+    rng = np.random.default_rng(3)
+    w, start = rng.normal(0, 20, (40, 120)), rng.integers(0, 70, 40)
+    w[np.arange(120) < start[:, None]] = 0.0
+    theta = np.append(rng.uniform(-1, 1, 38), [-1, 1]) * FC.BOUND
+    for begins in (None, start):
+        angle, value = FC._best_phi(w.T, theta[None, :], begins)
+        phis = np.concatenate([FC.BOUND * np.sin(angle.T), np.tile(np.linspace(-0.99, 0.99, 400), (40, 1))], axis=1)
+        exact = FC._objective(w, phis, theta[:, None], start=begins)
+        assert np.allclose(exact[:, 0], value[0]) and (exact[:, 0] <= exact.min(axis=1) + 0.01).all()
+
+
 def test_detector_cases():
     # 49 zeros then 500: constant training series, forecast 0, sigma 0.
     out = FC.forecast_fitted(pd.Series([np.array([0] * 49 + [500])]))
