@@ -121,6 +121,27 @@ def test_one_pass_gives_the_likelihood_for_every_phi():
         assert np.allclose(exact[:, 0], value[0]) and (exact[:, 0] <= exact.min(axis=1) + 0.01).all()
 
 
+def test_overlapping_windows_share_their_sums():
+    w = np.random.default_rng(5).normal(0, 20, 600)
+    w[100] = 2e9  # windows after it must not feel it
+    for length in (1, 2, 3, 64, 198):
+        windows = np.lib.stride_tricks.sliding_window_view(w, length).T
+        for theta in (-FC.BOUND, -0.4, 0.0, 0.7, FC.BOUND):
+            for ours, passed in zip(FC._sliding(w, length, theta), FC._filtered(windows, np.array([[theta]]))):
+                assert np.allclose(ours, passed[0], rtol=1e-9, atol=1e-6)
+
+
+def test_fits_of_one_series_equal_fits_of_its_windows():
+    y = np.cumsum(np.random.default_rng(6).normal(0, 20, 500)).round()
+    y[150] = 1e9
+    together = FC.forecast_series(y, np.arange(300), np.full(300, 200))
+    for i in (0, 140, 151, 299):
+        alone = FC.forecast_series(y[i:i + 200], np.array([0]), np.array([200]))
+        assert _close(together[0][i], alone[0][0]) and _close(together[1][i], alone[1][0])
+    mixed = FC.forecast_series(y, np.arange(300), np.where(np.arange(300) == 200, 200, 199))
+    assert np.isclose(mixed[0][200], together[0][200]) and np.isclose(mixed[1][200], together[1][200])
+
+
 def test_detector_cases():
     # 49 zeros then 500: constant training series, forecast 0, sigma 0.
     out = FC.forecast_fitted(pd.Series([np.array([0] * 49 + [500])]))

@@ -18,23 +18,30 @@ Each history is fitted on its own (no warm start from a neighbour, so the
 result never depends on batch boundaries).  One pass over the series at a
 theta gives a few sums from which the exact objective follows for every phi,
 so only theta is searched by passes: on a grid, then around the grid's best
-local minima.  Every step runs as NumPy array operations over all histories
-of a batch at once: those of the common length as one matrix, all shorter
-ones as a second, right-aligned matrix with per-row starts.
+local minima.  The histories of a route overlap, so for the thetas of the grid
+their sums are put together from shorter stretches that they share.  Every
+step runs as NumPy array operations over all histories of a batch at once:
+those of the common length as one matrix, all shorter ones as a second,
+right-aligned matrix with per-row starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 BOUND = 0.999
 #: The grid of both coefficients is even in their arc sine, so it is finest near -1 and 1.
-ANGLES = np.linspace(-np.pi / 2, np.pi / 2, 21)
+ANGLES = np.linspace(-np.pi / 2, np.pi / 2, 41)
 #: Times the distance of grid points is halved around a minimum.
 HALVINGS = 6
-BLOCK_ROWS = 256
+#: Windows share their sums from one window for so many values on; with fewer, each is read by itself.
+OVERLAP = 4
+#: Thetas tried around a minimum of the grid.
+NARROWINGS = 4
 STARTS = 3
 START_GAP = 2.0
 
@@ -67,7 +74,7 @@ def innovations(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_errors:
     e = np.empty(shape, dtype)
     inv = np.empty(shape, dtype)
     tmp = np.empty(shape, dtype)
-    errors = np.zeros(shape + (m,)) if keep_errors else None
+    errors = np.moveaxis(np.zeros((m,) + shape), 0, -1) if keep_errors else None
     first = 0 if start is None else int(start.min())
     for t in range(first, m):
         wt = w[:, t:t + 1]
@@ -132,14 +139,60 @@ def _filtered(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None)
     return p, squares, products, first, d
 
 
-def _best_phi(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None, near: np.ndarray | None = None,
-              halvings: int = HALVINGS) -> tuple[np.ndarray, np.ndarray]:
+def _sliding(w: np.ndarray, length: int, theta: float) -> tuple[np.ndarray, ...]:
+    """``_filtered`` at one theta for every window of ``length`` values in the series ``w``.
+
+    The sums of two neighbouring windows give those of both together, so windows
+    are doubled until they are long enough, and all series that overlap share the
+    work.  Nothing outside a window enters its sums.
+    """
+    def join(left, a, right, b):
+        # The right window starts from the left one's last p instead of 0: each of its p[t] grows by carry*d[t].
+        n = w.size - a - b + 1
+        p, squares, products, lagged = (x[:n] for x in left)
+        p2, squares2, products2, lagged2 = (x[a:a + n] for x in right)
+        end, opening = (-theta) ** b, w[a:a + n]
+        both, shifted = (1.0 - end * end) / (1.0 - theta * theta), -theta * (1.0 - theta ** (2 * b - 2)) / (1.0 - theta * theta)
+        carry = -theta * p
+        first = opening - theta * lagged2
+        grown = first + carry * both
+        return (p2 + end * p,
+                squares + squares2 + carry * (first + grown),
+                products + products2 + p * (opening + carry) + carry * (lagged2 - theta * first - end * p2 + carry * shifted),
+                lagged + (-theta) ** (a - 1) * grown)
+
+    block, size, done, have = (w, w * w, np.zeros(w.size), np.zeros(w.size)), 1, None, 0
+    while True:
+        if length & size:
+            done, have = (block if done is None else join(done, have, block, size)), have + size
+        if have == length:
+            p, squares, products, lagged = done
+            return p, squares, products, w[:p.size] - theta * lagged, np.array((-theta) ** length)
+        block, size = join(block, size, block, size), 2 * size
+
+
+def _best_phi(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None,
+              near: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The arc sine of the best phi for each ``theta`` (K, R) or (K, 1), and the objective there; both (K, R).
 
     With ``near`` (R,) the search starts from there instead of looking at the whole grid.
     """
     m = float(w.shape[0]) if start is None else w.shape[0] - start.astype(float)
-    p, squares, products, first, d = _filtered(w, theta, start)
+    return _search_phi(_filtered(w, theta, start), theta, m, near)
+
+
+def _scan(w: np.ndarray, places: np.ndarray, length: int) -> Callable[[float], tuple[np.ndarray, ...]]:
+    """The ``scan`` of ``fit_arma11`` for windows that begin at ``places`` of one series."""
+    def sums(theta: float) -> tuple[np.ndarray, ...]:
+        *found, d = _sliding(w, length, theta)
+        return *(x[places] for x in found), d
+    return sums
+
+
+def _search_phi(sums: tuple[np.ndarray, ...], theta: np.ndarray, m: float | np.ndarray,
+                near: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The same from the ``sums`` that ``_filtered`` gives for series of ``m`` values."""
+    p, squares, products, first, d = sums
     weight = (1.0 - d * d) / (1.0 - theta * theta)
     lagged_squares = squares - p * p
     lagged_first = -theta * first - p * d
@@ -167,7 +220,7 @@ def _best_phi(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None,
     else:
         angle = np.broadcast_to(near, squares.shape)
         best = spread(BOUND * np.sin(angle))
-    for _ in range(halvings):
+    for _ in range(HALVINGS):
         step /= 2.0
         middle = angle
         for x in (middle - step, middle + step):
@@ -177,25 +230,67 @@ def _best_phi(w: np.ndarray, theta: np.ndarray, start: np.ndarray | None = None,
     return angle, m * np.log(best / m)
 
 
-def fit_arma11(w: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _on_grid(places: np.ndarray) -> np.ndarray:
+    """Grid points for places up to one beyond its ends: there the sine is even, so it is the point before the end."""
+    return ANGLES.size - 1 - abs(ANGLES.size - 1 - abs(places))
+
+
+def _scan_phi(sums: tuple[np.ndarray, ...], theta: float, m: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best phi of the grid for each series of ``m`` values at one theta, as its arc sine, and the objective there.
+
+    This is ``spread`` of ``_search_phi`` multiplied out.  Its factors do not
+    depend on the values, so for series of one length a matrix product gives it.
+    """
+    p, squares, products, first, d = sums
+    lagged_first = -theta * first - p * d
+    phi = BOUND * np.sin(ANGLES)[:, None]
+    stationary, before = 1.0 - phi * phi, (phi + theta) ** 2
+    scale = stationary + before * (1.0 - d * d) / (1.0 - theta * theta)
+    share, root = before / scale, (scale / stationary) ** (1.0 / m)
+    factors = np.stack([root * x for x in (1.0, phi * phi, -2.0 * phi, -share, 2.0 * share * phi, -share * phi * phi)])
+    values = np.stack([squares, squares - p * p, products, first * first, first * lagged_first, lagged_first ** 2])
+    spread = factors[..., 0].T @ values if np.ndim(m) == 0 else np.einsum("kpr,kr->pr", factors, values)
+    best, rows = spread.argmin(axis=0), np.arange(squares.size)
+    # A parabola through the point and its neighbours gives the minimum between grid points.
+    left, low, right = (spread[_on_grid(best + i), rows] for i in (-1, 0, 1))
+    bend = np.maximum(left + right - 2.0 * low, 1e-300)
+    shift = 0.5 * (left - right) / bend
+    low = low - 0.25 * (left - right) * shift
+    return ANGLES[best] + shift * (ANGLES[1] - ANGLES[0]), m * np.log(np.where(low > 0, low, np.inf) / m)
+
+
+def _between(x: np.ndarray, f: np.ndarray) -> np.ndarray:
+    """Where to look next for a minimum between ``x[0]`` and ``x[2]``: the lowest point of the parabola through three points.
+
+    Where that is no use, or hardly differs from the point in the middle, the wider side is halved.
+    """
+    left, right = x[1] - x[0], x[2] - x[1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        rise, fall = right * (f[0] - f[1]), left * (f[2] - f[1])
+        new = x[1] + 0.5 * (right * rise - left * fall) / (rise + fall)
+        good = (new > x[0]) & (new < x[2]) & (abs(new - x[1]) > 0.01 * np.minimum(left, right))
+    return np.where(good, new, x[1] + 0.5 * np.where(right > left, right, -left))
+
+
+def fit_arma11(w: np.ndarray, start: np.ndarray | None = None,
+               scan: Callable[[float], tuple[np.ndarray, ...]] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood (phi, theta) for each row of differences ``w`` (R, m).
 
     The likelihood can have several basins (a flat ridge where phi and theta
     nearly cancel, minima on the boundary).  So the search looks around each
     of the best ``STARTS`` local minima over the grid of theta that are within
-    ``START_GAP`` of the best one.
+    ``START_GAP`` of the best one.  ``scan`` gives the sums of all rows at one
+    theta of the grid, if there is a shorter way than a pass over each row.
     """
-    rows = w.shape[0]
+    rows, width = w.shape
     columns = np.ascontiguousarray(w.T, dtype=float)
-
-    def part(at):
-        return np.ascontiguousarray(columns[:, at]), None if start is None else start[at]
-
-    # The grid is scanned in blocks, so that each step's arrays stay in cache.
-    grid = np.empty((ANGLES.size, rows))
-    for i in range(0, rows, BLOCK_ROWS):
-        block, begins = part(slice(i, i + BLOCK_ROWS))
-        grid[:, i:i + BLOCK_ROWS] = _best_phi(block, BOUND * np.sin(ANGLES)[:, None], begins, halvings=1)[1]
+    m = np.full(rows, float(width)) if start is None else width - start.astype(float)
+    scan = scan or (lambda theta: tuple(x[0] for x in _filtered(columns, np.array([[theta]]), start)))
+    sums, phis, grid = [], np.empty((ANGLES.size, rows)), np.empty((ANGLES.size, rows))
+    for i, theta in enumerate(BOUND * np.sin(ANGLES)):
+        sums.append(scan(theta))
+        phis[i], grid[i] = _scan_phi(sums[i], theta, float(width) if start is None else m)
+    sums = [np.stack([np.broadcast_to(x, rows) for x in kind]) for kind in zip(*sums)]
     padded = np.pad(grid, ((1, 1), (0, 0)), constant_values=np.inf)
     minima = np.where((grid <= padded[:-2]) & (grid <= padded[2:]), grid, np.inf)
     order = np.argsort(minima, axis=0)[:STARTS]
@@ -205,17 +300,21 @@ def fit_arma11(w: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarr
         todo = np.flatnonzero(np.isfinite(value) & (value - minima[order[0], np.arange(rows)] < START_GAP))
         if not todo.size:
             break
-        series, begins = part(todo)
-        angle, step = ANGLES[nth[todo]], ANGLES[1] - ANGLES[0]
-        at_phi, low = (x[0] for x in _best_phi(series, BOUND * np.sin(angle)[None, :], begins))
-        for _ in range(HALVINGS):
-            step /= 2.0
-            around = np.stack([angle - step, angle + step])
-            phis, values = _best_phi(series, BOUND * np.sin(around), begins, near=at_phi)
-            for x, p, v in zip(around, phis, values):
-                angle, at_phi, low = np.where(v < low, x, angle), np.where(v < low, p, at_phi), np.minimum(v, low)
-        win = low < best[todo]
-        phi[todo[win]], theta[todo[win]], best[todo[win]] = BOUND * np.sin(at_phi[win]), BOUND * np.sin(angle[win]), low[win]
+        series, begins = np.ascontiguousarray(columns[:, todo]), None if start is None else start[todo]
+        places = _on_grid(nth[todo] + np.array([[-1], [0], [1]]))
+        x = ANGLES[nth[todo]] + (ANGLES[1] - ANGLES[0]) * np.array([[-1], [0], [1]])
+        (_, at_phi, _), f = _search_phi([kind[places, todo] for kind in sums], BOUND * np.sin(x), m[todo], near=phis[places, todo])
+        for _ in range(NARROWINGS):
+            new = _between(x, f)
+            new_at, value = (y[0] for y in _best_phi(series, BOUND * np.sin(new)[None, :], begins, near=at_phi))
+            lower = value < f[1]
+            at_phi = np.where(lower, new_at, at_phi)
+            beyond = lower == (new > x[1])
+            x, f = (np.stack([np.where(beyond, other, old[0]), middle, np.where(beyond, old[2], other)])
+                    for old, middle, other in ((x, np.where(lower, new, x[1]), np.where(lower, x[1], new)),
+                                               (f, np.where(lower, value, f[1]), np.where(lower, f[1], value))))
+        win = f[1] < best[todo]
+        phi[todo[win]], theta[todo[win]], best[todo[win]] = BOUND * np.sin(at_phi[win]), BOUND * np.sin(x[1, win]), f[1, win]
     return phi, theta
 
 
@@ -225,7 +324,7 @@ def _predict(y: np.ndarray, phi: np.ndarray, theta: np.ndarray,
 
     With ``start``, row i's series is ``y[i, start[i]:]`` (right-aligned).
     """
-    w = np.diff(y, axis=1)
+    w = np.asfortranarray(np.diff(y, axis=1))
     _, _, h, e = innovations(w, phi[:, None], theta[:, None], keep_errors=True, start=start)
     pred = y[:, -1] + h[:, 0]
     if start is None:
@@ -259,10 +358,12 @@ def forecast_fitted(histories: pd.Series) -> pd.DataFrame:
 def _history_groups(hist: pa.Array):
     """Split an Arrow list array of histories into scoring groups without per-row Python.
 
-    Yields (row indices, training matrix, start) where ``start`` is None for
-    the group of the most common length and a per-row offset for the
-    right-aligned group of all other lengths.  NULL histories (rows not ready
-    to score) and ones too short to difference are left out.
+    Yields (row indices, training matrix, start, places) where ``start`` is None
+    for the group of the most common length and a per-row offset for the
+    right-aligned group of all other lengths.  ``places`` is where each row
+    begins in the shared values if most of them overlap, else None.  NULL
+    histories (rows not ready to score) and ones too short to difference are
+    left out.
     """
     if isinstance(hist, pa.ChunkedArray):
         hist = hist.combine_chunks()
@@ -280,7 +381,8 @@ def _series_groups(values: np.ndarray, offsets: np.ndarray, lengths: np.ndarray)
         return
     common = np.bincount(lengths[usable]).argmax()
     full = usable[lengths[usable] == common]
-    yield full, values[offsets[full, None] + np.arange(common - 1)[None, :]], None
+    overlap = full.size * OVERLAP > len(values)
+    yield full, values[offsets[full, None] + np.arange(common - 1)[None, :]], None, offsets[full] if overlap else None
     rest = usable[lengths[usable] != common]
     if rest.size:
         width = int(lengths[rest].max()) - 1
@@ -288,11 +390,12 @@ def _series_groups(values: np.ndarray, offsets: np.ndarray, lengths: np.ndarray)
         col = np.arange(width)[None, :] - start[:, None]
         idx = np.clip(offsets[rest, None] + col, 0, len(values) - 1)
         y = np.where(col >= 0, values[idx], 0.0)
-        yield rest, y, start
+        yield rest, y, start, None
 
 
 def _forecast_arrays(hist: pa.Array, phi: float | None, theta: float | None):
-    pred, sigma = _forecast_groups(len(hist), _history_groups(hist), phi, theta)
+    values = hist.combine_chunks().values if isinstance(hist, pa.ChunkedArray) else hist.values
+    pred, sigma = _forecast_groups(len(hist), values.to_numpy(zero_copy_only=False), _history_groups(hist), phi, theta)
     return pa.array(pred, pa.float64(), from_pandas=True), pa.array(sigma, pa.float64(), from_pandas=True)
 
 
@@ -302,13 +405,15 @@ def forecast_series(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
 
     Window i is ``lengths[i]`` values from ``starts[i]`` on, the current value last.
     """
-    return _forecast_groups(len(starts), _series_groups(values, starts, lengths), phi, theta)
+    return _forecast_groups(len(starts), values, _series_groups(values, starts, lengths), phi, theta)
 
 
-def _forecast_groups(rows: int, groups, phi: float | None, theta: float | None) -> tuple[np.ndarray, np.ndarray]:
+def _forecast_groups(rows: int, values: np.ndarray, groups, phi: float | None,
+                     theta: float | None) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.diff(values.astype(float))
     pred = np.full(rows, np.nan)
     sigma = np.full(rows, np.nan)
-    for idx, y, start in groups:
+    for idx, y, start, places in groups:
         if phi is None:
             w = np.diff(y, axis=1)
             if start is None:
@@ -321,7 +426,7 @@ def _forecast_groups(rows: int, groups, phi: float | None, theta: float | None)
             keep = ~flat
             if keep.any():
                 sub = None if start is None else start[keep]
-                p_, t_ = fit_arma11(w[keep], sub)
+                p_, t_ = fit_arma11(w[keep], sub, None if places is None else _scan(steps, places[keep], w.shape[1]))
                 pred[idx[keep]], sigma[idx[keep]] = _predict(y[keep], p_, t_, sub)
         else:
             pred[idx], sigma[idx] = _predict(y, np.full(idx.size, phi), np.full(idx.size, theta), start)
