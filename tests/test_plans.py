@@ -59,3 +59,9 @@ def test_fetched_bodies_are_shuffled_once_or_not_at_all(spark, small_dir):
         return [e for e in re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", _plan(df)) if "feed_id" in e]
     assert len(shuffled(feeds.feed_fetch_job(spark, small_dir))) == 1
     assert "isnotnull(body" in _plan(feeds.feed_fetch_health_job(spark, small_dir))
+
+
+def test_flags_carry_only_the_columns_they_return(spark, small_dir):
+    plan = _plan(detector.sigma_flag_job(spark, small_dir))
+    fitted = re.search(r"\) FlatMapGroupsInPandas\nInput \[\d+\]: \[([^\]]*)\]", plan)[1]
+    assert "arrival_delay" in fitted and "trip_id" not in fitted and "stop_id" not in fitted

@@ -90,15 +90,17 @@ def flagged(forecast: DataFrame) -> DataFrame:
 
 
 def _landed_forecasts(spark: SparkSession, base_dir: str, phi: float | None = None,
-                      theta: float | None = None) -> DataFrame:
+                      theta: float | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Forecasts over the landed entities; with ``columns`` only those of an observation are carried along."""
     rows = read_table(spark, base_dir, "entity_stream").count()
-    return forecasts(_observations(spark, base_dir), 3 * rows, phi, theta)
+    obs = _observations(spark, base_dir)
+    return forecasts(obs.select("ingest_ts", *columns) if columns else obs, 3 * rows, phi, theta)
 
 
 def rolling_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted one-step forecast and residual spread for every warmed-up observation."""
-    return _landed_forecasts(spark, base_dir).where("ready").select(
-        "route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay", "predicted_delay", "sigma")
+    columns = ["route_id", "src_partition", "ingest_seq", "stop_pos", "arrival_delay"]
+    return _landed_forecasts(spark, base_dir, columns=columns).where("ready").select(*columns, "predicted_delay", "sigma")
 
 
 def with_sigma_flag(forecast: DataFrame) -> DataFrame:
