@@ -35,6 +35,14 @@ def test_history_chunks_do_not_change_result(spark):
         assert list(got[r[4]]) == [x[6] for x in seq_a[max(0, k - 199):k + 1]]
 
 
+def test_history_leaves_out_missing_values(spark):
+    rows = [("A", i, 0, i, 0, None if i % 7 == 3 else i) for i in range(700)]
+    obs = spark.createDataFrame(rows, "route_id string, secs long, src_partition int, ingest_seq bigint, stop_pos int, "
+                                      "arrival_delay int").withColumn("ingest_ts", F.timestamp_seconds("secs"))
+    got = {r.ingest_seq: r.history for r in H.with_history(obs).collect()}
+    assert got == {k: [r[5] for r in rows[max(0, k - 199):k + 1] if r[5] is not None] for k in range(700)}
+
+
 def _pinned_plain(y, phi, theta):
     w = np.diff(y)
     r = (1 + 2 * phi * theta + theta ** 2) / (1 - phi ** 2)

@@ -36,6 +36,12 @@ def test_history_never_shuffles_by_route_alone(spark, small_dir):
     assert any("_chunk" in e for e in exchanges)
 
 
+def test_histories_are_not_collected_anew_for_each_row(spark, small_dir):
+    plan = _plan(detector.delay_history_job(spark, small_dir))
+    frames = re.findall(r"collect_list\(.*?specifiedwindowframe\(RowFrame, ([^,]*), ([^)]*)\(", plan)
+    assert frames and all("unbounded" in start and "unbounded" in end for start, end in frames)
+
+
 def test_latest_per_trip_aggregates_before_the_shuffle(spark, small_dir):
     plan = _plan(live_report.latest_per_trip_job(spark, small_dir))
     assert "partial_max" in plan

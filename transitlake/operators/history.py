@@ -10,8 +10,8 @@ route's whole series into one task:
    1-based position of every observation in its route's arrival order.
 4. Positions are cut into fixed-size chunks; the last ``length - 1`` rows of
    each chunk are copied into the next chunk as context.
-5. A sliding ``collect_list`` window over (route, chunk) yields the history;
-   context copies are dropped.
+5. The values of a (route, chunk) are collected once, and each row's history
+   is a slice of them; context copies are dropped.
 
 Every shuffle is keyed by (route, bucket) or (route, chunk), both bounded in
 size, and the result is exact regardless of how the data are partitioned.
@@ -67,7 +67,7 @@ def in_chunks(obs: DataFrame, key: str = "route_id", length: int = HISTORY_LENGT
 
 def with_history(obs: DataFrame, value: str = "arrival_delay", key: str = "route_id",
                  length: int = HISTORY_LENGTH, warm_up: int = WARM_UP,
-                 chunk_rows: int = 8192, bucket_seconds: int = 60) -> DataFrame:
+                 chunk_rows: int = 512, bucket_seconds: int = 60) -> DataFrame:
     """Adds ``history`` (up to ``length`` values, oldest first, ending with the row's
     own value) and ``ready`` (at least ``warm_up`` values).
 
@@ -75,9 +75,13 @@ def with_history(obs: DataFrame, value: str = "arrival_delay", key: str = "route
     outliers alike.
     """
     expanded = in_chunks(obs, key, length, chunk_rows, bucket_seconds)
-    frame = (Window.partitionBy(key, "_chunk").orderBy("pos")
-             .rowsBetween(-(length - 1), Window.currentRow))
-    return (expanded.withColumn("history", F.collect_list(value).over(frame))
+    chunk = Window.partitionBy(key, "_chunk").orderBy("pos")
+    counted = {"_values": F.collect_list(value).over(chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+               "_upto": F.count(value).over(chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+               "_before": F.count(value).over(chunk.rowsBetween(Window.unboundedPreceding, -length))}
+    return (expanded.withColumns(counted)
             .filter(F.col("_chunk") == F.col("_own"))
+            .withColumn("history", F.slice("_values", (F.col("_before") + 1).cast("int"),
+                                           (F.col("_upto") - F.col("_before")).cast("int")))
             .withColumn("ready", F.size("history") >= F.lit(warm_up))
-            .drop("_chunk", "_own"))
+            .drop("_chunk", "_own", *counted))
